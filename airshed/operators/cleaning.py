@@ -120,7 +120,7 @@ def negative_value_counts(deduped: DataFrame) -> DataFrame:
     for c in cols:
         dtype = dict(deduped.dtypes)[c]
         if dtype == "string":
-            num = F.try_cast(F.col(c), "double")
+            num = F.col(c).try_cast("double")
             aggs.append(F.count_if(num < 0).alias(f"negative_count__{c}"))
             aggs.append(F.count_if(F.col(c).isNotNull() & num.isNull()).alias(f"non_numeric_count__{c}"))
         else:
@@ -193,8 +193,8 @@ def audit_coordinates(stations: DataFrame) -> DataFrame:
                               ["missing_latitude", "missing_longitude",
                                "invalid_latitude", "invalid_longitude"]],
                             F.lit(False).alias("has_lat_lon"))
-    la = F.try_cast(F.col(lat), "double")
-    lo = F.try_cast(F.col(lon), "double")
+    la = F.col(lat).try_cast("double")
+    lo = F.col(lon).try_cast("double")
     return stations.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(la.isNull()).alias("missing_latitude"),

@@ -37,13 +37,18 @@ def peak_context(series: DataFrame, peaks: DataFrame, hours: int = 3, value: str
 
 
 def flag_events(series: DataFrame, events: DataFrame, value: str = "pm25", key: str = "station_id",
-                ts: str = "ts", flag: str | None = None) -> DataFrame:
-    """0/1 flag for rows listed in ``events``; repeats in the list flag once."""
+                ts: str = "ts", flag: str | None = None, columns=None) -> DataFrame:
+    """0/1 flag for rows listed in ``events``; repeats in the list flag once.
+
+    ``columns`` are the value columns carried along (``value`` by default).
+    """
     name = flag or f"{value}_outlier_flag"
+    carried = [value] if columns is None else list(columns)
     ev = events.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
         .distinct().withColumn("_hit", F.lit(1))
-    joined = join_small(series.select("seq", key, ts, value), ev, [key, ts], "left")
-    return joined.select("seq", key, ts, value, F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias(name))
+    joined = join_small(series.select("seq", key, ts, *carried), ev, [key, ts], "left")
+    return joined.select("seq", key, ts, *carried,
+                         F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias(name))
 
 
 def flag_counts(flagged: DataFrame, flag: str = "pm25_outlier_flag") -> DataFrame:

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.frames import join_small, one_row
+from airshed.functions.frames import BROADCAST_ROW_LIMIT, join_small, one_row
 from airshed.functions.geo import MAX_ARC_KM, haversine_km, unit_xyz
 
 ID, LAT, LON = "station_id", "latitude", "longitude"
@@ -119,10 +119,15 @@ def _neighbour_cells(df: DataFrame) -> DataFrame:
         .withColumnsRenamed({"cx": "_cx", "cy": "_cy", "cz": "_cz"})
 
 
-def _point_pairs(a: DataFrame, b: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of distinct points (a side, b side) within ``radius_km``, with distance."""
+def _point_pairs(a: DataFrame, b: DataFrame, radius_km: float, broadcast_a: bool = False) -> DataFrame:
+    """Pairs of distinct points (a side, b side) within ``radius_km``, with distance.
+
+    ``broadcast_a`` is set by callers that counted the a side and found it small.
+    """
     side = max(float(radius_km), 0.001)
     left = _with_cells(a.select(LAT, LON), side).withColumnsRenamed({LAT: "_alat", LON: "_alon"})
+    if broadcast_a:
+        left = F.broadcast(left)
     right = _neighbour_cells(_with_cells(b, side)).withColumnsRenamed({LAT: "_blat", LON: "_blon"})
     d = haversine_km(F.col("_alat"), F.col("_alon"), F.col("_blat"), F.col("_blon"))
     pairs = left.join(right, ["_cx", "_cy", "_cz"], "inner") \
@@ -135,7 +140,8 @@ def nearby_station_counts(valid: DataFrame, radius_km: float = 5.0) -> DataFrame
     if radius_km is None or radius_km < 0:
         raise ValueError("radius_km must be a non-negative number")
     pts = _points(valid)
-    near = _point_pairs(pts, pts, radius_km).groupBy("_alat", "_alon").agg(F.sum("_w").alias("_others"))
+    small = pts.count() <= BROADCAST_ROW_LIMIT
+    near = _point_pairs(pts, pts, radius_km, small).groupBy("_alat", "_alon").agg(F.sum("_w").alias("_others"))
     per_point = pts.join(near.withColumnsRenamed({"_alat": LAT, "_alon": LON}), [LAT, LON], "left") \
         .select(LAT, LON, (F.col("_w") - 1 + F.coalesce(F.col("_others"), F.lit(0))).alias("_count"))
     out = join_small(valid.select(ID, LAT, LON), per_point, [LAT, LON], "inner")
@@ -143,13 +149,17 @@ def nearby_station_counts(valid: DataFrame, radius_km: float = 5.0) -> DataFrame
                       F.lit(float(radius_km)).alias("radius_km"))
 
 
-def nearest_station(valid: DataFrame, start_km: float = 5.0, growth: float = 4.0) -> DataFrame:
+def nearest_station(valid: DataFrame, start_km: float | None = None, growth: float = 8.0) -> DataFrame:
     """Nearest other valid station and its distance; ties to the smaller id.
 
     Co-located stations answer each other at distance 0.  Lone points search
     the cube grid with a radius that grows by ``growth`` each round over the
     points still unresolved; a match within the radius is exact because no
-    closer point can lie outside it.  Each round's answers are checkpointed.
+    closer point can lie outside it.  Each round's answers (one row per newly
+    resolved point) are checkpointed, which keeps the plan of the next round
+    flat, and counted, which tells when every lone point is resolved.  Without ``start_km`` the first radius is the
+    typical spacing of the registry: the square root of its bounding-box area
+    per point.
     """
     pts = _points(valid)
     cols = [ID, LAT, LON]
@@ -160,21 +170,34 @@ def nearest_station(valid: DataFrame, start_km: float = 5.0, growth: float = 4.0
     info = pts.join(second, [LAT, LON], "left")
 
     lone = pts.where(F.col("_w") == 1).select(LAT, LON)
+    stats = pts.agg(F.count_if(F.col("_w") == 1).alias("lone"), F.count(F.lit(1)).alias("n"),
+                    F.min(LAT).alias("lat0"), F.max(LAT).alias("lat1"),
+                    F.min(LON).alias("lon0"), F.max(LON).alias("lon1")).first()
+    remaining = stats["lone"]
+    if start_km is None:
+        start_km = _typical_spacing_km(stats)
     found = []
     radius = max(float(start_km), 0.001)
     unresolved = lone
-    while True:
-        pairs = _point_pairs(unresolved, pts, radius)
+    while remaining > 0 and stats["n"] > 1:
+        pairs = _point_pairs(unresolved, pts, radius, remaining <= BROADCAST_ROW_LIMIT)
         best = pairs.groupBy("_alat", "_alon").agg(
             F.min(F.struct(F.col("_d").alias("d"), F.col("_min_id").alias("id"))).alias("_best"))
         best = best.select(F.col("_alat").alias(LAT), F.col("_alon").alias(LON),
                            F.col("_best.id").alias("_near_id"), F.col("_best.d").alias("_near_d"))
         best = best.checkpoint(eager=True)
+        remaining -= best.count()
         found.append(best)
-        unresolved = unresolved.join(best, [LAT, LON], "left_anti").checkpoint(eager=True)
-        if radius >= MAX_ARC_KM or unresolved.isEmpty():
+        if radius >= MAX_ARC_KM or remaining <= 0:
             break
+        done = found[0].select(LAT, LON)
+        for extra in found[1:]:
+            done = done.unionByName(extra.select(LAT, LON))
+        unresolved = lone.join(done, [LAT, LON], "left_anti")
         radius = min(radius * growth, MAX_ARC_KM)
+    if not found:
+        found.append(pts.limit(0).select(LAT, LON, F.lit(None).cast("string").alias("_near_id"),
+                                         F.lit(None).cast("double").alias("_near_d")))
     answers = found[0]
     for extra in found[1:]:
         answers = answers.unionByName(extra)
@@ -187,6 +210,16 @@ def nearest_station(valid: DataFrame, start_km: float = 5.0, growth: float = 4.0
     return out.select(ID, near_id.alias("nearest_station_id"), near_d.alias("nearest_station_distance_km"))
 
 
+def _typical_spacing_km(stats) -> float:
+    if not stats["n"]:
+        return 5.0
+    mid = math.radians((stats["lat0"] + stats["lat1"]) / 2)
+    km_per_deg = math.pi * 6371.0088 / 180
+    height = (stats["lat1"] - stats["lat0"]) * km_per_deg
+    width = (stats["lon1"] - stats["lon0"]) * km_per_deg * max(math.cos(mid), 0.01)
+    return max(math.sqrt(max(height * width, 0.0) / stats["n"]), 0.1)
+
+
 def station_distances(valid: DataFrame, max_km: float | None = None,
                       block_size: int = 2048) -> DataFrame:
     """Distance for every unordered pair of distinct stations (a < b as text).
