@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from airshed.operators import peaks, profiles
+from airshed.plans import sqlparts
 from airshed.plans.inputs import load_series
 from airshed.schema import MEASURES
 from airshed.sources.tables import read_flagged_events
@@ -83,3 +84,73 @@ def flag_events_with_counts(spark, base_dir):
     """The flagged rows and the number of rows per flag value."""
     flagged = run_flag_events(spark, base_dir)
     return flagged, peaks.flag_counts(flagged).orderBy(F.col("pm25_outlier_flag"))
+
+
+# Reference SQL of the jobs above, stated directly over the landed tables.
+
+_S = f"WITH {sqlparts.CLEAN_CTE}"
+
+CALENDAR_FEATURES_SQL = (f"{_S} SELECT seq, station_id, ts, hour(ts)::INT AS hour, (isodow(ts) - 1)::INT "
+                         "AS day_of_week, month(ts)::INT AS month FROM series")
+
+STATION_COVERAGE_SQL = (f"{_S} SELECT station_id, count(*)::BIGINT AS records, min(ts) AS first_ts, max(ts) AS last_ts, "
+                        "100.0 * count(*) FILTER (WHERE pm25 IS NULL) / count(*) AS pm25_missing_pct FROM series "
+                        "GROUP BY station_id")
+
+
+def _r2(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100"
+
+
+STATION_STATS_SQL = (f"{_S} SELECT station_id, count(pm25)::BIGINT AS count, {_r2('avg(pm25)')} AS mean, "
+                     f"{_r2('quantile_cont(pm25, 0.5)')} AS median, {_r2('stddev_samp(pm25)')} AS std, "
+                     f"{_r2('min(pm25)')} AS min, {_r2('max(pm25)')} AS max FROM series GROUP BY station_id")
+
+
+def _describe(x: str) -> str:
+    return (f"count({x})::BIGINT AS count, avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS min, "
+            f"quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, quantile_cont({x}, 0.75) AS p75, "
+            f"max({x}) AS max")
+
+
+DESCRIBE_COLUMNS_SQL = f"{_S} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_describe(c + '::DOUBLE')} FROM series" for c in MEASURES)
+
+DESCRIBE_BY_STATION_SQL = f"{_S} SELECT station_id, {_describe('pm25')} FROM series GROUP BY station_id"
+
+NETWORK_MEAN_SQL = f"{_S} SELECT ts, avg(pm25) AS mean_pm25, count(*)::BIGINT AS stations FROM series GROUP BY ts"
+
+HOURLY_PROFILE_SQL = (f"{_S} SELECT hour(ts)::INT AS hour, avg(pm25) AS mean_pm25, count(pm25)::BIGINT AS values "
+                      "FROM series GROUP BY 1")
+
+WEEKDAY_PROFILE_SQL = (f"{_S} SELECT (isodow(ts) - 1)::INT AS day_of_week, min(dayname(ts)) AS day_name, "
+                       "avg(pm25) AS mean_pm25 FROM series GROUP BY 1")
+
+MONTHLY_PROFILE_SQL = (f"{_S} SELECT month(ts)::INT AS month, min(monthname(ts)) AS month_name, avg(pm25) AS mean_pm25, "
+                       "(SELECT avg(pm25) FROM series) AS overall_mean_pm25 FROM series GROUP BY 1")
+
+MONTH_HOUR_MATRIX_SQL = (f"{_S} SELECT month(ts)::INT AS month, " + ", ".join(
+    f"avg(pm25) FILTER (WHERE hour(ts) = {h}) AS h{h:02d}" for h in range(24)) + " FROM series GROUP BY 1")
+
+WEEKEND_CONTRAST_SQL = (f"{_S} SELECT avg(pm25) FILTER (WHERE isodow(ts) <= 5) AS weekday_mean, "
+                        "avg(pm25) FILTER (WHERE isodow(ts) >= 6) AS weekend_mean FROM series")
+
+PEAK_HOURS_SQL = (
+    f"{_S}, h AS (SELECT hour(ts)::INT AS hour, avg(pm25) AS m FROM series GROUP BY 1 HAVING avg(pm25) IS NOT NULL) "
+    "SELECT (SELECT hour FROM h ORDER BY m DESC, hour LIMIT 1) AS max_hour, (SELECT max(m) FROM h) AS max_mean, "
+    "(SELECT hour FROM h ORDER BY m, hour LIMIT 1) AS min_hour, (SELECT min(m) FROM h) AS min_mean")
+
+_PEAK = ", ".join(peaks.PEAK_POLLUTANTS)
+TOP_CTE = (f"{sqlparts.CLEAN_CTE}, top AS (SELECT * FROM (SELECT row_number() OVER "
+           f"(ORDER BY pm25 DESC, station_id, ts)::INT AS rank, station_id, ts, {_PEAK} FROM series "
+           "WHERE pm25 IS NOT NULL) WHERE rank <= 10)")
+
+TOP_READINGS_SQL = f"WITH {TOP_CTE} SELECT * FROM top"
+
+PEAK_CONTEXT_SQL = (f"WITH {TOP_CTE} SELECT t.rank AS peak_rank, s.station_id, s.ts, s.pm25 FROM top t "
+                    "JOIN series s ON s.station_id = t.station_id AND s.ts BETWEEN t.ts - INTERVAL 3 HOUR "
+                    "AND t.ts + INTERVAL 3 HOUR")
+
+FLAG_EVENTS_SQL = (f"{_S}, ev AS (SELECT DISTINCT station_id, ts FROM flagged_events) SELECT s.seq, s.station_id, "
+                   "s.ts, s.pm25, (CASE WHEN e.ts IS NULL THEN 0 ELSE 1 END)::INT AS pm25_outlier_flag FROM series s "
+                   "LEFT JOIN ev e ON s.station_id = e.station_id AND s.ts = e.ts")

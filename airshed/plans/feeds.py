@@ -86,3 +86,10 @@ def run_ingest_weather_current(spark, base_dir, out_dir=None):
     fields = [c for c in hist.columns if c not in WEATHER_CURRENT_FIXED and c != ingest.BATCH_COLUMN]
     known = [f for f in feeds.CURRENT_FIELD_ORDER if f in fields]
     return hist.select(*WEATHER_CURRENT_FIXED, *known, *sorted(set(fields) - set(known)))
+
+
+# Reference SQL of the jobs above, stated directly over the landed tables.
+
+EXPORT_CITY_DAY_SQL = (
+    "WITH c AS (SELECT lower(city) AS c, count(*) AS n FROM city_day GROUP BY 1 ORDER BY n DESC, c LIMIT 1) "
+    "SELECT * FROM city_day WHERE lower(city) = (SELECT c FROM c)")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import audit, cleaning
+from airshed.plans import sqlparts
+from airshed.schema import MEASURES, READINGS
 from airshed.session import run_dir
 from airshed.sources.tables import read_readings
 
@@ -79,3 +81,81 @@ def run_raw_clean_audit(spark, base_dir):
 
 def station_ids(df: DataFrame) -> DataFrame:
     return df.select("station_id").where(F.col("station_id").isNotNull()).distinct()
+
+
+# Reference SQL of the jobs above, stated directly over the landed tables.
+
+_READING_COLS = [f.name for f in READINGS.fields]
+_DATA_COLS = [c for c in _READING_COLS if c != "seq"]
+
+CLEAN_READINGS_SQL = f"WITH {sqlparts.CLEAN_CTE} SELECT * FROM clean"
+
+CLEANING_REPORT_SQL = (
+    "WITH v AS (SELECT * FROM aq_readings WHERE ts IS NOT NULL), "
+    f"versions AS (SELECT {', '.join(_DATA_COLS)}, count(*) AS c FROM v GROUP BY ALL), "
+    "keys AS (SELECT DISTINCT station_id, ts FROM v) "
+    "SELECT (SELECT count(*) FROM aq_readings)::BIGINT AS raw_rows, "
+    "(SELECT count(*) FROM aq_readings WHERE ts IS NULL)::BIGINT AS invalid_timestamps, "
+    "((SELECT count(*) FROM v) - (SELECT count(*) FROM versions))::BIGINT AS exact_duplicates, "
+    "((SELECT count(*) FROM versions) - (SELECT count(*) FROM keys))::BIGINT AS logical_duplicates, "
+    "(SELECT count(*) FROM keys)::BIGINT AS final_rows, "
+    "((SELECT count(*) FROM aq_readings) - (SELECT count(*) FROM keys))::BIGINT AS rows_removed")
+
+NEGATIVE_VALUE_COUNTS_SQL = f"WITH {sqlparts.DEDUP_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} < 0)::BIGINT AS negative_count, "
+    f"0::BIGINT AS non_numeric_count FROM deduped" for c in sqlparts.CHECKED)
+
+MISSING_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS missing_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_pct FROM aq_readings"
+    for c in _READING_COLS)
+
+_TYPES = {"seq": "bigint", "station_id": "string", "ts": "timestamp_ntz", "aqi_bucket": "string"}
+PROFILE_TABLE_SQL = (
+    "WITH t AS (SELECT count(*)::BIGINT AS total_rows, count(DISTINCT station_id)::BIGINT AS distinct_stations, "
+    "min(ts) AS first_ts, max(ts) AS last_ts FROM aq_readings) " + " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{c}' AS column_name, '{_TYPES.get(c, 'double')}' AS data_type, "
+        f"(SELECT count(*) FROM aq_readings WHERE {c} IS NULL)::BIGINT AS null_count, total_rows, "
+        f"{len(_READING_COLS)} AS total_columns, distinct_stations, first_ts, last_ts FROM t"
+        for i, c in enumerate(_READING_COLS)))
+
+STATION_COUNTS_SQL = (
+    f"WITH {sqlparts.CLEAN_CTE} SELECT station_id, count(*)::BIGINT AS rows, "
+    "(SELECT count(DISTINCT station_id) FROM clean)::BIGINT AS stations "
+    "FROM clean WHERE station_id IS NOT NULL GROUP BY station_id")
+
+DISTINCT_STATIONS_SQL = "SELECT DISTINCT station_id FROM aq_readings WHERE station_id IS NOT NULL"
+
+HEAD_TAIL_SQL = (
+    "SELECT * FROM (SELECT 'head' AS \"end\", row_number() OVER (ORDER BY seq) AS rank, * FROM aq_readings) "
+    "WHERE rank <= 5 UNION ALL "
+    "SELECT * FROM (SELECT 'tail' AS \"end\", row_number() OVER (ORDER BY seq DESC) AS rank, * FROM aq_readings) "
+    "WHERE rank <= 5")
+
+RECONCILE_VALUES_SQL = (
+    f"WITH {sqlparts.CLEAN_CTE}, j AS (SELECT r.*, c.seq AS c_seq, "
+    + ", ".join(f"c.{m} AS c_{m}" for m in MEASURES)
+    + " FROM aq_readings r LEFT JOIN clean c ON r.seq = c.seq) " + " UNION ALL ".join(
+        f"SELECT '{m}' AS column_name, count(*) FILTER (WHERE c_seq IS NOT NULL)::BIGINT AS compared_rows, "
+        f"count(*) FILTER (WHERE c_seq IS NOT NULL AND {m} IS NOT NULL AND c_{m} IS NOT NULL "
+        f"AND {m} <> c_{m})::BIGINT AS changed, "
+        f"count(*) FILTER (WHERE c_seq IS NOT NULL AND {m} IS NULL AND c_{m} IS NOT NULL)::BIGINT AS filled, "
+        f"count(*) FILTER (WHERE c_seq IS NOT NULL AND {m} IS NOT NULL AND c_{m} IS NULL)::BIGINT AS removed, "
+        f"count(*) FILTER (WHERE {m} IS NULL)::BIGINT AS missing_raw, "
+        f"count(*) FILTER (WHERE c_seq IS NOT NULL AND c_{m} IS NULL)::BIGINT AS missing_clean, "
+        "count(*) FILTER (WHERE c_seq IS NULL)::BIGINT AS rows_removed FROM j" for m in MEASURES))
+
+
+def _audit_sql(table: str, source: str) -> str:
+    neg = " + ".join(f"count(*) FILTER (WHERE {c} < 0)" for c in sqlparts.CHECKED)
+    return (f"SELECT '{source}' AS source, count(*)::BIGINT AS rows, "
+            f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(_DATA_COLS)} FROM {table})))::BIGINT "
+            "AS duplicate_rows, "
+            f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT station_id, ts FROM {table})))::BIGINT "
+            "AS key_duplicates, count(*) FILTER (WHERE ts IS NULL)::BIGINT AS invalid_timestamps, "
+            f"({neg})::BIGINT AS negative_values, count(*) FILTER (WHERE pm25 IS NULL)::BIGINT AS missing_pm25, "
+            f"count(DISTINCT station_id)::BIGINT AS stations, min(ts) AS first_ts, max(ts) AS last_ts FROM {table}")
+
+
+RAW_CLEAN_AUDIT_SQL = (f"WITH {sqlparts.CLEAN_CTE} " + _audit_sql("aq_readings", "raw") + " UNION ALL "
+                       + _audit_sql("clean", "clean"))
