@@ -10,13 +10,15 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               row_limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Join a side that is usually small, broadcasting it only after counting it.
 
-    Beyond the limit the join is left to the planner (sort-merge, with AQE's
-    skew handling splitting hot keys of the large side).
+    ``bound`` is an optional frame at least as large as ``small`` that is
+    cheaper to count (for instance the table before a filter).  Beyond the
+    limit the join is left to the planner (sort-merge, with AQE's skew
+    handling splitting hot keys of the large side).
     """
-    if small.count() <= row_limit:
+    if (bound if bound is not None else small).count() <= row_limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
 

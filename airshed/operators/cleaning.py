@@ -5,9 +5,9 @@ every column but the arrival number ``seq``), then repeats of the key
 (station, time); the first arrival always wins, even when its values are null
 or negative.  Only then are negative pollutant values set to null.
 
-Keeping the first arrival per key is one ``groupBy`` whose aggregate is the
-minimum of ``struct(seq, ...)``: Spark combines it map-side, so even a key
-repeated in a third of all rows costs one small partial row per partition.
+Keeping the first arrival per key is a narrow ``groupBy`` for the smallest
+``seq`` per key, combined map-side, followed by a semi-join on ``seq``: even a
+key repeated in a third of all rows costs one small partial row per partition.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ def drop_invalid_timestamps(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
-    """One row per key: the one with the smallest ``order``; null keys are equal."""
-    rest = [c for c in df.columns if c not in key and c != order]
-    best = df.groupBy(*key).agg(F.min(F.struct(order, *rest)).alias("_first"))
-    return best.select(*[F.col(c) if c in key else F.col(f"_first.{c}").alias(c)
-                         for c in df.columns])
+    """One row per key: the one with the smallest ``order``; null keys are equal.
+
+    ``order`` must be unique (an arrival number).  The smallest value per key
+    comes from a narrow hash aggregate that Spark combines map-side, so a key
+    repeated in a large share of the rows costs one partial row per
+    partition; a semi-join on the unique ``order`` then keeps those rows.
+    """
+    first = df.groupBy(*key).agg(F.min(order).alias(order)).select(order)
+    return df.join(first, order, "left_semi")
 
 
 def null_negatives(df: DataFrame, columns=None) -> DataFrame:

@@ -39,10 +39,14 @@ def restrict_weather(weather: DataFrame, keys: DataFrame, ts: str = "ts") -> Dat
     return weather.where((day >= b.select("lo").scalar()) & (day <= b.select("hi").scalar()))
 
 
-def join_weather(readings: DataFrame, weather: DataFrame, ts: str = "ts") -> DataFrame:
-    """Left join on exact wall-clock time; repeated weather hours repeat rows."""
+def join_weather(readings: DataFrame, weather: DataFrame, ts: str = "ts",
+                 bound: DataFrame | None = None) -> DataFrame:
+    """Left join on exact wall-clock time; repeated weather hours repeat rows.
+
+    ``bound`` is the weather before any filter, counted for the broadcast check.
+    """
     w = weather.select(ts, *WEATHER_MEASURES)
-    joined = join_small(readings, w, ts, "left")
+    joined = join_small(readings, w, ts, "left", bound=bound)
     return joined.select(*readings.columns, *WEATHER_MEASURES)
 
 

@@ -59,27 +59,24 @@ def _describe_aggs(x, prefix=""):
 _DESCRIBE = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
+def _long(df: DataFrame, entries) -> DataFrame:
+    """One row per input row and entry: entries are (key, column, ...) structs."""
+    return df.select(F.inline(F.array(*entries)))
+
+
 def describe_columns(series: DataFrame, columns=tuple(MEASURES)) -> DataFrame:
-    """Describe statistics of each column in one pass over the table.
+    """Describe statistics of each column.
 
-    The columns stay side by side in one aggregate instead of being unpivoted
-    and grouped, which would send all values of a column to one task.
+    Each row is unpivoted to (column, value) inside its task and grouped by
+    column; the aggregate is combined map-side, so a column's group receives
+    one partial buffer per task, not its values.
     """
     cols = list(columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += _describe_aggs(F.col(c).cast("double"), f"_{i}_")
-    row = series.agg(*aggs)
-    entries = []
-    for i, c in enumerate(cols):
-        p = f"_{i}_"
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.col(p + "count").alias("count"),
-            F.col(p + "mean").alias("mean"), F.col(p + "std").alias("std"),
-            F.col(p + "min").alias("min"), F.col(p + "q")[0].alias("p25"),
-            F.col(p + "q")[1].alias("p50"), F.col(p + "q")[2].alias("p75"),
-            F.col(p + "max").alias("max")))
-    return row.select(F.inline(F.array(*entries)))
+    long = _long(series, [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
+                          for c in cols])
+    per = long.groupBy("column_name").agg(*_describe_aggs(F.col("v")))
+    return per.select("column_name", "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
+                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 def describe_by_station(series: DataFrame, value: str = "pm25", key: str = "station_id") -> DataFrame:
@@ -159,60 +156,57 @@ def peak_hours(series: DataFrame, value: str = "pm25", ts: str = "ts") -> DataFr
                       F.col("lo.h").alias("min_hour"), F.col("lo.m").alias("min_mean"))
 
 
+def _pair_stats(df: DataFrame, pairs) -> DataFrame:
+    """Correlation, row count, slope and intercept per (x, y) pair in one aggregate.
+
+    Rows are unpivoted to one (pair, x, y) entry per pair and grouped by pair;
+    the regression aggregates drop an entry when x or y is null, which is
+    pairwise deletion.
+    """
+    long = _long(df, [F.struct(F.lit(i).alias("_k"), F.col(x).cast("double").alias("x"),
+                               F.col(y).cast("double").alias("y")) for i, (x, y) in enumerate(pairs)])
+    x, y = F.col("x"), F.col("y")
+    return long.groupBy("_k").agg(pearson(x, y).alias("corr"), F.regr_count(y, x).alias("n"),
+                                  ols_slope(x, y).alias("slope"), ols_intercept(x, y).alias("intercept"))
+
+
 def corr_matrix(df: DataFrame, columns) -> DataFrame:
     """Pearson matrix with pairwise null deletion, computed for unordered pairs
-    in one aggregate and mirrored, so it is exactly symmetric."""
+    and mirrored, so it is exactly symmetric; the diagonal is 1 where defined."""
     cols = list(columns)
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [pearson(x, y).alias(f"_c_{i}_{j}"), F.regr_count(y, x).alias(f"_n_{i}_{j}")]
-    row = df.agg(*aggs)
-    entries = []
-    for a in range(len(cols)):
-        for b in range(len(cols)):
-            i, j = min(a, b), max(a, b)
-            corr = F.col(f"_c_{i}_{j}")
-            if i == j:
-                corr = F.when(corr.isNotNull(), F.lit(1.0))
-            entries.append(F.struct(F.lit(cols[a]).alias("column_a"), F.lit(cols[b]).alias("column_b"),
-                                    corr.alias("corr"), F.col(f"_n_{i}_{j}").cast("bigint").alias("pairs")))
-    return row.select(F.inline(F.array(*entries)))
+    stats = _pair_stats(df, [(cols[i], cols[j]) for i, j in pairs])
+    cells = []
+    for k, (i, j) in enumerate(pairs):
+        cells.append((k, cols[i], cols[j], i == j))
+        if i != j:
+            cells.append((k, cols[j], cols[i], False))
+    spark = df.sparkSession
+    layout = spark.createDataFrame(cells, "_k int, column_a string, column_b string, _diag boolean")
+    out = F.broadcast(layout).join(stats, "_k")
+    corr = F.when(F.col("_diag"), F.when(F.col("corr").isNotNull(), F.lit(1.0))).otherwise(F.col("corr"))
+    return out.select("column_a", "column_b", corr.alias("corr"), F.col("n").cast("bigint").alias("pairs"))
 
 
 def corr_with_target(df: DataFrame, target: str, columns) -> DataFrame:
     """Correlation of each column with the target, ranked descending, nulls last."""
     cols = list(columns)
-    t = F.col(target).cast("double")
-    aggs = []
-    for i, c in enumerate(cols):
-        corr = pearson(F.col(c).cast("double"), t)
-        if c == target:
-            corr = F.when(corr.isNotNull(), F.lit(1.0))
-        aggs.append(corr.alias(f"_c_{i}"))
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_c_{i}").alias("corr"))
-               for i, c in enumerate(cols)]
+    stats = _pair_stats(df, [(c, target) for c in cols])
+    names = df.sparkSession.createDataFrame([(i, c, c == target) for i, c in enumerate(cols)],
+                                            "_k int, column_name string, _self boolean")
+    corr = F.when(F.col("_self"), F.when(F.col("corr").isNotNull(), F.lit(1.0))).otherwise(F.col("corr"))
+    out = F.broadcast(names).join(stats, "_k").select("column_name", corr.alias("corr"))
     from pyspark.sql import Window
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("column_name").asc())
-    return row.select(F.inline(F.array(*entries))).withColumn("rank", F.row_number().over(w))
+    return out.withColumn("rank", F.row_number().over(w))
 
 
 def linear_trend(df: DataFrame, target: str, xs) -> DataFrame:
     """Least-squares line target = intercept + slope * x for each x."""
-    y = F.col(target).cast("double")
-    aggs = []
-    for i, x in enumerate(xs):
-        xc = F.col(x).cast("double")
-        aggs += [F.regr_count(y, xc).alias(f"_n_{i}"), ols_slope(xc, y).alias(f"_s_{i}"),
-                 ols_intercept(xc, y).alias(f"_b_{i}")]
-    row = df.agg(*aggs)
-    entries = []
-    for i, x in enumerate(xs):
-        ok = (F.col(f"_n_{i}") >= 2) & F.col(f"_s_{i}").isNotNull()
-        entries.append(F.struct(F.lit(x).alias("x"), F.col(f"_n_{i}").cast("bigint").alias("n"),
-                                F.when(ok, F.col(f"_s_{i}")).alias("slope"),
-                                F.when(ok, F.col(f"_b_{i}")).alias("intercept")))
-    return row.select(F.inline(F.array(*entries)))
-
+    xs = list(xs)
+    stats = _pair_stats(df, [(x, target) for x in xs])
+    names = df.sparkSession.createDataFrame(list(enumerate(xs)), "_k int, x string")
+    ok = (F.col("n") >= 2) & F.col("slope").isNotNull()
+    return F.broadcast(names).join(stats, "_k").select(
+        "x", F.col("n").cast("bigint").alias("n"), F.when(ok, F.col("slope")).alias("slope"),
+        F.when(ok, F.col("intercept")).alias("intercept"))

@@ -85,11 +85,15 @@ def series_positions(df: DataFrame, key: str, ts: str, *,
 def _hot_stations(src: DataFrame, key: str, ts: str, rows_per_chunk: int):
     """Stations with more than ``rows_per_chunk`` rows, with their chunk width.
 
-    Returns ``(None, 0)`` when every station fits one task.  The hot-station
-    table has at most ``rows / rows_per_chunk`` rows, a bound that makes it
-    safe to broadcast; one action computes it together with the total chunk
-    count, which bounds the per-chunk table.
+    Returns ``(None, 0)`` when every station fits one task.  A frame with no
+    more rows than one chunk needs no per-station look (its count is often
+    answered from file metadata).  The hot-station table has at most
+    ``rows / rows_per_chunk`` rows, a bound that makes it safe to broadcast;
+    one action computes it together with the total chunk count, which bounds
+    the per-chunk table.
     """
+    if src.count() <= rows_per_chunk:
+        return None, 0
     us = epoch_micros(F.col(ts))
     stats = (src.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
              .groupBy(key).agg(F.count(F.lit(1)).alias("_n"),

@@ -19,8 +19,8 @@ class Series:
 
     @property
     def sizing(self) -> DataFrame:
-        """Raw (station, time) pairs: sizes station chunks without de-duplicating rows."""
-        return self.keys
+        """Raw (station, time) columns: size station chunks without de-duplicating rows."""
+        return self.raw.select("station_id", "ts")
 
 
 def load_series(spark: SparkSession, base_dir: str) -> Series:

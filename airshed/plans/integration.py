@@ -19,7 +19,7 @@ TREND_COLUMNS = ["temperature", "humidity", "wind_speed"]
 
 def master_table(s: Series, weather: DataFrame) -> DataFrame:
     """Clean readings joined to the weather of their date range, with look-ahead targets."""
-    joined = integrate.join_weather(s.clean, integrate.restrict_weather(weather, s.keys))
+    joined = integrate.join_weather(s.clean, integrate.restrict_weather(weather, s.keys), bound=weather)
     return integrate.forecast_targets(joined, sizing=s.sizing)
 
 
