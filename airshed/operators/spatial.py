@@ -278,20 +278,25 @@ def filter_city(df: DataFrame, city: str, col: str = "city") -> DataFrame:
 
 
 def spatial_features(stations: DataFrame, series: DataFrame, radius_km: float = 5.0,
-                     value: str = "pm25") -> dict[str, DataFrame]:
+                     value: str = "pm25", observed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Validate the registry and build one feature row per valid observed station.
 
-    Returns the features, the violations, the observed ids without valid
-    metadata, the pairwise distances among feature stations and the report.
+    ``observed`` holds the observed station ids when they are cheaper to get
+    than from ``series`` (for instance from the raw keys).  Returns the
+    features, the violations, the observed ids without valid metadata, the
+    pairwise distances among feature stations and the report.
     """
     from airshed.operators.profiles import station_summary
 
     violations = validate_stations(stations)
     valid = valid_stations(stations)
-    observed = series.select(ID).where(F.col(ID).isNotNull()).distinct()
-    valid_obs = valid.join(observed, ID, "left_semi")
-    unmatched = observed.join(valid.select(ID), ID, "left_anti")
+    if observed is None:
+        observed = series.select(ID)
+    observed = observed.where(F.col(ID).isNotNull()).distinct()
+    # Registry-sized and used by three searches: materialised once.
+    valid_obs = valid.join(observed, ID, "left_semi").checkpoint(eager=True)
     summary = station_summary(series.join(valid_obs.select(ID), ID, "left_semi"), value)
+    unmatched = observed.join(valid.select(ID), ID, "left_anti")
     nearby = nearby_station_counts(valid_obs, radius_km).withColumnRenamed("radius_km", "nearby_station_radius_km")
     nearest = nearest_station(valid_obs)
     features = (valid_obs.select(*REGISTRY_COLUMNS)
