@@ -26,6 +26,41 @@ def drop_invalid_timestamps(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.where(F.col(ts).isNotNull())
 
 
+def clean_timestamps(df: DataFrame, ts: str = "ts") -> tuple[DataFrame, DataFrame]:
+    """Parse the time column, drop rows whose time is missing or unparsable.
+
+    Text times are parsed as wall-clock ``timestamp_ntz`` (any ISO form); a
+    frame without the column passes through.  Returns the rows and a one-row
+    report: rows before, invalid, removed and after.
+    """
+    if ts not in df.columns:
+        empty = df.agg(F.count(F.lit(1)).alias("rows_before")).select(
+            "rows_before", F.lit(0).cast("bigint").alias("invalid_timestamps"),
+            F.lit(0).cast("bigint").alias("rows_removed"), F.col("rows_before").alias("rows_after"))
+        return df, empty
+    dtype = dict(df.dtypes)[ts]
+    parsed = F.col(ts).try_cast("timestamp_ntz") if dtype == "string" else F.col(ts)
+    typed = df.withColumn(ts, parsed)
+    report = typed.agg(F.count(F.lit(1)).alias("rows_before"),
+                       F.count_if(F.col(ts).isNull()).alias("invalid_timestamps"))
+    report = report.select("rows_before", "invalid_timestamps",
+                           F.col("invalid_timestamps").alias("rows_removed"),
+                           (F.col("rows_before") - F.col("invalid_timestamps")).alias("rows_after"))
+    return drop_invalid_timestamps(typed, ts), report
+
+
+def dedup_exact(df: DataFrame, order: str = ORDER) -> DataFrame:
+    """Drop rows equal to an earlier arrival in every column but ``order``; nulls are equal."""
+    data = [c for c in df.columns if c != order]
+    return keep_first_per_key(df, key=tuple(data), order=order)
+
+
+def sort_series(df: DataFrame, key: str | None = "station_id", ts: str = "ts") -> DataFrame:
+    """Order by station and time (or time alone), nulls last; for sinks only."""
+    cols = ([F.col(key).asc_nulls_last()] if key else []) + [F.col(ts).asc_nulls_last()]
+    return df.orderBy(*cols)
+
+
 def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
     """One row per key: the one with the smallest ``order``; null keys are equal.
 

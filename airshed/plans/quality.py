@@ -16,12 +16,12 @@ from airshed.sources.tables import read_readings
 def clean_readings_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean table and its reports under ``out_dir``; return their paths.
 
-    The de-duplicated rows are kept on disk for the duration of the job so the
+    The de-duplicated rows stay persisted for the duration of the job so the
     table and its value reports come from one de-duplication.
     """
     paths = {name: f"{out_dir}/{name}" for name in
              ["clean", "cleaning_report", "missing_before", "missing_after", "negative_counts", "station_counts"]}
-    deduped = cleaning.dedup_readings(raw).persist(StorageLevel.DISK_ONLY)
+    deduped = cleaning.dedup_readings(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cleaning.null_negatives(deduped).write.mode("overwrite").parquet(paths["clean"])
         cleaning.missing_report(deduped).write.mode("overwrite").parquet(paths["missing_before"])
