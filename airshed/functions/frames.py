@@ -26,11 +26,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 def one_row(base: DataFrame, *parts: DataFrame) -> DataFrame:
     """Combine one-row aggregates into one row without a cross join.
 
-    Each column of ``parts`` becomes a scalar subquery of the first frame's
-    projection, which Spark evaluates once before the outer query.
+    Each of ``parts`` becomes one struct-valued scalar subquery of the first
+    frame's projection, which Spark evaluates once before the outer query.
     """
     cols: list[Column] = [F.col(c) for c in base.columns]
-    for part in parts:
-        for name in part.columns:
-            cols.append(part.select(name).scalar().alias(name))
-    return base.select(*cols)
+    for i, part in enumerate(parts):
+        packed = part.select(F.struct(*part.columns).alias("_p")).scalar()
+        cols.append(packed.alias(f"_part{i}"))
+    row = base.select(*cols)
+    return row.select(*base.columns, *[F.col(f"_part{i}.{name}").alias(name)
+                                       for i, part in enumerate(parts) for name in part.columns])

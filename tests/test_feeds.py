@@ -176,3 +176,25 @@ def test_stream_restart_adds_nothing_and_new_pollutant_adds_a_column(spark):
     h = ingest.read_history(spark, hist)
     got = {r.payload_id: (r.pm25, r.benzene) for r in h.collect()}
     assert got == {1: ("20", None), 4: (None, "3")}
+
+
+def test_replayed_batch_replaces_its_rows(spark):
+    """Made-up CPCB response; the last commit of the stream is removed so Spark replays the batch."""
+    landing = tempfile.mkdtemp(prefix="airshed-landing-")
+    out = tempfile.mkdtemp(prefix="airshed-history-")
+    t = datetime(2023, 3, 16, 11, 0, tzinfo=timezone.utc)
+    rec = {"station": "S1", "city": "C", "state": "X", "last_update": "16-03-2023 17:00:00",
+           "latitude": "1.0", "longitude": "2.0", "pollutant_id": "NO2", "avg_value": "7"}
+    rows = [(1, "cpcb", "C", t, None, 200, json.dumps({"records": [rec, dict(rec, pollutant_id="CO")]}))]
+    spark.createDataFrame(rows, FEED_PAYLOADS).coalesce(1).write.parquet(f"{landing}/a")
+    from airshed.streaming import ingest
+    hist, ckpt = f"{out}/long", f"{out}/ckpt"
+    ingest.ingest(spark, landing + "/*", hist, ckpt, "cpcb_long")
+    before = sorted(map(tuple, ingest.read_history(spark, hist).collect()), key=str)
+    last = sorted(c for c in os.listdir(f"{ckpt}/commits") if not c.startswith("."))[-1]
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    ingest.ingest(spark, landing + "/*", hist, ckpt, "cpcb_long")
+    after = sorted(map(tuple, ingest.read_history(spark, hist).collect()), key=str)
+    assert len(before) == 2 and after == before
