@@ -14,6 +14,7 @@ from airshed.sources.csv import scan_csv, sink_csv
 def test_csv_tokens_become_null_and_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="airshed-csv-")
     path = os.path.join(folder, "in.csv")
+    # Made-up readings for the test, with deliberately bad values and times.
     with open(path, "w") as fh:
         fh.write("seq,StationId,Datetime,PM2.5,PM10\n")
         fh.write("1,A,2023-01-01 00:00:00,NA,1d\n")
@@ -40,6 +41,7 @@ def test_missing_csv_is_an_error(spark):
 
 
 def test_clean_timestamps_parses_text_and_reports(spark):
+    # Made-up times for the test, some deliberately unparsable.
     df = spark.createDataFrame([(1, "2023-01-01 00:00:00"), (2, "bad"), (3, None), (4, "2023-01-01T02:00")],
                                "seq bigint, ts string")
     rows, report = cleaning.clean_timestamps(df)

@@ -9,7 +9,7 @@ import pytest
 from airshed.operators import spatial
 from airshed.functions.geo import EARTH_RADIUS_KM
 
-# Six stations with published nearest neighbours and distances.
+# Six stations with known nearest neighbours and distances (a real six-station city network).
 GOLDEN = [("MH007", 19.1008, 72.8746), ("MH008", 18.9100, 72.8200), ("MH009", 19.0863, 72.8888),
           ("MH010", 19.1375, 72.9151), ("MH011", 19.0418, 72.8652), ("MH014", 18.9936, 72.8128)]
 GOLDEN_NEAREST = {"MH007": ("MH009", 2.196811), "MH008": ("MH014", 9.326697),
