@@ -93,3 +93,41 @@ def run_ingest_weather_current(spark, base_dir, out_dir=None):
 EXPORT_CITY_DAY_SQL = (
     "WITH c AS (SELECT lower(city) AS c, count(*) AS n FROM city_day GROUP BY 1 ORDER BY n DESC, c LIMIT 1) "
     "SELECT * FROM city_day WHERE lower(city) = (SELECT c FROM c)")
+
+_CPCB_FLAT = (
+    "good AS (SELECT payload_id, fetched_at, city, json_extract(body, '$.records') AS r FROM feed_payloads "
+    "WHERE feed = 'cpcb' AND http_status = 200 AND json_valid(body) "
+    "AND json_type(json_extract(body, '$.records')) = 'ARRAY'), "
+    "flat AS (SELECT payload_id, fetched_at, city, i::INT AS pos, json_extract(r, '$[' || i || ']') AS e "
+    "FROM good, range(0::BIGINT, json_array_length(r)::BIGINT) t(i))")
+
+
+def _field(name: str, alias: str | None = None) -> str:
+    return f"json_extract_string(e, '$.{name}') AS {alias or name}"
+
+
+CPCB_RECORDS_SQL = (
+    f"WITH {_CPCB_FLAT} SELECT payload_id, fetched_at, pos, "
+    + ", ".join(_field(f) for f in ["station", "state", "city", "last_update", "latitude", "longitude",
+                                     "pollutant_id", "avg_value"])
+    + " FROM flat WHERE pos < 1000")
+
+INGEST_CPCB_LONG_SQL = (
+    f"WITH {_CPCB_FLAT} SELECT payload_id, fetched_at, city, pos, {_field('station')}, "
+    f"{_field('city', 'record_city')}, "
+    + ", ".join(_field(f) for f in ["state", "last_update", "latitude", "longitude", "pollutant_id",
+                                     "min_value", "max_value", "avg_value"])
+    + " FROM flat")
+
+_ARCHIVE_ARRAYS = ["time"] + [f for f, _ in feeds.ARCHIVE_FIELDS]
+WEATHER_ARCHIVE_LOAD_SQL = (
+    "WITH a AS (SELECT payload_id, city, json_extract(body, '$.hourly') AS h FROM feed_payloads "
+    "WHERE feed = 'weather_archive' AND http_status = 200 AND json_valid(body) "
+    "AND json_type(json_extract(body, '$.hourly')) = 'OBJECT'), "
+    "ok AS (SELECT * FROM a WHERE "
+    + " AND ".join(f"json_type(json_extract(h, '$.{f}')) = 'ARRAY'" for f in _ARCHIVE_ARRAYS) + " AND "
+    + " AND ".join(f"json_array_length(json_extract(h, '$.{f}')) = json_array_length(json_extract(h, '$.time'))"
+                   for f in _ARCHIVE_ARRAYS[1:])
+    + ") SELECT payload_id, city, strptime(json_extract_string(h, '$.time[' || i || ']'), '%Y-%m-%dT%H:%M') AS ts, "
+    + ", ".join(f"json_extract_string(h, '$.{f}[' || i || ']')::DOUBLE AS {name}" for f, name in feeds.ARCHIVE_FIELDS)
+    + " FROM ok, range(0::BIGINT, json_array_length(json_extract(h, '$.time'))::BIGINT) t(i)")
