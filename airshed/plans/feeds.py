@@ -131,3 +131,56 @@ WEATHER_ARCHIVE_LOAD_SQL = (
     + ") SELECT payload_id, city, strptime(json_extract_string(h, '$.time[' || i || ']'), '%Y-%m-%dT%H:%M') AS ts, "
     + ", ".join(f"json_extract_string(h, '$.{f}[' || i || ']')::DOUBLE AS {name}" for f, name in feeds.ARCHIVE_FIELDS)
     + " FROM ok, range(0::BIGINT, json_array_length(json_extract(h, '$.time'))::BIGINT) t(i)")
+
+# Pollutant columns of the wide history for the responses at hand (slugs of pollutant_id).
+WIDE_POLLUTANTS = ["benzene", "co", "nh3", "no2", "ozone", "pm10", "pm25", "so2"]
+_SLUG = "regexp_replace(lower(json_extract_string(e, '$.pollutant_id')), '[^a-z0-9]', '', 'g')"
+
+INGEST_CPCB_WIDE_SQL = (
+    f"WITH {_CPCB_FLAT} SELECT payload_id, any_value(fetched_at) AS fetched_at, "
+    "arg_min(json_extract_string(e, '$.last_update'), pos) AS last_update, "
+    "json_extract_string(e, '$.station') AS station, "
+    + ", ".join(f"arg_min(json_extract_string(e, '$.{f}'), pos) AS {f}" for f in ["city", "state", "latitude",
+                                                                                   "longitude"])
+    + ", " + ", ".join(f"arg_max(json_extract_string(e, '$.avg_value'), pos) FILTER (WHERE {_SLUG} = '{p}') AS {p}"
+                       for p in WIDE_POLLUTANTS)
+    + " FROM flat GROUP BY payload_id, json_extract_string(e, '$.station')")
+
+INGEST_WEATHER_CURRENT_SQL = (
+    "WITH c AS (SELECT payload_id, city, fetched_at, json_extract(body, '$.current') AS cur FROM feed_payloads "
+    "WHERE feed = 'weather_current' AND http_status = 200 AND json_valid(body) "
+    "AND json_type(json_extract(body, '$.current')) = 'OBJECT') "
+    "SELECT payload_id, city, fetched_at, json_extract_string(cur, '$.time') AS time, "
+    + ", ".join(f"TRY_CAST(json_extract_string(cur, '$.{f}') AS DOUBLE) AS {f}"
+                for f in feeds.CURRENT_FIELD_ORDER[1:] + ["is_day"])
+    + " FROM c")
+
+_LOCATIONS = (
+    "locs AS (SELECT p.payload_id, p.city, p.fetched_at, json_extract(l.value, '$.id')::BIGINT AS location_id, "
+    "json_extract_string(l.value, '$.name') AS name, json_extract(l.value, '$.coordinates.latitude')::DOUBLE "
+    "AS latitude, json_extract(l.value, '$.coordinates.longitude')::DOUBLE AS longitude, "
+    "json_extract(l.value, '$.sensors') AS sensors FROM feed_payloads p, "
+    "json_each(json_extract(p.body, '$.results')) l WHERE p.feed = 'openaq_locations' AND p.http_status = 200 "
+    "AND json_valid(p.body))")
+
+INGEST_OPENAQ_SQL = (
+    f"WITH {_LOCATIONS}, "
+    "names AS (SELECT city, fetched_at, location_id, arg_max(name, payload_id) AS location_name FROM locs "
+    "GROUP BY ALL), "
+    "sens AS (SELECT city, fetched_at, location_id, json_extract(s.value, '$.id')::BIGINT AS sensor_id, "
+    "arg_max(json_extract_string(s.value, '$.parameter.name'), s.key::INT) AS parameter FROM locs, "
+    "json_each(sensors) s GROUP BY ALL), "
+    "latest AS (SELECT p.payload_id, e.key::INT AS pos, p.city, p.fetched_at, p.location_id, "
+    "json_extract(e.value, '$.sensorsId')::BIGINT AS sensor_id, "
+    "json_extract(e.value, '$.coordinates.latitude')::DOUBLE AS latitude, "
+    "json_extract(e.value, '$.coordinates.longitude')::DOUBLE AS longitude, "
+    "json_extract(e.value, '$.value')::DOUBLE AS value, "
+    "TRY_CAST(json_extract_string(e.value, '$.datetime.utc') AS TIMESTAMPTZ) AS datetime_utc "
+    "FROM feed_payloads p, json_each(json_extract(p.body, '$.results')) e "
+    "WHERE p.feed = 'openaq_latest' AND p.http_status = 200 AND json_valid(p.body)) "
+    "SELECT l.payload_id, l.pos, l.fetched_at, l.location_id, n.location_name, l.latitude, l.longitude, "
+    "CASE WHEN s.sensor_id IS NULL THEN 'unknown_sensor_' || l.sensor_id ELSE s.parameter END AS parameter, "
+    "l.value, l.datetime_utc FROM latest l "
+    "LEFT JOIN names n ON l.city = n.city AND l.fetched_at = n.fetched_at AND l.location_id = n.location_id "
+    "LEFT JOIN sens s ON l.city = s.city AND l.fetched_at = s.fetched_at AND l.location_id = s.location_id "
+    "AND l.sensor_id = s.sensor_id")
