@@ -36,3 +36,17 @@ def one_row(base: DataFrame, *parts: DataFrame) -> DataFrame:
     row = base.select(*cols)
     return row.select(*base.columns, *[F.col(f"_part{i}.{name}").alias(name)
                                        for i, part in enumerate(parts) for name in part.columns])
+
+
+def write_all(writes, max_workers: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure.
+
+    ``writes`` are callables that each run one action.  Spark schedules jobs
+    submitted from separate threads side by side, so small report jobs share
+    the cluster instead of queueing behind each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.frames import write_all
 from airshed.operators import audit, cleaning
 from airshed.plans import sqlparts
 from airshed.schema import MEASURES, READINGS
@@ -24,14 +25,18 @@ def clean_readings_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
     deduped = cleaning.dedup_readings(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cleaning.null_negatives(deduped).write.mode("overwrite").parquet(paths["clean"])
-        cleaning.missing_report(deduped).write.mode("overwrite").parquet(paths["missing_before"])
-        cleaning.negative_value_counts(deduped).write.mode("overwrite").parquet(paths["negative_counts"])
+        clean = spark.read.parquet(paths["clean"])
+        reports = {
+            "missing_before": cleaning.missing_report(deduped),
+            "negative_counts": cleaning.negative_value_counts(deduped),
+            "missing_after": cleaning.missing_report(clean),
+            "station_counts": cleaning.station_counts(clean),
+            "cleaning_report": cleaning.cleaning_report(raw),
+        }
+        write_all([lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)
+                   for name, df in reports.items()])
     finally:
         deduped.unpersist()
-    clean = spark.read.parquet(paths["clean"])
-    cleaning.missing_report(clean).write.mode("overwrite").parquet(paths["missing_after"])
-    cleaning.station_counts(clean).write.mode("overwrite").parquet(paths["station_counts"])
-    cleaning.cleaning_report(raw).write.mode("overwrite").parquet(paths["cleaning_report"])
     return paths
 
 
