@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from airshed.operators import cleaning
 from airshed.schema import READINGS

@@ -7,7 +7,6 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from airshed.functions.text import slug
 from airshed.plans import feeds as feed_jobs

@@ -1,6 +1,5 @@
 """Registry checks and neighbourhood features: golden values and brute force."""
 
-import itertools
 import math
 import random
 
