@@ -21,8 +21,10 @@ def calendar_columns(ts: Column) -> list[Column]:
 
 
 def day_name(ts: Column) -> Column:
-    return F.date_format(ts, "EEEE")
+    """English day name of the wall-clock date (no zone involved)."""
+    return F.date_format(F.to_date(ts), "EEEE")
 
 
 def month_name(ts: Column) -> Column:
-    return F.date_format(ts, "MMMM")
+    """English month name of the wall-clock date (no zone involved)."""
+    return F.date_format(F.to_date(ts), "MMMM")

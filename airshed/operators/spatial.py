@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.frames import BROADCAST_ROW_LIMIT, join_small, one_row
 from airshed.functions.geo import MAX_ARC_KM, haversine_km, unit_xyz
+from airshed.session import work_dir
 
 ID, LAT, LON = "station_id", "latitude", "longitude"
 REGISTRY_COLUMNS = [ID, "station_name", "city", "state", LAT, LON]
@@ -161,6 +162,7 @@ def nearest_station(valid: DataFrame, start_km: float | None = None, growth: flo
     typical spacing of the registry: the square root of its bounding-box area
     per point.
     """
+    work_dir(valid.sparkSession)
     pts = _points(valid)
     cols = [ID, LAT, LON]
     base = valid.select(*cols)
@@ -293,6 +295,7 @@ def spatial_features(stations: DataFrame, series: DataFrame, radius_km: float =
     if observed is None:
         observed = series.select(ID)
     observed = observed.where(F.col(ID).isNotNull()).distinct()
+    work_dir(stations.sparkSession)
     # Registry-sized and used by three searches: materialised once.
     valid_obs = valid.join(observed, ID, "left_semi").checkpoint(eager=True)
     summary = station_summary(series.join(valid_obs.select(ID), ID, "left_semi"), value)
