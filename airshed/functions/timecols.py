@@ -6,8 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970 on the wall clock, with no zone applied."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
+    """Microseconds since 1970 on the wall clock, with no zone applied.
+
+    Built from the calendar day and the time-of-day fields, which Spark reads
+    from ``timestamp_ntz`` without a zone; differences of timestamps would
+    convert through the session zone and shift by an hour across daylight
+    saving changes.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * 86_400_000_000 + F.hour(ts).cast("long") * 3_600_000_000
+            + F.minute(ts).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
 
 
 def day_of_week(ts: Column) -> Column:

@@ -141,3 +141,18 @@ def test_chunked_plan_equals_single_plan_on_real_data(spark, small_dir):
     g1 = sorted(map(tuple, gaps.annotate_gaps(clean).collect()))
     g2 = sorted(map(tuple, gaps.annotate_gaps(clean, rows_per_chunk=300).collect()))
     assert g1 == g2
+
+
+def test_wall_clock_micros_ignore_the_session_zone(spark):
+    from airshed.functions.timecols import epoch_micros
+    times = [datetime(2023, 3, 12, 2, 30, 0, 123456), datetime(2023, 11, 5, 1, 30), datetime(2023, 11, 5, 1, 59, 59),
+             datetime(1969, 12, 31, 23, 59, 59, 500000)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(epoch_micros(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = datetime(1970, 1, 1)
+    assert got == [(t - epoch) // timedelta(microseconds=1) for t in times]
