@@ -156,3 +156,16 @@ def test_wall_clock_micros_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     epoch = datetime(1970, 1, 1)
     assert got == [(t - epoch) // timedelta(microseconds=1) for t in times]
+
+
+def test_chunked_targets_and_cadence_equal_single_plan(spark, small_dir):
+    from airshed.operators.cleaning import clean_series
+    from airshed.sources.tables import read_readings, read_weather
+    clean = clean_series(read_readings(spark, small_dir))
+    joined = integrate.join_weather(clean, read_weather(spark, small_dir))
+    one = sorted(map(tuple, integrate.forecast_targets(joined).collect()), key=str)
+    many = sorted(map(tuple, integrate.forecast_targets(joined, rows_per_chunk=400).collect()), key=str)
+    assert one == many
+    c1 = sorted(map(tuple, gaps.cadence_histogram(clean).collect()))
+    c2 = sorted(map(tuple, gaps.cadence_histogram(clean, rows_per_chunk=250).collect()))
+    assert c1 == c2
