@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.stats import sample_std
 from airshed.functions.timecols import epoch_micros
+from airshed.operators.quantiles import SMALL_ROWS, needs_rank, with_quantiles
 from airshed.operators.sequence import DEFAULT_ROWS_PER_CHUNK, series_positions
 from airshed.schema import GAP_POLLUTANTS
 
@@ -56,20 +57,26 @@ def gap_histogram(runs: DataFrame) -> DataFrame:
     return runs.groupBy("length").agg(F.count(F.lit(1)).alias("gaps"))
 
 
-def length_summary(df: DataFrame, col: str) -> DataFrame:
+def length_summary(df: DataFrame, col: str, small_rows: int = SMALL_ROWS,
+                   bound: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, min, exact linear quartiles and max of one column."""
     x = F.col(col).cast("double")
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    return df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), sample_std(x).alias("std"),
-                  F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max")) \
-        .select("count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    base = [F.count(x).alias("count"), F.avg(x).alias("mean"), sample_std(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max")]
+    out = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
+    if not needs_rank(df, small_rows, bound):
+        row = df.agg(*base, F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
+        row = row.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])])
+        return row.select(*out)
+    return with_quantiles(df.agg(*base), df, [], col, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).select(*out)
 
 
-def gap_stats(runs: DataFrame) -> DataFrame:
-    """Describe statistics of gap lengths; lengths are integers, so the exact
-    quantile buffer holds one entry per distinct length."""
-    return length_summary(runs, "length")
+def gap_stats(runs: DataFrame, small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """Describe statistics of gap lengths over all stations.
+
+    ``bound`` may be the readings: a series never has more gaps than rows.
+    """
+    return length_summary(runs, "length", small_rows, bound)
 
 
 def longest_gaps(runs: DataFrame, k: int = 20, key: str = "station_id") -> DataFrame:

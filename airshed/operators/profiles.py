@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.stats import ols_intercept, ols_slope, pearson, round_half_even, sample_std
 from airshed.functions.timecols import calendar_columns, day_name, day_of_week, month_name
+from airshed.operators.quantiles import SMALL_ROWS, needs_rank, with_quantiles
 from airshed.schema import MEASURES
 
 
@@ -30,59 +31,81 @@ def station_coverage(series: DataFrame, value: str = "pm25", key: str = "station
         (F.count_if(F.col(value).isNull()) * 100.0 / F.count(F.lit(1))).alias(f"{value}_missing_pct"))
 
 
-def station_summary(series: DataFrame, value: str = "pm25", key: str = "station_id") -> DataFrame:
+def station_summary(series: DataFrame, value: str = "pm25", key: str = "station_id",
+                    small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Non-null count, mean, exact median, max and min per station."""
     x = F.col(value)
-    return series.groupBy(key).agg(
-        F.count(x).alias("observation_count"), F.avg(x).alias(f"mean_{value}"),
-        F.percentile(x, 0.5).alias(f"median_{value}"), F.max(x).alias(f"max_{value}"),
-        F.min(x).alias(f"min_{value}"))
+    cols = ["observation_count", f"mean_{value}", f"median_{value}", f"max_{value}", f"min_{value}"]
+    base = [F.count(x).alias("observation_count"), F.avg(x).alias(f"mean_{value}")]
+    rest = [F.max(x).alias(f"max_{value}"), F.min(x).alias(f"min_{value}")]
+    if not needs_rank(series, small_rows, bound):
+        return series.groupBy(key).agg(*base, F.percentile(x, 0.5).alias(f"median_{value}"), *rest)
+    stats = series.groupBy(key).agg(*base, *rest)
+    return with_quantiles(stats, series, [key], value, [0.5], [f"median_{value}"]).select(key, *cols)
 
 
-def station_stats(series: DataFrame, value: str = "pm25", key: str = "station_id") -> DataFrame:
+def station_stats(series: DataFrame, value: str = "pm25", key: str = "station_id",
+                  small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Count, mean, median, sample deviation, min and max, rounded half-even to 2 places."""
     x = F.col(value)
-    per = series.groupBy(key).agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.percentile(x, 0.5).alias("median"),
-        sample_std(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+    aggs = [F.count(x).alias("count"), F.avg(x).alias("mean"), sample_std(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max")]
+    if not needs_rank(series, small_rows, bound):
+        per = series.groupBy(key).agg(*aggs, F.percentile(x, 0.5).alias("median"))
+    else:
+        per = with_quantiles(series.groupBy(key).agg(*aggs), series, [key], value, [0.5], ["median"])
     return per.select(key, "count", *[round_half_even(F.col(c)).alias(c)
                                       for c in ["mean", "median", "std", "min", "max"]])
 
 
-def _describe_aggs(x, prefix=""):
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    return [F.count(x).alias(prefix + "count"), F.avg(x).alias(prefix + "mean"),
-            sample_std(x).alias(prefix + "std"), F.min(x).alias(prefix + "min"),
-            q.alias(prefix + "q"), F.max(x).alias(prefix + "max")]
+def _describe_aggs(x, prefix="", exact: bool = True):
+    aggs = [F.count(x).alias(prefix + "count"), F.avg(x).alias(prefix + "mean"),
+            sample_std(x).alias(prefix + "std"), F.min(x).alias(prefix + "min"), F.max(x).alias(prefix + "max")]
+    if exact:
+        aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(prefix + "q"))
+    return aggs
 
 
 _DESCRIBE = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
+def _describe(df: DataFrame, keys, value: str, small_rows: int, bound: DataFrame | None) -> DataFrame:
+    """Describe statistics of ``value`` per ``keys``, exact quantiles either way."""
+    x = F.col(value).cast("double")
+    if not needs_rank(df, small_rows, bound):
+        per = df.groupBy(*keys).agg(*_describe_aggs(x))
+        per = per.select(*keys, *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])],
+                         "count", "mean", "std", "min", "max")
+    else:
+        per = with_quantiles(df.groupBy(*keys).agg(*_describe_aggs(x, exact=False)), df, keys, value,
+                             [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    return per.select(*keys, *_DESCRIBE)
+
+
 def _long(df: DataFrame, entries) -> DataFrame:
     """One row per input row and entry: entries are (key, column, ...) structs."""
     return df.select(F.inline(F.array(*entries)))
 
 
-def describe_columns(series: DataFrame, columns=tuple(MEASURES)) -> DataFrame:
+def describe_columns(series: DataFrame, columns=tuple(MEASURES), small_rows: int = SMALL_ROWS,
+                     bound: DataFrame | None = None) -> DataFrame:
     """Describe statistics of each column.
 
     Each row is unpivoted to (column, value) inside its task and grouped by
-    column; the aggregate is combined map-side, so a column's group receives
-    one partial buffer per task, not its values.
+    column; aggregates are combined map-side, and large inputs take the
+    rank-based exact quantiles, so no column's values meet in one task.
     """
     cols = list(columns)
     long = _long(series, [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
                           for c in cols])
-    per = long.groupBy("column_name").agg(*_describe_aggs(F.col("v")))
-    return per.select("column_name", "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
-                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+    # The unpivoted frame has len(cols) rows per input row.
+    return _describe(long, ["column_name"], "v", max(small_rows // len(cols), 0),
+                     bound if bound is not None else series)
 
 
-def describe_by_station(series: DataFrame, value: str = "pm25", key: str = "station_id") -> DataFrame:
-    per = series.groupBy(key).agg(*_describe_aggs(F.col(value).cast("double")))
-    return per.select(key, "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
-                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+def describe_by_station(series: DataFrame, value: str = "pm25", key: str = "station_id",
+                        small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    return _describe(series, [key], value, small_rows, bound)
 
 
 def approx_station_quantiles(series: DataFrame, value: str = "pm25", key: str = "station_id",

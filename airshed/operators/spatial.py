@@ -280,11 +280,13 @@ def filter_city(df: DataFrame, city: str, col: str = "city") -> DataFrame:
 
 
 def spatial_features(stations: DataFrame, series: DataFrame, radius_km: float = 5.0,
-                     value: str = "pm25", observed: DataFrame | None = None) -> dict[str, DataFrame]:
+                     value: str = "pm25", observed: DataFrame | None = None,
+                     bound: DataFrame | None = None) -> dict[str, DataFrame]:
     """Validate the registry and build one feature row per valid observed station.
 
     ``observed`` holds the observed station ids when they are cheaper to get
-    than from ``series`` (for instance from the raw keys).  Returns the
+    than from ``series`` (for instance from the raw keys); ``bound`` is a
+    frame at least as large as ``series`` that is cheap to count.  Returns the
     features, the violations, the observed ids without valid metadata, the
     pairwise distances among feature stations and the report.
     """
@@ -298,7 +300,7 @@ def spatial_features(stations: DataFrame, series: DataFrame, radius_km: float =
     work_dir(stations.sparkSession)
     # Registry-sized and used by three searches: materialised once.
     valid_obs = valid.join(observed, ID, "left_semi").checkpoint(eager=True)
-    summary = station_summary(series.join(valid_obs.select(ID), ID, "left_semi"), value)
+    summary = station_summary(series.join(valid_obs.select(ID), ID, "left_semi"), value, bound=bound)
     unmatched = observed.join(valid.select(ID), ID, "left_anti")
     nearby = nearby_station_counts(valid_obs, radius_km).withColumnRenamed("radius_km", "nearby_station_radius_km")
     nearest = nearest_station(valid_obs)
@@ -328,10 +330,14 @@ def spatial_report(stations: DataFrame, violations: DataFrame, unmatched: DataFr
                         F.min("nearby_station_count").alias("min_nearby_count"),
                         F.max("nearby_station_count").alias("max_nearby_count"),
                         F.avg("nearby_station_count").alias("mean_nearby_count"))
-    dist = distances.agg(F.min("distance_km").alias("min_distance_km"),
-                         F.max("distance_km").alias("max_distance_km"),
-                         F.avg("distance_km").alias("mean_distance_km"),
-                         F.percentile("distance_km", 0.5).alias("median_distance_km"))
+    from airshed.operators.quantiles import needs_rank, with_quantiles
+
+    d = [F.min("distance_km").alias("min_distance_km"), F.max("distance_km").alias("max_distance_km"),
+         F.avg("distance_km").alias("mean_distance_km")]
+    if not needs_rank(distances):
+        dist = distances.agg(*d, F.percentile("distance_km", 0.5).alias("median_distance_km"))
+    else:
+        dist = with_quantiles(distances.agg(*d), distances, [], "distance_km", [0.5], ["median_distance_km"])
     row = one_row(reg, viol, unm, feat, dist)
     n = F.col("total_stations")
     return row.select(

@@ -24,15 +24,18 @@ def run_station_coverage(spark, base_dir):
 
 
 def run_station_stats(spark, base_dir):
-    return profiles.station_stats(_clean(spark, base_dir))
+    s = load_series(spark, base_dir)
+    return profiles.station_stats(s.clean, bound=s.raw)
 
 
 def run_describe_columns(spark, base_dir):
-    return profiles.describe_columns(_clean(spark, base_dir), MEASURES)
+    s = load_series(spark, base_dir)
+    return profiles.describe_columns(s.clean, MEASURES, bound=s.raw)
 
 
 def run_describe_by_station(spark, base_dir):
-    return profiles.describe_by_station(_clean(spark, base_dir))
+    s = load_series(spark, base_dir)
+    return profiles.describe_by_station(s.clean, bound=s.raw)
 
 
 def run_approx_station_quantiles(spark, base_dir):

@@ -28,7 +28,8 @@ def run_gap_histogram(spark, base_dir):
 
 
 def run_gap_stats(spark, base_dir):
-    return gaps.gap_stats(run_missing_runs(spark, base_dir))
+    s = load_series(spark, base_dir)
+    return gaps.gap_stats(gaps.missing_runs(s.clean, "pm25", sizing=s.sizing), bound=s.raw)
 
 
 def run_longest_gaps(spark, base_dir):
