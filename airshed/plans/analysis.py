@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from airshed.operators import peaks, profiles
 from airshed.plans import sqlparts
 from airshed.plans.inputs import load_series
+from airshed.session import run_dir
 from airshed.schema import MEASURES
 from airshed.sources.tables import read_flagged_events
 
@@ -79,14 +80,17 @@ def run_peak_context(spark, base_dir):
     return peaks.peak_context(clean, peaks.top_readings(clean, "pm25", 10), 3)
 
 
-def run_flag_events(spark, base_dir):
+def flagged_readings(spark, base_dir):
     return peaks.flag_events(_clean(spark, base_dir), read_flagged_events(spark, base_dir))
 
 
-def flag_events_with_counts(spark, base_dir):
-    """The flagged rows and the number of rows per flag value."""
-    flagged = run_flag_events(spark, base_dir)
-    return flagged, peaks.flag_counts(flagged).orderBy(F.col("pm25_outlier_flag"))
+def run_flag_events(spark, base_dir, out_dir=None):
+    """Write the flagged rows and the number of rows per flag value; return the rows."""
+    out = out_dir or run_dir(spark, "flag_events")
+    flagged_readings(spark, base_dir).write.mode("overwrite").parquet(f"{out}/flagged")
+    rows = spark.read.parquet(f"{out}/flagged")
+    peaks.flag_counts(rows).orderBy(F.col("pm25_outlier_flag")).write.mode("overwrite").parquet(f"{out}/flag_counts")
+    return rows
 
 
 # Reference SQL of the jobs above, stated directly over the landed tables.
