@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from airshed.schema import FEED_PAYLOADS
 from airshed.sources import feeds
+from airshed.sources.histories import city_slug
 
 BATCH_COLUMN = "batch_id"
 
@@ -27,8 +28,7 @@ def _cpcb_wide(batch: DataFrame) -> DataFrame:
 
 
 def _cpcb_long(batch: DataFrame) -> DataFrame:
-    out = feeds.cpcb_long(batch)
-    return out.withColumn("city_slug", F.regexp_replace(F.lower(F.trim(F.col("city"))), "[^a-z0-9]+", "_"))
+    return feeds.cpcb_long(batch).withColumn("city_slug", city_slug("city"))
 
 
 def _openaq_latest(batch: DataFrame) -> DataFrame:

@@ -71,3 +71,26 @@ def test_station_filter_and_feature_projection(spark):
     assert datasets.select_features(df, ["pm25", "x"], strict=False).columns == ["pm25"]
     with pytest.raises(ValueError):
         datasets.select_features(df, ["pm25", "x"])
+
+
+def test_append_snapshot_aligns_columns_and_skips_empty(spark):
+    from airshed.sources.histories import append_snapshot, read_snapshots
+    hist = tempfile.mkdtemp(prefix="airshed-hist-") + "/h"
+    t = datetime(2023, 3, 16, 11, 0)
+    first = spark.createDataFrame([("S1", " Pune ", "20")], "station string, city string, pm25 string")
+    second = spark.createDataFrame([("S1", "pune", "21", "3")], "station string, city string, pm25 string, benzene string")
+    assert append_snapshot(first, hist, t)
+    assert not append_snapshot(first.limit(0), hist, t)
+    assert append_snapshot(second, hist, t)
+    rows = read_snapshots(spark, hist).collect()
+    assert len(rows) == 2 and {r.city_slug for r in rows} == {"pune"}
+    assert sorted((r.pm25, r.benzene) for r in rows) == [("20", None), ("21", "3")]
+
+
+def test_strict_station_matching_raises_on_unknown_ids(spark):
+    from airshed.operators import spatial
+    reg = spark.createDataFrame([("A", 1.0, 2.0)], "station_id string, latitude double, longitude double")
+    seen = spark.createDataFrame([("A",), ("Z",)], "station_id string")
+    assert [r.station_id for r in spatial.match_stations(reg, seen).collect()] == ["A"]
+    with pytest.raises(spatial.MissingSpatialMetadataError):
+        spatial.match_stations(reg, seen, strict=True)
