@@ -37,8 +37,10 @@ from pyspark.sql import functions as F
 
 from airshed.functions.timecols import epoch_micros
 
-# Rows of one station handled by one window task.
+# Rows of one station handled by one window task; a session can override it
+# with the setting below.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+ROWS_PER_CHUNK_CONF = "airshed.sequence.rowsPerChunk"
 
 # Largest per-chunk table that is broadcast for the border join.
 CHUNK_TABLE_BROADCAST_LIMIT = 200_000
@@ -63,15 +65,20 @@ def series_positions(df: DataFrame, key: str, ts: str, *,
                      leads: Sequence[tuple[str, int]] = (),
                      lags: Sequence[tuple[str, int]] = (),
                      runs: Sequence[tuple[str, Column]] = (),
-                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
                      sizing: DataFrame | None = None) -> DataFrame:
     """Add position, anchor, lead, lag and run columns per ``key`` ordered by ``ts``.
 
+    The session setting ``airshed.sequence.rowsPerChunk``, when present,
+    replaces the default ``rows_per_chunk``; an explicit value other than the
+    default wins.
+
     ``tie_order`` columns break ties of ``ts`` ascending with nulls first.
     ``sizing`` is any frame with the same ``key`` and ``ts`` columns whose
     per-station counts approximate ``df``'s (for instance the raw readings
     before de-duplication); it only decides the chunking and defaults to ``df``.
     """
+    rows_per_chunk = _chunk_rows(df, rows_per_chunk)
     order = [F.col(ts).asc()] + [F.col(c).asc_nulls_first() for c in tie_order]
     spec = dict(anchors=list(anchors), leads=list(leads), lags=list(lags), runs=list(runs))
     hot, n_chunks = _hot_stations(sizing if sizing is not None else df, key, ts, rows_per_chunk)
@@ -82,6 +89,13 @@ def series_positions(df: DataFrame, key: str, ts: str, *,
     return out.select(*df.columns, *output_columns(**spec))
 
 
+def _chunk_rows(df: DataFrame, rows_per_chunk: int | None) -> int:
+    if rows_per_chunk is not None and rows_per_chunk != DEFAULT_ROWS_PER_CHUNK:
+        return rows_per_chunk
+    configured = df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, None)
+    return int(configured) if configured else DEFAULT_ROWS_PER_CHUNK
+
+
 def _hot_stations(src: DataFrame, key: str, ts: str, rows_per_chunk: int):
     """Stations with more than ``rows_per_chunk`` rows, with their chunk width.
 
