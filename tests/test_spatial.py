@@ -101,3 +101,14 @@ def test_validate_stations(spark):
     assert sorted(r.station_id for r in spatial.valid_stations(df).collect()) == ["A", "E"]
     with pytest.raises(spatial.MissingSpatialMetadataError):
         spatial.require_valid_registry(df)
+
+
+def test_nearest_ties_go_to_the_smaller_id(spark):
+    v = _valid(spark, [("A", 0.0, 0.0), ("C", 0.0, -1.0), ("B", 0.0, 1.0),
+                       ("Z", 10.0, 10.0), ("X", 10.0, 10.0), ("Y", 10.0, 10.0)])
+    near = {r.station_id: (r.nearest_station_id, r.nearest_station_distance_km)
+            for r in spatial.nearest_station(v).collect()}
+    assert near["A"][0] == "B"
+    assert near["X"] == ("Y", 0.0) and near["Y"] == ("X", 0.0) and near["Z"] == ("X", 0.0)
+    counts = {r.station_id: r.nearby_station_count for r in spatial.nearby_station_counts(v, 0.0).collect()}
+    assert counts == {"A": 0, "B": 0, "C": 0, "X": 2, "Y": 2, "Z": 2}
