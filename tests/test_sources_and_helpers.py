@@ -94,3 +94,10 @@ def test_strict_station_matching_raises_on_unknown_ids(spark):
     assert [r.station_id for r in spatial.match_stations(reg, seen).collect()] == ["A"]
     with pytest.raises(spatial.MissingSpatialMetadataError):
         spatial.match_stations(reg, seen, strict=True)
+
+
+def test_city_match_ignores_case_but_not_spaces(spark):
+    from airshed.operators.spatial import filter_city
+    df = spark.createDataFrame([("Pune",), ("PUNE",), ("pune ",), (" Pune",), (None,), ("Delhi",)], "city string")
+    assert sorted(r.city for r in filter_city(df, "pune").collect()) == ["PUNE", "Pune"]
+    assert [r.city for r in filter_city(df, "pune ").collect()] == ["pune "]
