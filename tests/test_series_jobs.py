@@ -169,3 +169,11 @@ def test_chunked_targets_and_cadence_equal_single_plan(spark, small_dir):
     c1 = sorted(map(tuple, gaps.cadence_histogram(clean).collect()))
     c2 = sorted(map(tuple, gaps.cadence_histogram(clean, rows_per_chunk=250).collect()))
     assert c1 == c2
+
+
+def test_split_cutoffs_without_times(spark):
+    empty = spark.createDataFrame([], "ts timestamp_ntz")
+    assert datasets.split_cutoffs(empty) == (0, None, None)
+    assert datasets.label_splits(empty, None, None).count() == 0
+    frame = datasets.cutoffs_frame(spark, 0, None, None).first()
+    assert frame.timestamps == 0 and frame.validation_start is None and frame.test_start is None
