@@ -87,28 +87,29 @@ def prefix_sums(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
     return sums
 
 
-def words(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the block's case-folded words and, for each document, where its words begin.
+def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the block's words start and end, and for each document where its words begin.
 
-    A word is a run of bytes other than ASCII white space; only A-Z are folded.
+    A word is a run of bytes other than ASCII white space.
     """
     data, bounds = block.data, block.bounds
     if not len(data):
-        return np.empty(0, U64), np.zeros(len(bounds), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(bounds), np.int64)
     space = _IS_SPACE[data]
-    before = np.empty(len(data), bool)
-    before[0] = True
-    before[1:] = space[:-1]
     inner = bounds[1:-1]
-    inner = inner[inner < len(data)]
-    before[inner] = True
-    starts = np.flatnonzero(before & ~space)
-    after = np.empty(len(data), bool)
-    after[-1] = True
-    after[:-1] = space[1:]
+    before, after = np.ones(len(data), bool), np.ones(len(data), bool)
+    before[1:], after[:-1] = space[:-1], space[1:]
+    before[inner[inner < len(data)]] = True
     after[inner[inner > 0] - 1] = True
-    ends = np.flatnonzero(after & ~space) + 1
-    sums = prefix_sums(data, fold_case=True)
-    _, inverse = powers(len(data))
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(after & ~space) + 1
+    return starts, ends, np.searchsorted(starts, bounds)
+
+
+def words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the block's words with A-Z folded, and for each document where its words begin."""
+    starts, ends, bounds = word_spans(block)
+    if not len(starts):
+        return np.empty(0, U64), bounds
+    sums = prefix_sums(block.data, fold_case=True)
+    _, inverse = powers(len(block.data))
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), bounds
