@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from airshed.llm.decontamination import contamination
 from airshed.llm.licences import default_templates, find_licences
+from airshed.llm.neardups import near_duplicates
+from airshed.llm.packing import pack
+from airshed.llm.pitmanyor import score_texts
+from airshed.llm.quality import judge, train
 from airshed.llm.repeats import repeat_report
 from airshed.llm.sharding import interleave
 from airshed.llm.tables import read_corpus
+from airshed.llm.topk import top_products
 from airshed.llm.warc import archive_report, write_archives
 from airshed.session import run_dir
 
@@ -47,3 +52,30 @@ def run_mixture_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return interleave(docs, N_SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for junk and toxic text, and say which to keep."""
+    docs = read_corpus(spark, base_dir, "documents")
+    return judge(docs, train(docs, read_corpus(spark, base_dir, "labels")))
+
+
+def run_packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents into windows of 4096 tokens and give a checksum of each piece."""
+    return pack(read_corpus(spark, base_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents with a language model learned from most of them."""
+    return score_texts(read_corpus(spark, base_dir, "documents"))
+
+
+def run_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return top_products(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents that share at least 75 percent of their 5-word shingles."""
+    return near_duplicates(read_corpus(spark, base_dir, "documents"))
