@@ -9,8 +9,9 @@
 * Every bucket proposes a star: one edge from its best connected member to each other.
   So a bucket proposes fewer edges than it has members.
 * Where a star leaves members of a bucket in different groups, the remaining pairs between
-  groups are compared by sketch, in blocks of bounded size.
-* Every proposed edge is confirmed on the two full sets before it counts.
+  groups are compared in blocks of bounded size, by sketch and then by set.  Groups merge as
+  links turn up, so a block yields fewer links than it has members.
+* Every link is confirmed on the two full sets before it counts.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ ROWS = 4
 MARGIN = 0.2
 #: Below this many shingles an estimate means little, and every proposed pair is confirmed.
 FEW = 64
-MEMBERS_PER_BLOCK = 512
+MEMBERS_PER_BLOCK = 256
 _ATTEMPTS = 512
 _EMPTY = U64(0xFFFFFFFFFFFFFFFF)
 #: Which bin an empty bin asks at each attempt.
@@ -138,21 +139,37 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column(k).filter(pa.array(100 * both >= PERCENT * either)) for k in (0, 1)], ["u", "v"])
 
 
+def _members(rows: pa.StructArray) -> tuple:
+    """(ids, groups, few, sketches, set bounds, shingles) of one block of a bucket."""
+    sets = [(block.first + doc, hashes) for block in byte_blocks(rows.field("text")) for doc, hashes in [shingle_sets(block)]]
+    doc, hashes = (np.concatenate(x) for x in zip(*sets))
+    return (*(rows.field(k).to_numpy(zero_copy_only=False).copy() for k in ("doc_id", "group", "few")),
+            np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint16).reshape(-1, BINS),
+            np.searchsorted(doc, np.arange(len(rows) + 1)), hashes)
+
+
 def _between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks of one bucket that are in different groups and have similar sketches."""
+    """Links that join different groups, from two blocks of one bucket."""
     for batch in batches:
-        for left, right in zip(batch.column(0), batch.column(1)):
-            (ids_a, group_a, few_a, a), (ids_b, group_b, few_b, b) = (
-                (np.array([x[k] for x in side.as_py()]) if k != "sketch" else
-                 np.frombuffer(b"".join(x[k] for x in side.as_py()), np.uint16).reshape(-1, BINS)
-                 for k in ("doc_id", "group", "few", "sketch")) for side in (left, right))
-            us, vs = [], []
+        for at in range(batch.num_rows):
+            ids_a, group_a, few_a, a, bounds_a, set_a = _members(batch.column(0).slice(at, 1).flatten())
+            ids_b, group_b, few_b, b, bounds_b, set_b = _members(batch.column(1).slice(at, 1).flatten())
+            links = []
             for k in range(len(ids_a)):
-                close = ((b == a[k]).mean(axis=1) >= PERCENT / 100 - MARGIN) | few_b | few_a[k]
-                at = np.flatnonzero(close & (group_b != group_a[k]))
-                us.append(np.full(len(at), ids_a[k], np.int64))
-                vs.append(ids_b[at].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(us)), pa.array(np.concatenate(vs))], ["u", "v"])
+                other = np.flatnonzero(group_b != group_a[k])
+                other = other[((b[other] == a[k]).mean(axis=1) >= PERCENT / 100 - MARGIN) | few_b[other] | few_a[k]]
+                if not len(other):
+                    continue
+                own, sizes = set_a[bounds_a[k]:bounds_a[k + 1]], np.diff(bounds_b)[other]
+                theirs = np.concatenate([set_b[bounds_b[j]:bounds_b[j + 1]] for j in other])
+                found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+                both = np.bincount(np.repeat(np.arange(len(other)), sizes)[found], minlength=len(other))
+                for j in other[100 * both >= PERCENT * (len(own) + sizes - both)]:
+                    if group_b[j] != group_a[k]:
+                        links.append((ids_a[k], ids_b[j]))
+                        old, new = group_b[j], group_a[k]
+                        group_a[group_a == old] = group_b[group_b == old] = new
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["u", "v"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -198,12 +215,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("bucket", "doc_id", "size", F.coalesce("v", "doc_id").alias("group"))
     split = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("bucket")
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / MEMBERS_PER_BLOCK)).alias("part")
-    blocks = (grouped.join(split, "bucket", "left_semi").join(wanted, "doc_id")
-              .groupBy("bucket", part).agg(F.collect_list(F.struct("doc_id", "group", "few", "sketch")).alias("rows")))
+    undecided = written(grouped.join(split, "bucket", "left_semi"), "undecided")
+    details = texts.join(undecided.select("doc_id").distinct(), "doc_id", "left_semi").join(wanted, "doc_id")
+    blocks = (undecided.join(details, "doc_id").groupBy("bucket", part)
+              .agg(F.collect_list(F.struct("doc_id", "group", "few", "sketch", "text")).alias("rows")))
     blocks = written(blocks, "open-buckets")
     other = blocks.select("bucket", F.col("part").alias("part_b"), F.col("rows").alias("rows_b"))
-    rest = blocks.join(other, "bucket").where("part <= part_b").select("rows", "rows_b").mapInArrow(_between_groups, "u long, v long")
-    more = _confirmed(rest, texts)
+    more = blocks.join(other, "bucket").where("part <= part_b").select("rows", "rows_b").mapInArrow(_between_groups, "u long, v long")
     groups = components(groups.unionByName(more)).select(F.col("u").alias("first_id"), "v")
 
     return (scanned.select("doc_id", "n_shingles", "set_a", "set_b").join(sets, ["set_a", "set_b"], "left")

@@ -123,14 +123,15 @@ def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.nda
     """How likely each row of votes means a fault, by expectation-maximisation.
 
     ``counts`` says how many documents voted so.  Labellers are taken to err independently.
-    An abstention says nothing.
+    An abstention says nothing, so how common the fault is follows from the first count of votes.
     """
     faulty, fine = (votes == FAULTY).sum(axis=1), (votes == FINE).sum(axis=1)
     chance = np.where(faulty > fine, 0.95, np.where(faulty > 0, 0.5, 0.02))
+    prior = np.log(np.array([[1 - chance @ counts / counts.sum()], [chance @ counts / counts.sum()]]))
     for _ in range(rounds):
         weight = np.stack([counts * (1 - chance), counts * chance])
-        total = weight.sum(axis=1)[:, None] + np.array([[1.0], [0.02]])  # faults are rare until votes say more
-        log = np.log(total) * np.ones(len(counts))
+        total = weight.sum(axis=1)[:, None] + 0.02
+        log = prior * np.ones(len(counts))
         for labeller in votes.T:
             for vote in (FINE, FAULTY):
                 rate = ((weight * (labeller == vote)).sum(axis=1)[:, None] + 0.01) / total
