@@ -64,12 +64,13 @@ def sort_series(df: DataFrame, key: str | None = "station_id", ts: str = "ts") -
 def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
     """One row per key: the one with the smallest ``order``; null keys are equal.
 
-    ``order`` must be unique (an arrival number).  The smallest value per key
+    ``order`` must be unique and filled (an arrival number); a null raises.  The smallest value per key
     comes from a narrow hash aggregate that Spark combines map-side, so a key
     repeated in a large share of the rows costs one partial row per
     partition; a semi-join on the unique ``order`` then keeps those rows.
     """
-    first = df.groupBy(*key).agg(F.min(order).alias(order)).select(order)
+    arrival = F.coalesce(F.col(order), F.raise_error(F.lit(f"{order} must not be null: it tells repeats apart")).cast(df.schema[order].dataType))
+    first = df.groupBy(*key).agg(F.min(arrival).alias(order)).select(order)
     return df.join(first, order, "left_semi")
 
 

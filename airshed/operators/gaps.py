@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.stats import sample_std
 from airshed.functions.timecols import epoch_micros
-from airshed.operators.quantiles import SMALL_ROWS, needs_rank, with_quantiles
-from airshed.operators.sequence import DEFAULT_ROWS_PER_CHUNK, series_positions
+from airshed.operators.quantiles import needs_rank, with_quantiles
+from airshed.operators.sequence import series_positions
 from airshed.schema import GAP_POLLUTANTS
 
 
@@ -25,7 +25,7 @@ def _gap_bounds(c: str):
 
 
 def annotate_gaps(series: DataFrame, value: str = "pm25", key: str = "station_id",
-                  ts: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  ts: str = "ts", rows_per_chunk: int | None = None,
                   sizing: DataFrame | None = None) -> DataFrame:
     """Missing flag, run number (present and missing runs alike) and gap length."""
     base = series.select("seq", key, ts, value)
@@ -40,7 +40,7 @@ def annotate_gaps(series: DataFrame, value: str = "pm25", key: str = "station_id
 
 
 def missing_runs(series: DataFrame, value: str = "pm25", key: str = "station_id",
-                 ts: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                 ts: str = "ts", rows_per_chunk: int | None = None,
                  sizing: DataFrame | None = None) -> DataFrame:
     """One row per maximal run of nulls, edge runs included: start, end, length."""
     s = series_positions(series.select(key, ts, value), key, ts, anchors=[value],
@@ -57,7 +57,7 @@ def gap_histogram(runs: DataFrame) -> DataFrame:
     return runs.groupBy("length").agg(F.count(F.lit(1)).alias("gaps"))
 
 
-def length_summary(df: DataFrame, col: str, small_rows: int = SMALL_ROWS,
+def length_summary(df: DataFrame, col: str, small_rows: int | None = None,
                    bound: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, min, exact linear quartiles and max of one column."""
     x = F.col(col).cast("double")
@@ -71,7 +71,7 @@ def length_summary(df: DataFrame, col: str, small_rows: int = SMALL_ROWS,
     return with_quantiles(df.agg(*base), df, [], col, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).select(*out)
 
 
-def gap_stats(runs: DataFrame, small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
+def gap_stats(runs: DataFrame, small_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Describe statistics of gap lengths over all stations.
 
     ``bound`` may be the readings: a series never has more gaps than rows.
@@ -88,7 +88,7 @@ def longest_gaps(runs: DataFrame, k: int = 20, key: str = "station_id") -> DataF
 
 
 def pollutant_gaps(series: DataFrame, columns=tuple(GAP_POLLUTANTS), key: str = "station_id",
-                   ts: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                   ts: str = "ts", rows_per_chunk: int | None = None,
                    sizing: DataFrame | None = None) -> DataFrame:
     """Per station and pollutant: nulls, number of null runs, longest run (0 if none)."""
     cols = list(columns)
@@ -110,7 +110,7 @@ def pollutant_gaps(series: DataFrame, columns=tuple(GAP_POLLUTANTS), key: str =
 
 
 def cadence_histogram(series: DataFrame, k: int = 5, key: str = "station_id", ts: str = "ts",
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                      rows_per_chunk: int | None = None,
                       sizing: DataFrame | None = None) -> DataFrame:
     """Per station, the k most frequent steps between consecutive times, in seconds.
 

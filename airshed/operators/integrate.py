@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.frames import join_small, one_row
-from airshed.operators.sequence import DEFAULT_ROWS_PER_CHUNK, series_positions
+from airshed.operators.sequence import series_positions
 from airshed.schema import WEATHER_MEASURES
 
 HORIZONS = (1, 3, 6)
@@ -53,7 +53,7 @@ def join_weather(readings: DataFrame, weather: DataFrame, ts: str = "ts",
 def forecast_targets(joined: DataFrame, value: str = "pm25", horizons=HORIZONS,
                      key: str = "station_id", ts: str = "ts",
                      tie_order=tuple(WEATHER_MEASURES),
-                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                     rows_per_chunk: int | None = None,
                      sizing: DataFrame | None = None) -> DataFrame:
     """The value h rows later in the station's series (not h hours); null past the end.
 

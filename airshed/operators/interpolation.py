@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.sequence import DEFAULT_ROWS_PER_CHUNK, series_positions
+from airshed.operators.sequence import series_positions
 from airshed.schema import FORECAST_POLLUTANTS
 
 
@@ -36,7 +36,7 @@ def _filled(c: str, limit: int | None, max_gap: int | None) -> Column:
 def interpolate(series: DataFrame, columns, *, limit: int | None = None,
                 max_gap: int | None = None, key: str = "station_id", ts: str = "ts",
                 keep: tuple[str, ...] = ("seq",), suffix: str = "",
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                rows_per_chunk: int | None = None,
                 sizing: DataFrame | None = None) -> DataFrame:
     """Fill each column independently; with no suffix the columns are replaced."""
     cols = list(columns)
@@ -64,7 +64,7 @@ def interpolate_columns(series: DataFrame, columns=tuple(FORECAST_POLLUTANTS), l
 
 
 def fill_report(series: DataFrame, value: str = "pm25", max_gap: int = 6, key: str = "station_id",
-                ts: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                ts: str = "ts", rows_per_chunk: int | None = None,
                 sizing: DataFrame | None = None) -> DataFrame:
     """Missing values before and after short-gap filling, and rows in short gaps.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.stats import ols_intercept, ols_slope, pearson, round_half_even, sample_std
 from airshed.functions.timecols import calendar_columns, day_name, day_of_week, month_name
-from airshed.operators.quantiles import SMALL_ROWS, needs_rank, with_quantiles
+from airshed.operators.quantiles import needs_rank, row_limit, with_quantiles
 from airshed.schema import MEASURES
 
 
@@ -32,7 +32,7 @@ def station_coverage(series: DataFrame, value: str = "pm25", key: str = "station
 
 
 def station_summary(series: DataFrame, value: str = "pm25", key: str = "station_id",
-                    small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
+                    small_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Non-null count, mean, exact median, max and min per station."""
     x = F.col(value)
     cols = ["observation_count", f"mean_{value}", f"median_{value}", f"max_{value}", f"min_{value}"]
@@ -45,7 +45,7 @@ def station_summary(series: DataFrame, value: str = "pm25", key: str = "station_
 
 
 def station_stats(series: DataFrame, value: str = "pm25", key: str = "station_id",
-                  small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
+                  small_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Count, mean, median, sample deviation, min and max, rounded half-even to 2 places."""
     x = F.col(value)
     aggs = [F.count(x).alias("count"), F.avg(x).alias("mean"), sample_std(x).alias("std"),
@@ -69,7 +69,7 @@ def _describe_aggs(x, prefix="", exact: bool = True):
 _DESCRIBE = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
-def _describe(df: DataFrame, keys, value: str, small_rows: int, bound: DataFrame | None) -> DataFrame:
+def _describe(df: DataFrame, keys, value: str, small_rows: int | None, bound: DataFrame | None) -> DataFrame:
     """Describe statistics of ``value`` per ``keys``, exact quantiles either way."""
     x = F.col(value).cast("double")
     if not needs_rank(df, small_rows, bound):
@@ -87,7 +87,7 @@ def _long(df: DataFrame, entries) -> DataFrame:
     return df.select(F.inline(F.array(*entries)))
 
 
-def describe_columns(series: DataFrame, columns=tuple(MEASURES), small_rows: int = SMALL_ROWS,
+def describe_columns(series: DataFrame, columns=tuple(MEASURES), small_rows: int | None = None,
                      bound: DataFrame | None = None) -> DataFrame:
     """Describe statistics of each column.
 
@@ -99,12 +99,12 @@ def describe_columns(series: DataFrame, columns=tuple(MEASURES), small_rows: int
     long = _long(series, [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
                           for c in cols])
     # The unpivoted frame has len(cols) rows per input row.
-    return _describe(long, ["column_name"], "v", max(small_rows // len(cols), 0),
+    return _describe(long, ["column_name"], "v", row_limit(series, small_rows) // max(len(cols), 1),
                      bound if bound is not None else series)
 
 
 def describe_by_station(series: DataFrame, value: str = "pm25", key: str = "station_id",
-                        small_rows: int = SMALL_ROWS, bound: DataFrame | None = None) -> DataFrame:
+                        small_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     return _describe(series, [key], value, small_rows, bound)
 
 

@@ -65,7 +65,7 @@ def series_positions(df: DataFrame, key: str, ts: str, *,
                      leads: Sequence[tuple[str, int]] = (),
                      lags: Sequence[tuple[str, int]] = (),
                      runs: Sequence[tuple[str, Column]] = (),
-                     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+                     rows_per_chunk: int | None = None,
                      sizing: DataFrame | None = None) -> DataFrame:
     """Add position, anchor, lead, lag and run columns per ``key`` ordered by ``ts``.
 
@@ -90,7 +90,7 @@ def series_positions(df: DataFrame, key: str, ts: str, *,
 
 
 def _chunk_rows(df: DataFrame, rows_per_chunk: int | None) -> int:
-    if rows_per_chunk is not None and rows_per_chunk != DEFAULT_ROWS_PER_CHUNK:
+    if rows_per_chunk is not None:
         return rows_per_chunk
     configured = df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, None)
     return int(configured) if configured else DEFAULT_ROWS_PER_CHUNK
@@ -281,7 +281,11 @@ def _chunked_pass(df, key, ts, order, hot, n_chunks, anchors, leads, lags, runs)
                                    for c in anchors})
 
     side = F.broadcast(chunks) if n_chunks <= CHUNK_TABLE_BROADCAST_LIMIT else chunks
-    out = local.join(side, part, "inner")
+    side = side.withColumnsRenamed({c: f"_of__{c}" for c in part})
+    same = F.lit(True)
+    for c in part:  # a missing station is a series of its own, as in the single pass
+        same = same & F.col(c).eqNullSafe(F.col(f"_of__{c}"))
+    out = local.join(side, same, "inner").drop(*[f"_of__{c}" for c in part])
     final = {"_pos": (F.col("_off") + F.col("_rn")).cast("bigint"), "_len": F.col("_len").cast("bigint")}
     for c in anchors:
         pl, nl = F.col(f"_pl__{c}"), F.col(f"_nl__{c}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from airshed.operators import integrate
 from airshed.operators.spatial import filter_city
 from airshed.session import run_dir
 from airshed.sources import feeds
-from airshed.sources.tables import read_city_day, read_payloads
+from airshed.sources.tables import read_city_day, read_payloads, table_path
 from airshed.streaming import ingest
 
 CPCB_WIDE_FIXED = ["payload_id", "fetched_at", "last_update", "station", "city", "state", "latitude", "longitude"]
@@ -53,21 +55,24 @@ def run_export_city_day(spark, base_dir, city=None, out_dir=None):
 
 
 def _stream(spark, base_dir, kind, out):
+    """Ingest the landed table, one file or a folder of part files, and read its history."""
     history, ckpt = f"{out}/{kind}", f"{out}/_checkpoints/{kind}"
-    ingest.ingest(spark, base_dir, history, ckpt, kind, pattern="feed_payloads.parquet")
-    return history
+    # A stream takes a single file only by a pattern, so the name is given as one.
+    landing = re.sub("(.)$", r"[\1]", table_path(base_dir, "feed_payloads"))
+    ingest.ingest(spark, landing, history, ckpt, kind)
+    return ingest.read_history(spark, history, kind)
 
 
 def run_ingest_cpcb_wide(spark, base_dir, out_dir=None):
     out = out_dir or run_dir(spark, "ingest_cpcb_wide")
-    hist = ingest.read_history(spark, _stream(spark, base_dir, "cpcb_wide", out))
+    hist = _stream(spark, base_dir, "cpcb_wide", out)
     pollutants = sorted(c for c in hist.columns if c not in CPCB_WIDE_FIXED and c != ingest.BATCH_COLUMN)
     return hist.select(*CPCB_WIDE_FIXED, *pollutants)
 
 
 def run_ingest_cpcb_long(spark, base_dir, out_dir=None):
     out = out_dir or run_dir(spark, "ingest_cpcb_long")
-    hist = ingest.read_history(spark, _stream(spark, base_dir, "cpcb_long", out))
+    hist = _stream(spark, base_dir, "cpcb_long", out)
     return hist.select(*CPCB_LONG_COLUMNS)
 
 
@@ -75,14 +80,14 @@ def run_ingest_openaq(spark, base_dir, out_dir=None):
     """Latest readings and location lists stream into separate histories; names
     are resolved when the history is read, so arrival order does not matter."""
     out = out_dir or run_dir(spark, "ingest_openaq")
-    latest = ingest.read_history(spark, _stream(spark, base_dir, "openaq_latest", out))
-    locations = ingest.read_history(spark, _stream(spark, base_dir, "openaq_locations", out))
+    latest = _stream(spark, base_dir, "openaq_latest", out)
+    locations = _stream(spark, base_dir, "openaq_locations", out)
     return feeds.name_openaq(latest.drop(ingest.BATCH_COLUMN), locations.drop(ingest.BATCH_COLUMN))
 
 
 def run_ingest_weather_current(spark, base_dir, out_dir=None):
     out = out_dir or run_dir(spark, "ingest_weather_current")
-    hist = ingest.read_history(spark, _stream(spark, base_dir, "weather_current", out))
+    hist = _stream(spark, base_dir, "weather_current", out)
     fields = [c for c in hist.columns if c not in WEATHER_CURRENT_FIXED and c != ingest.BATCH_COLUMN]
     known = [f for f in feeds.CURRENT_FIELD_ORDER if f in fields]
     return hist.select(*WEATHER_CURRENT_FIXED, *known, *sorted(set(fields) - set(known)))

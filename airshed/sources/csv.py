@@ -7,7 +7,7 @@ value token becomes null, and NaN is never produced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,16 +30,31 @@ def _typed(c: str, dtype: T.DataType):
     return F.trim(value).try_cast(dtype).alias(c)
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """Add ``seq``, which rises in the order of files and of rows within each file."""
+    place = ["_metadata.file_path", "_metadata.file_block_start"]
+    rows = df.select("*", *[F.col(c).alias(f"_at{k}") for k, c in enumerate(place)],
+                     F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
+    blocks = df.select(*[F.col(c).alias(f"_at{k}") for k, c in enumerate(place)]).distinct()
+    blocks = blocks.withColumn("_block", F.row_number().over(Window.orderBy("_at0", "_at1")).cast("long"))
+    return rows.join(blocks, ["_at0", "_at1"]).select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_block") * (1 << 33) + F.col("_row")).cast("string").alias("seq"))
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType, rename: dict[str, str] | None = None) -> DataFrame:
     """Read a headed CSV as text and cast each column to ``schema``.
 
     ``rename`` maps header names to schema names (for instance ``PM2.5`` to
     ``pm25``, whose dot would otherwise read as a struct path).  A missing file
-    raises, as ``spark.read`` does.
+    raises, as ``spark.read`` does.  If ``schema`` has an arrival number ``seq``
+    and the file has none, rows are numbered in file order.
     """
     df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
     rename = rename or {}
-    df = df.toDF(*[rename.get(c, c) for c in df.columns])
+    names = [rename.get(c, c) for c in df.columns]
+    if "seq" in schema.fieldNames() and "seq" not in names:
+        df, names = _numbered(df), [*names, "seq"]
+    df = df.toDF(*names)
     return df.select(*[_typed(f.name, f.dataType) if f.name in df.columns
                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +56,15 @@ NORMALISERS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
 
 
 def ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, kind: str,
-           pattern: str | None = None, available_now: bool = True, interval: str = "1 hour"):
+           pattern: str | None = None, available_now: bool = True, interval: str = "1 hour",
+           files_per_batch: int = 1000):
     """Run one feed's streaming query; returns the query after it stops or starts.
 
     ``landing`` is the folder that responses land in; ``pattern`` restricts
     the files watched (a glob on file names).  With ``available_now`` the
     query processes everything landed so far and stops (a scheduled run);
-    otherwise it polls at ``interval``.
+    otherwise it polls at ``interval``.  A backlog is worked off in batches of
+    ``files_per_batch`` files.
     """
     normalise, parts = NORMALISERS[kind]
 
@@ -70,7 +73,7 @@ def ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, kin
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts, BATCH_COLUMN).parquet(history))
 
-    reader = spark.readStream.schema(FEED_PAYLOADS)
+    reader = spark.readStream.schema(FEED_PAYLOADS).option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     stream = reader.parquet(landing)
@@ -82,5 +85,13 @@ def ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, kin
     return query
 
 
-def read_history(spark: SparkSession, history: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(history)
+def read_history(spark: SparkSession, history: str, kind: str | None = None) -> DataFrame:
+    """A feed's history.  With ``kind``, a history that no good response has reached has no rows
+    but the fixed columns; otherwise it raises."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(history)
+    except AnalysisException as error:
+        if kind is None or error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+    normalise, _ = NORMALISERS[kind]
+    return normalise(spark.createDataFrame([], FEED_PAYLOADS)).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
