@@ -40,9 +40,9 @@ SWEEPS = 3
 STRENGTH = 1.0
 #: Up to so many customers the tables are drawn exactly; later ones open tables at their mean rate.
 EXACT = 48
-TOKENS_PER_BLOCK = 3_000_000
+TOKENS_PER_BLOCK = 1_500_000
 DOCS_PER_BLOCK = 60_000
-BYTES_PER_RANGE = 48 << 20
+BYTES_PER_RANGE = 24 << 20
 END = mix(np.array([12345], U64))[0]
 POSTINGS = "part int, kind int, doc_ids binary, words binary, sizes binary, docs binary, contexts binary"
 SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32())] + [(k, pa.binary()) for k in ("doc_ids", "words", "sizes", "docs", "contexts")])
