@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.frames import join_small
 from airshed.llm.components import components
 from airshed.llm.tables import written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, words
@@ -176,7 +177,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v) that hold on full sets; only texts that occur in a pair are moved."""
     pairs = written(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where("u < v").distinct(), "pairs")
     ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    used = written(texts.join(ids, "doc_id", "left_semi"), "pair-texts")
+    used = written(join_small(texts, ids, "doc_id", "left_semi"), "pair-texts")
     a = used.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u"))
     b = used.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v"))
     return written(pairs.join(a, "u").join(b, "v").select("u", "v", "text_u", "text_v")
@@ -216,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("bucket")
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / MEMBERS_PER_BLOCK)).alias("part")
     undecided = written(grouped.join(split, "bucket", "left_semi"), "undecided")
-    details = texts.join(undecided.select("doc_id").distinct(), "doc_id", "left_semi").join(wanted, "doc_id")
+    details = join_small(texts, undecided.select("doc_id").distinct(), "doc_id", "left_semi").join(wanted, "doc_id")
     blocks = (undecided.join(details, "doc_id").groupBy("bucket", part)
               .agg(F.collect_list(F.struct("doc_id", "group", "few", "sketch", "text")).alias("rows")))
     blocks = written(blocks, "open-buckets")
