@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.functions.frames import write_all
-from airshed.operators import audit, cleaning
+from airshed.operators import audit, changes, cleaning
 from airshed.plans import sqlparts
 from airshed.schema import MEASURES, READINGS
 from airshed.session import run_dir
@@ -84,8 +83,13 @@ def run_raw_clean_audit(spark, base_dir):
     return audit.raw_clean_audit(raw, cleaning.clean_readings(raw))
 
 
-def station_ids(df: DataFrame) -> DataFrame:
-    return df.select("station_id").where(F.col("station_id").isNotNull()).distinct()
+def run_cleaning_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every change of the cleaning job; differing columns are reported beside it."""
+    out = out_dir or run_dir(spark, "cleaning_changes")
+    raw = read_readings(spark, base_dir)
+    clean = cleaning.clean_readings(raw)
+    changes.column_differences(raw, clean).write.mode("overwrite").parquet(f"{out}/column_differences")
+    return changes.cleaning_changes(raw, clean)
 
 
 # Reference SQL of the jobs above, stated directly over the landed tables.
@@ -151,6 +155,18 @@ RECONCILE_VALUES_SQL = (
         "count(*) FILTER (WHERE c_seq IS NULL)::BIGINT AS rows_removed FROM j" for m in MEASURES))
 
 
+CLEANING_CHANGES_SQL = (
+    f"WITH {sqlparts.CLEAN_CTE}, copies AS (SELECT *, min(seq) OVER (PARTITION BY {', '.join(_DATA_COLS)}) AS first_copy "
+    "FROM aq_readings) SELECT r.seq, '*' AS column_name, r.station_id, r.ts, CASE WHEN r.ts IS NULL THEN 'no_time' "
+    "WHEN r.seq <> first_copy THEN 'exact_copy' ELSE 'repeated_key' END AS change, NULL::DOUBLE AS raw_value, "
+    "NULL::DOUBLE AS clean_value, k.seq AS kept_seq FROM copies r LEFT JOIN clean k "
+    "ON r.station_id IS NOT DISTINCT FROM k.station_id AND r.ts = k.ts WHERE r.seq NOT IN (SELECT seq FROM clean) "
+    + " ".join(
+        f"UNION ALL SELECT r.seq, '{m}', r.station_id, r.ts, CASE WHEN r.{m} IS NULL THEN 'filled' WHEN c.{m} IS NULL "
+        f"THEN 'removed' ELSE 'changed' END, r.{m}, c.{m}, r.seq FROM aq_readings r JOIN clean c ON r.seq = c.seq "
+        f"WHERE r.{m} IS DISTINCT FROM c.{m}" for m in MEASURES))
+
+
 def _audit_sql(table: str, source: str) -> str:
     neg = " + ".join(f"count(*) FILTER (WHERE {c} < 0)" for c in sqlparts.CHECKED)
     return (f"SELECT '{source}' AS source, count(*)::BIGINT AS rows, "
