@@ -1,7 +1,7 @@
 """Whole-array text work inside a task: byte blocks, words and their hashes.
 
 Texts arrive as Arrow string columns.  ``byte_blocks`` cuts a column into blocks of about
-a megabyte whose bytes lie back to back, so that numpy handles thousands of documents in
+a quarter of a megabyte whose bytes lie back to back, so that numpy handles thousands of documents in
 one call.  A document is never split; a very long one is a block of its own.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
