@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.tables import written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, powers, prefix_sums, word_spans, words
 
 SAMPLE = 20_000
@@ -31,6 +32,8 @@ PREFIX_BYTES = 4
 FAULTS = ("junk", "toxic")
 JUNK_RULES = 3
 ABSTAIN, FINE, FAULTY = 0, 1, 2
+#: From this chance on a document counts as faulty.
+LIKELY = 0.5
 
 #: Common English insults, in three groups that vote apart.
 INSULTS = (("idiot", "moron", "stupid", "dumb", "fool"), ("loser", "pathetic", "worthless", "disgusting"),
@@ -104,19 +107,18 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in byte_blocks(batch.column(1)):
             votes = _votes(block)
             yield pa.RecordBatch.from_arrays(
-                [*(c.slice(block.first, block.n_docs) for c in (batch.column(0), *batch.columns[2:])),
-                 pa.array((votes * 3 ** np.arange(votes.shape[1])).sum(axis=1).astype(np.int32))], ["doc_id", *FAULTS, "votes"])
+                [batch.column(0).slice(block.first, block.n_docs),
+                 pa.array((votes * 3 ** np.arange(votes.shape[1])).sum(axis=1).astype(np.int32))], ["doc_id", "votes"])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(1)):
-            votes = (_votes(block) * 3 ** np.arange(JUNK_RULES + len(INSULTS))).sum(axis=1).astype(np.int32)
             doc, feature = _features(block)
             parts = np.split(feature.astype(np.int32), np.cumsum(np.bincount(doc, minlength=block.n_docs))[:-1])
             yield pa.RecordBatch.from_arrays(
-                [c.slice(block.first, block.n_docs) for c in batch.columns[2:]]
-                + [pa.array(votes), pa.array([p.tobytes() for p in parts], pa.binary())], [*FAULTS, "votes", "features"])
+                [c.slice(block.first, block.n_docs) for c in (batch.column(0), *batch.columns[2:])]
+                + [pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", *FAULTS, "votes", "features"])
 
 
 def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -171,20 +173,34 @@ def fit(rows: list[np.ndarray], chance: np.ndarray, steps: int = 5000, rate: flo
     return weight.astype(np.float32)
 
 
+def _chances(block: Block, weights: np.ndarray) -> list[np.ndarray]:
+    """How likely each fault is, per document."""
+    doc, feature = _features(block)
+    margins = [np.bincount(doc, w[feature], minlength=block.n_docs) + w[-1] for w in weights]
+    return [1 / (1 + np.exp(-np.clip(m, -50, 50))) for m in margins]
+
+
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(1)):
-            doc, feature = _features(block)
-            scores = [1 / (1 + np.exp(-np.clip(np.bincount(doc, w[feature], minlength=block.n_docs) + w[-1], -50, 50))) for w in weights]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.n_docs), *map(pa.array, scores)], ["doc_id", *FAULTS])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(block.first, block.n_docs), *map(pa.array, _chances(block, weights))], ["doc_id", *FAULTS])
+
+
+def _without_faulty(batches: Iterator[pa.RecordBatch], weights: np.ndarray, text: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in byte_blocks(batch.column(text)):
+            fine = np.max(_chances(block, weights), axis=0) < LIKELY
+            yield batch.slice(block.first, block.n_docs).filter(pa.array(fine))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with the faults that labels by hand state; a missing label is an abstention."""
-    given = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(
-        F.coalesce(F.max(F.when(F.col("quality") == 0, FAULTY).when(F.col("quality") == 1, FINE)), F.lit(ABSTAIN)).alias("junk"),
-        F.coalesce(F.max(F.when(F.col("toxic") == 1, FAULTY).when(F.col("toxic") == 0, FINE)), F.lit(ABSTAIN)).alias("toxic"))
-    return docs.select("doc_id", "text").join(given, F.col("doc_id") == F.col("labelled_id"), "left")
+def _labelled(ballots: DataFrame, labels: DataFrame) -> DataFrame:
+    """Votes with the faults that labels by hand state; a missing label is an abstention."""
+    given = labels.groupBy("doc_id").agg(
+        F.max(F.when(F.col("quality") == 0, FAULTY).when(F.col("quality") == 1, FINE)).alias("junk"),
+        F.max(F.when(F.col("toxic") == 1, FAULTY).when(F.col("toxic") == 0, FINE)).alias("toxic"))
+    return ballots.join(given, "doc_id", "left").select(
+        "doc_id", *[F.coalesce(c, F.lit(ABSTAIN)).alias(c) for c in FAULTS], "votes")
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
@@ -195,17 +211,18 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     labelled documents, or from all if none is labelled.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    named = _labelled(docs, labels).select("doc_id", "text", "labelled_id", *[F.coalesce(c, F.lit(ABSTAIN)).alias(c) for c in FAULTS])
-    ballots = named.select("doc_id", "text", *FAULTS).mapInArrow(_vote, f"doc_id {key}, junk int, toxic int, votes int")
+    texts = docs.select("doc_id", "text")
+    ballots = written(_labelled(texts.mapInArrow(_vote, f"doc_id {key}, votes int"), labels), "ballots")
     seen = ballots.groupBy(*FAULTS, "votes").agg(F.count("*").alias("n")).toPandas()  # at most one row per pattern
     if seen.empty:
         return np.zeros((len(FAULTS), (1 << FEATURE_BITS) + 1), np.float32)
     marked = int(seen["n"][(seen["junk"] != ABSTAIN) | (seen["toxic"] != ABSTAIN)].sum())
-    pool = named.where("junk != 0 or toxic != 0") if marked else named
+    pool = ballots.where("junk != 0 or toxic != 0") if marked else ballots
     share = min(1.0, sample / (marked or int(seen["n"].sum())))
     picked = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
-    rows = pool.where(picked).select("doc_id", "text", *FAULTS).mapInArrow(
-        _describe, "junk int, toxic int, votes int, features binary").toPandas()
+    chosen = pool.where(picked).dropDuplicates(["doc_id"])  # about ``sample`` rows at most, so texts need not move
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *FAULTS, "votes").mapInArrow(
+        _describe, f"doc_id {key}, junk int, toxic int, votes int, features binary").toPandas().sort_values("doc_id")
     features = [np.frombuffer(x, np.int32) for x in rows["features"]]
     weights = []
     for k, fault in enumerate(FAULTS):
@@ -222,10 +239,9 @@ def judge(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(partial(_score, weights=weights), f"doc_id {key}, junk double, toxic double")
-    return scored.withColumn("kept", (F.col("junk") < 0.5) & (F.col("toxic") < 0.5))
+    return scored.withColumn("kept", (F.col("junk") < LIKELY) & (F.col("toxic") < LIKELY))
 
 
 def drop_faulty(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents judged to have neither fault, with all columns.  ``doc_id`` must be unique."""
-    rejected = judge(docs, train(docs, labels)).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents judged to have neither fault, with all columns."""
+    return docs.mapInArrow(partial(_without_faulty, weights=train(docs, labels), text=docs.columns.index("text")), docs.schema)
