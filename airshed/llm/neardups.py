@@ -27,6 +27,7 @@ from airshed.functions.frames import join_small
 from airshed.llm.components import components
 from airshed.llm.tables import written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, words
+from airshed.llm.workers import frees_memory
 
 SHINGLE = 5
 PERCENT = 75
@@ -89,6 +90,7 @@ def _sketches(doc: np.ndarray, hashes: np.ndarray, n_docs: int) -> np.ndarray:
     return out
 
 
+@frees_memory
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(1)):
@@ -113,6 +115,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"])
 
 
+@frees_memory
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches do not rule them out."""
     for batch in batches:
@@ -121,6 +124,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in (0, 1)], ["u", "v"])
 
 
+@frees_memory
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets reach the threshold."""
     for batch in batches:
@@ -149,6 +153,7 @@ def _members(rows: pa.StructArray) -> tuple:
             np.searchsorted(doc, np.arange(len(rows) + 1)), hashes)
 
 
+@frees_memory
 def _between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join different groups, from two blocks of one bucket."""
     for batch in batches:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.tables import written
 from airshed.llm.tokens import WordEncoder
+from airshed.llm.workers import frees_memory
 
 WINDOW = 4096
 BINS = 128
@@ -35,6 +36,7 @@ END_ID = 2
 TEXTS_PER_CALL = 4000
 
 
+@frees_memory
 def _tokenize(batches: Iterator[pa.RecordBatch], folder: str | None, window: int) -> Iterator[pa.RecordBatch]:
     encoder, part, unit = WordEncoder(folder), TaskContext.get().partitionId(), window // BINS
     ranks, windows, loose = np.zeros(BINS, np.int64), 0, 0
@@ -130,6 +132,7 @@ class Plan:
         return window, offset, self.rest_base[length] + (rank - self.taken[length]) * length
 
 
+@frees_memory
 def _cut(batches: Iterator[pa.RecordBatch], plan: Plan, window: int) -> Iterator[pa.RecordBatch]:
     unit = window // BINS
     for batch in batches:

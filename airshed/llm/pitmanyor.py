@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.tables import written
 from airshed.llm.textblocks import U64, byte_blocks, mix, word_spans, words
+from airshed.llm.workers import frees_memory
 
 FOLDS, HELD_FOLD = 7, 2
 SHORT = 3
@@ -73,6 +74,7 @@ def _tokens(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, doc, context
 
 
+@frees_memory
 def _index(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
     tokens = docs = 0
@@ -124,6 +126,7 @@ def _merge(word: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[np
     return word[new], context[new], np.add.reduceat(count, np.flatnonzero(new)) if len(word) else count
 
 
+@frees_memory
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training counts of each block and range."""
     for batch in batches:
@@ -136,6 +139,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              pa.schema([("part", pa.int32())] + [(k, pa.binary()) for k in ("words", "contexts", "counts")]))
 
 
+@frees_memory
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per range: its merged counts, and what the whole model needs to know of them."""
     schema = pa.schema([("part", pa.int32()), ("words", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary()),
@@ -224,6 +228,7 @@ def _pairs(row: dict) -> tuple[np.ndarray, ...]:
     return np.frombuffer(row["words"], U64), np.frombuffer(row["contexts"], np.uint8), np.frombuffer(row["counts"], np.int64)
 
 
+@frees_memory
 def _sweep(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
     """Tables per context of each range after the next sweep."""
     for batch in batches:
@@ -275,6 +280,7 @@ class _Range:
         return count, np.log10(chance)
 
 
+@frees_memory
 def _score(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
     """Each document's part of the scores; a range's counts arrive before its postings."""
     model, part = None, None

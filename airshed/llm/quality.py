@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.tables import written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, powers, prefix_sums, word_spans, words
+from airshed.llm.workers import frees_memory
 
 SAMPLE = 20_000
 FEATURE_BITS = 20
@@ -102,6 +103,7 @@ def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return (key >> U64(FEATURE_BITS)).astype(np.int64), (key & U64((1 << FEATURE_BITS) - 1)).astype(np.int64)
 
 
+@frees_memory
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(1)):
@@ -111,6 +113,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array((votes * 3 ** np.arange(votes.shape[1])).sum(axis=1).astype(np.int32))], ["doc_id", "votes"])
 
 
+@frees_memory
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(1)):
@@ -180,6 +183,7 @@ def _chances(block: Block, weights: np.ndarray) -> list[np.ndarray]:
     return [1 / (1 + np.exp(-np.clip(m, -50, 50))) for m in margins]
 
 
+@frees_memory
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(1)):
@@ -187,6 +191,7 @@ def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[p
                 [batch.column(0).slice(block.first, block.n_docs), *map(pa.array, _chances(block, weights))], ["doc_id", *FAULTS])
 
 
+@frees_memory
 def _without_faulty(batches: Iterator[pa.RecordBatch], weights: np.ndarray, text: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in byte_blocks(batch.column(text)):

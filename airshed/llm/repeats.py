@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.tables import written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, powers, prefix_sums
+from airshed.llm.workers import frees_memory
 
 MIN_BYTES = 200
 GRAM = 100
@@ -88,6 +89,7 @@ def _emit(names: list[str], columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
+@frees_memory
 def _runs(batches: Iterator[pa.RecordBatch], min_bytes: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -131,6 +133,7 @@ def _same(values: np.ndarray, sides: tuple[bool, bool]) -> tuple[np.ndarray, np.
     return equal[:-1][own], equal[1:][own]
 
 
+@frees_memory
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """State of each run that has company, from rows sorted by (bucket, ident)."""
     earlier_other = False  # does the bucket hold another identifier before the current one?
@@ -154,6 +157,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [rows[k][own][keep] for k in ("doc_id", "at", "n")] + [state[keep]])
 
 
+@frees_memory
 def _positions(batches: Iterator[pa.RecordBatch], min_bytes: int, gram: int) -> Iterator[pa.RecordBatch]:
     """Identifiers of the single positions of contested runs."""
     for batch in batches:
@@ -176,6 +180,7 @@ def _positions(batches: Iterator[pa.RecordBatch], min_bytes: int, gram: int) ->
                          deep[block.bounds[doc] + where].view(np.int64)])
 
 
+@frees_memory
 def _repeated_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Positions of lone runs whose string another position has, from rows sorted by identifier."""
     for rows, sides in _with_next(batches):
@@ -199,6 +204,7 @@ def _cuts(runs: list, positions: np.ndarray, min_bytes: int) -> list[tuple[int,
     return list(zip(first[new].tolist(), reach[np.append(new[1:], len(first)) - 1].tolist()))
 
 
+@frees_memory
 def _cover(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [_cuts(runs or [], np.array(at or [], np.int64), min_bytes)
@@ -244,6 +250,7 @@ def _kept(text: str | None, spans: list[dict]) -> bytes:
     return b"".join([*parts, data[at:]])
 
 
+@frees_memory
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column(2).to_pylist()
@@ -264,6 +271,7 @@ def repeat_report(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
 
 
+@frees_memory
 def _left_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield _emit(["doc_id", "left_text"], [batch.column(0), [

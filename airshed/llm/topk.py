@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import written
+from airshed.llm.workers import frees_memory
 
 SCALE = 1024
 #: The ratio of the longest to the shortest vector in a bucket.
@@ -36,6 +37,7 @@ _SLACK = 1e-9
 _FOUND = "query_id long, vec_id long, score long"
 
 
+@frees_memory
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column(1)
@@ -53,6 +55,7 @@ def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return rows.field("vec_id").to_numpy(zero_copy_only=False), np.frombuffer(b"".join(parts), np.float64).reshape(len(parts), -1)
 
 
+@frees_memory
 def _bounds(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Each query's k-th best product among the seeds; no bound where there are fewer."""
     for batch in batches:
@@ -89,6 +92,7 @@ def _candidates(query: np.ndarray, bound: float, unit: np.ndarray, lengths: np.n
     return rows
 
 
+@frees_memory
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(batch.num_rows):

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.workers import frees_memory
+
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 8 << 10
 RECORDS_PER_FILE = 500
@@ -76,6 +78,7 @@ def _page_records(url, page_id, html, digest, record_id, refers_to, segment_byte
                           number | {"WARC-Segment-Origin-ID": f"<{record_id}>"} | last, block[at:at + segment_bytes])
 
 
+@frees_memory
 def _archive(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 64):
@@ -131,6 +134,7 @@ def _records(content: bytes) -> Iterator[dict]:
                "block": content[end + len(END):at]}
 
 
+@frees_memory
 def _parse(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
@@ -143,6 +147,7 @@ def _parse(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
             yield pa.RecordBatch.from_pylist(held, schema)
 
 
+@frees_memory
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads = []
