@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.frames import join_small
 from airshed.llm.components import components
-from airshed.llm.tables import written
+from airshed.llm.tables import ROW, numbered, written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, words
 from airshed.llm.workers import frees_memory
 
@@ -238,6 +238,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all columns."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates, with all columns.
+
+    The smallest ``doc_id`` of a group stays.  ``doc_id`` may be null or occur more than once;
+    of rows that share the smallest one, a single row stays.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)

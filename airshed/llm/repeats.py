@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import written
+from airshed.llm.tables import ROW, numbered, written
 from airshed.llm.textblocks import U64, Block, byte_blocks, mix, powers, prefix_sums
 from airshed.llm.workers import frees_memory
 
@@ -283,19 +283,20 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with every repeated range cut from ``text``; all rows and columns stay.
 
     ``n_chars``, where present, is brought up to date.  Characters that a range cuts in
-    half are dropped.
+    half are dropped.  ``doc_id`` may be null or occur more than once.
     """
-    left = repeated_spans(docs, min_bytes).mapInArrow(_left_texts, "doc_id long, left_text string")
+    columns, docs = docs.columns, numbered(docs)
+    left = repeated_spans(docs.select(F.col(ROW).alias("doc_id"), "text"), min_bytes).mapInArrow(_left_texts, "doc_id long, left_text string")
     left = left.withColumnRenamed("doc_id", "__cut_id")
-    joined = docs.join(left, docs["doc_id"] == left["__cut_id"], "left")
+    joined = docs.join(left, docs[ROW] == left["__cut_id"], "left")
     text = F.coalesce(left["left_text"], docs["text"])
-    columns = []
-    for name in docs.columns:
+    cut = []
+    for name in columns:
         if name == "text":
-            columns.append(text.alias("text"))
+            cut.append(text.alias("text"))
         elif name == "n_chars":
-            columns.append(F.when(left["__cut_id"].isNull(), docs["n_chars"])
-                           .otherwise(F.length(left["left_text"])).cast(docs.schema["n_chars"].dataType).alias("n_chars"))
+            cut.append(F.when(left["__cut_id"].isNull(), docs["n_chars"])
+                       .otherwise(F.length(left["left_text"])).cast(docs.schema["n_chars"].dataType).alias("n_chars"))
         else:
-            columns.append(docs[name])
-    return joined.select(*columns)
+            cut.append(docs[name])
+    return joined.select(*cut)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.session import run_dir
 
+#: The column by which ``numbered`` tells rows apart.
+ROW = "__row"
+
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder (``documents``, ``pages``, ``embeddings`` ...)."""
@@ -20,3 +24,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a unique integer per row in column ``ROW``, whatever its own ids hold.
+
+    The numbers depend on how the rows are split into tasks, so they are written once and read
+    from there.
+    """
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")

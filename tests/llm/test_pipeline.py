@@ -19,3 +19,12 @@ def test_each_stage_takes_effect_and_keeps_columns(spark, small_dir):
 
 def test_odd_rows_pass_through(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_repeated_rows_and_missing_ids_keep_their_text_once(spark):
+    """Invented texts longer than the shortest passage that counts as repeated."""
+    text = lambda name: " ".join(f"{name}{k}" for k in range(80))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("c")), (3, text("d")), (3, text("e")), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.keep_one_of_each_group(spark, docs, ""), "")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, set(rows)))
