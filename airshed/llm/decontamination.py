@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import written
+from airshed.llm.tables import ROW, numbered, written
 
 WINDOW = 10
 SHINGLE = 4
@@ -87,8 +87,12 @@ def find_windows(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingl
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: its words, those inside a leaked window, the items leaked and a verdict."""
-    found = find_windows(docs, items, window)
+    """Per row of ``docs``: its words, those inside a leaked window, the items leaked and a verdict.
+
+    ``doc_id`` may be null or occur more than once.
+    """
+    rows = numbered(docs.select("doc_id", "text"))
+    found = find_windows(rows.select(F.col(ROW).alias("doc_id"), "text"), items, window)
     by_place = Window.partitionBy("doc_id").orderBy("start", "length")
     end = F.col("start") + F.col("length")
     reached = F.coalesce(F.max(end).over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -96,9 +100,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
            .groupBy("doc_id").agg(F.sum("new").alias("n_hit"),
                                   F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
     ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
-    hit = hit.select("doc_id", "n_hit", F.size("items").cast("long").alias("n_items"), F.array_join(ids, ",").alias("ids"))
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(hit, "doc_id", "left").select(
+    hit = hit.select(F.col("doc_id").alias(ROW), "n_hit", F.size("items").cast("long").alias("n_items"), F.array_join(ids, ",").alias("ids"))
+    counted = rows.select(ROW, "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(hit, ROW, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce("ids", F.lit("")), 256).alias("items_sha256"),
@@ -106,5 +110,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents in which no window of any item occurs."""
-    return docs.join(find_windows(docs, items, window).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows in which no window of any item occurs; ``doc_id`` may be null or occur more than once."""
+    rows = numbered(docs)
+    found = find_windows(rows.select(F.col(ROW).alias("doc_id"), "text"), items, window)
+    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)

@@ -72,3 +72,13 @@ def test_search_runs_no_python(spark):
     docs, items = made_up_tables()
     plan = find_windows(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_and_missing_ids_are_searched(spark):
+    """Invented passage in rows that share an id, or have none."""
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, passage), (1, passage), (None, passage), (None, "clean"), (2, "clean"), (2, "clean")], DOCS)
+    items = spark.createDataFrame([(7, passage)], ITEMS)
+    got = sorted((str(r.doc_id), r.n_hit, r.contaminated) for r in contamination(docs, items).collect())
+    assert got == [("1", 11, True)] * 2 + [("2", 0, False)] * 2 + [("None", 0, False), ("None", 11, True)]
+    assert sorted(str(r.doc_id) for r in drop_contaminated(docs, items).collect()) == ["2", "2", "None"]
