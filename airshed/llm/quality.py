@@ -9,7 +9,7 @@ Two faults are judged separately: ``junk`` (shouting, strewn marks, stuttering)
 * These likelihoods are the labels on which a linear scorer on hashed features learns.  It
   learns from at most about ``SAMPLE`` documents and then scores all of them.
 
-The scorer sees the first bytes of each word and how often kinds of characters follow each
+The scorer sees whole words, their first bytes and how often kinds of characters follow each
 other and words repeat, so it also finds what no rule lists.
 """
 
@@ -86,19 +86,20 @@ def _votes(block: Block) -> np.ndarray:
 
 
 def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """(document, feature) without repeats: word beginnings, and shares of kind pairs and stuttering by powers of two."""
-    starts, ends, bounds = word_spans(block)
+    """(document, feature) without repeats: words, beginnings of longer words, and shares of kind pairs and stuttering by powers of two."""
+    hashes, bounds = words(block)
+    starts, ends, _ = word_spans(block)
+    longer = ends - starts > PREFIX_BYTES
     sums = prefix_sums(block.data, fold_case=True)
     _, inverse = powers(max(len(block.data), 1))
-    hashed = lambda until: mix((sums[until] - sums[starts]) * inverse[starts]) if len(starts) else np.empty(0, U64)
-    begin = hashed(np.minimum(starts + PREFIX_BYTES, ends))
+    begin = mix((sums[starts[longer] + PREFIX_BYTES] - sums[starts[longer]]) * inverse[starts[longer]] + U64(1))
     doc = np.repeat(np.arange(block.n_docs), np.diff(bounds))
     pairs = _kind_pairs(block)
-    share = np.column_stack([pairs / np.maximum(pairs.sum(axis=1), 1)[:, None], _stutter(hashed(ends), bounds)])
+    share = np.column_stack([pairs / np.maximum(pairs.sum(axis=1), 1)[:, None], _stutter(hashes, bounds)])
     share = np.floor(np.log2(np.maximum(share, 1e-9)))
     at, pair = np.nonzero(share >= -6)
     style = mix(pair.astype(U64) * U64(16) - share[at, pair].astype(np.int64).astype(U64) + U64(1 << 40))
-    key = np.concatenate([doc, at]).astype(U64) << U64(FEATURE_BITS) | np.concatenate([begin, style]) >> U64(64 - FEATURE_BITS)
+    key = np.concatenate([doc, doc[longer], at]).astype(U64) << U64(FEATURE_BITS) | np.concatenate([hashes, begin, style]) >> U64(64 - FEATURE_BITS)
     key = np.unique(key)
     return (key >> U64(FEATURE_BITS)).astype(np.int64), (key & U64((1 << FEATURE_BITS) - 1)).astype(np.int64)
 

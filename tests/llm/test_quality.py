@@ -54,3 +54,19 @@ def test_estimate_follows_the_better_labeller():
     votes = np.array([[ABSTAIN, FINE], [FAULTY, FINE], [FAULTY, FAULTY], [ABSTAIN, FAULTY]])
     chance = estimate(votes, np.array([900, 3, 80, 10]))
     assert chance[0] < 0.1 and chance[2] > 0.9
+
+
+def test_words_with_equal_beginnings_are_told_apart(spark):
+    """Invented texts: each insult begins like a harmless word, in two alphabets."""
+    rng = random.Random(6)
+    pairs = [("loser", "lose"), ("pathetic", "path"), ("idiot", "idiom"), ("дурак", "дурман")]
+    docs, labels = [], []
+    for k in range(800):
+        words = ["".join(rng.choice("abdeginorst") for _ in range(5)) for _ in range(30)]
+        words[rng.randrange(30)] = rng.choice(pairs)[k % 2]
+        docs.append((k, " ".join(words)))
+        if k < 600:
+            labels.append((k, 1, 1 - k % 2))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in judge(frame, train(frame, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))).collect()}
+    assert np.mean([kept[k] == (k % 2 == 1) for k in range(600, 800)]) > 0.98
