@@ -3,13 +3,23 @@
 Each line of a text, and each short text as a whole, is normalised to lower-case words and
 compared with licence templates by the Dice coefficient of their word bigrams.  Two sets
 whose sizes differ too much cannot reach the threshold, so most lines need no comparison.
+
+Notices inside longer lines, notices wrapped over lines and full licence texts are found as
+passages: every window of a template's size is compared with it, across line breaks.  Only
+documents that hold enough of a template's bigrams anywhere go that far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Callable
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.llm.tables import ROW, numbered, written
+
 THRESHOLD = 0.8
 
 #: Short notices by which texts state their licence.
@@ -26,6 +36,32 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+#: How running text names a licence, and the words that go before the name.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache License, Version 2.0"],
+    "MIT": ["MIT License"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License, version 3", "GPLv3 License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU General Public License, version 2", "GPLv2 License"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "GNU Lesser General Public License, version 3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD License"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+PHRASES = ["licensed under the", "released under the", "available under the", "distributed under the",
+           "under the terms of the"]
+_GPL_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} "
+               "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.")
+#: What source files carry at their top.
+HEADERS = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                  "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "GPL-3.0": _GPL_HEADER.format("General Public License", 3),
+    "GPL-2.0": _GPL_HEADER.format("General Public License", 2),
+    "LGPL-3.0": _GPL_HEADER.format("Lesser General Public License", 3),
+}
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -70,3 +106,91 @@ def find_licences(docs: DataFrame, templates: DataFrame, threshold: float = THRE
     best = F.min(F.struct((-F.col("dice")).alias("score"), "licence", "notice")).alias("best")
     return shared.groupBy("doc_id", "line").agg(best).select(
         "doc_id", "line", "best.licence", (-F.col("best.score")).alias("dice"), "best.notice")
+
+
+def passage_templates(spark: SparkSession) -> DataFrame:
+    """Short notices, common wordings, file headers and full licence texts."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text()) for f in files("airshed.llm").joinpath("licence_texts").iterdir()]
+    wordings = [(k, f"{phrase} {name}") for k, names in NAMES.items() for name in names for phrase in PHRASES]
+    return spark.createDataFrame([*TEMPLATES.items(), *HEADERS.items(), *wordings, *texts], "licence string, template string")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also where the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pairs(text: Column) -> Column:
+    """Hashes of a text's word bigrams; none for fewer than two words."""
+    ends = lambda w: F.when(F.size(w) > 1, F.sequence(F.lit(0), F.size(w) - 2)).otherwise(F.array().cast("array<int>"))
+    return _with(_words(text), lambda w: F.transform(ends(w), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))))
+
+
+def _candidates(docs: DataFrame, known: list, threshold: float) -> DataFrame:
+    """Documents with enough bigrams of some template, and the numbers of these templates in ``near``.
+
+    A match lacks at most ``n - n * threshold / (2 - threshold)`` of a template's n bigrams.
+    """
+    listed = [{"t": r["t"], "least": max(1, int(len(set(r["pairs"])) - r["n"] * (2 - 2 * threshold) / (2 - threshold) - 1e-9)),
+               "pairs": sorted(set(r["pairs"]))} for r in known]
+    every = F.from_json(F.lit(json.dumps(sorted({p for r in listed for p in r["pairs"]}))), "array<bigint>")
+    each = F.from_json(F.lit(json.dumps(listed)), "array<struct<t:int,least:int,pairs:array<bigint>>>")
+    enough = lambda common: lambda t: (F.size(common) >= t["least"]) & (F.size(F.array_intersect(t["pairs"], common)) >= t["least"])
+    near = _with(F.array_intersect(every, _pairs(F.col("text"))),
+                 lambda common: F.transform(F.filter(each, enough(common)), lambda t: t["t"]))
+    return docs.select("doc_id", "text", near.alias("near")).where(F.size("near") > 0).withColumn("pairs", _pairs(F.col("text")))
+
+
+def find_passages(docs: DataFrame, templates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, line, licence, dice, notice) of passages that are close to a template of two words or more.
+
+    ``line`` is where the passage starts and ``notice`` holds all lines it touches.  Where
+    passages overlap, the one that shares most bigrams with its template counts.
+    """
+    found = templates.select("licence", _pairs(F.col("template")).alias("pairs")).distinct().collect()  # the templates, not the texts
+    known = [{"t": t, "licence": r["licence"], "pairs": r["pairs"], "n": len(r["pairs"])} for t, r in enumerate(found) if r["pairs"]]
+    if not known:
+        return docs.limit(0).selectExpr("doc_id", "0 line", "'' licence", "0D dice", "text notice")
+    rows = numbered(_candidates(docs, known, threshold))
+    listed = docs.sparkSession.createDataFrame([(r["t"], r["licence"], r["n"], r["pairs"]) for r in known],
+                                               "t int, licence string, n int, pairs array<bigint>")
+    parts = listed.select("t", "licence", "n", F.explode("pairs").alias("pair")).groupBy("t", "licence", "n", "pair") \
+        .agg(F.count("*").cast("int").alias("times"))
+    keys = [ROW, "t", "licence", "n", "size"]
+    hits = (rows.select(ROW, "near", F.size("pairs").alias("size"), F.posexplode("pairs").alias("at", "pair"))
+            .join(F.broadcast(parts), "pair").where(F.array_contains("near", F.col("t")))
+            .groupBy(*keys, "pair", "times").agg(F.array_sort(F.collect_list("at")).alias("places")))
+    # A hit counts in the windows that start after the hit it would exceed the template's number with.
+    spans = hits.select(*keys, F.explode(F.transform("places", lambda p, k: F.struct(
+        F.greatest(F.coalesce(F.when(k >= F.col("times"), F.get("places", k - F.col("times"))), F.lit(-1)) + 1,
+                   p - F.col("n") + 1, F.lit(0)).alias("first"), (p + 1).alias("past")))).alias("s"))
+    steps = spans.select(*keys, F.explode(F.array(
+        F.struct(F.col("s.first").alias("start"), F.lit(1).alias("change")),
+        F.struct(F.col("s.past").alias("start"), F.lit(-1).alias("change")))).alias("e")) \
+        .groupBy(*keys, "e.start").agg(F.sum("e.change").alias("change"))
+    length = F.least("n", "size")
+    close = (steps.withColumn("shared", F.sum("change").over(Window.partitionBy(ROW, "t").orderBy("start")))
+             .where(F.col("start") <= F.col("size") - length)
+             .withColumn("dice", 2 * F.col("shared") / (F.col("n") + length)).where(F.col("dice") >= threshold))
+    order = F.struct((-F.col("shared")).alias("score"), (-F.col("dice")).alias("dice"), "licence", "start",
+                     (F.col("start") + length + 1).alias("end"))
+    apart = lambda taken, x: F.when(F.exists(taken, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])), taken) \
+        .otherwise(F.concat(taken, F.array(x)))
+    best = close.groupBy(ROW).agg(F.array_sort(F.collect_list(order)).alias("found")).select(
+        ROW, F.explode(F.aggregate("found", F.filter("found", lambda x: F.lit(False)), apart)).alias("p"))
+    lines = rows.select(ROW, "doc_id", F.posexplode(F.split("text", "\r\n|\n|\r")).alias("line", "notice")) \
+        .withColumn("n_words", F.size(_words(F.col("notice")))) \
+        .withColumn("past", F.sum("n_words").over(Window.partitionBy(ROW).orderBy("line")))
+    touched = (F.col("past") > F.col("p.start")) & (F.col("past") - F.col("n_words") < F.col("p.end"))
+    return (lines.where("n_words > 0").join(best, ROW).where(touched).groupBy(ROW, "doc_id", "p")
+            .agg(F.array_sort(F.collect_list(F.struct("line", "notice"))).alias("lines"))
+            .select("doc_id", (F.col("lines")[0]["line"] + 1).alias("line"), "p.licence", (-F.col("p.dice")).alias("dice"),
+                    F.array_join("lines.notice", "\n").alias("notice")))
+
+
+def find_notices(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Lines that are a licence notice, and passages that start in any other line."""
+    spark = docs.sparkSession
+    lines = written(find_licences(docs, default_templates(spark), threshold), "licence-lines")
+    passages = find_passages(docs, passage_templates(spark), threshold)
+    return lines.unionByName(passages.join(lines.select("doc_id", "line"), ["doc_id", "line"], "left_anti"))

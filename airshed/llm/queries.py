@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.decontamination import contamination
-from airshed.llm.licences import default_templates, find_licences
+from airshed.llm.licences import find_notices
 from airshed.llm.neardups import near_duplicates
 from airshed.llm.packing import pack
 from airshed.llm.pitmanyor import score_texts
@@ -39,8 +39,8 @@ def run_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """List every line that states a licence, with the licence it is closest to."""
-    return find_licences(read_corpus(spark, base_dir, "documents"), default_templates(spark))
+    """List every line and passage that states a licence, with the licence it is closest to."""
+    return find_notices(read_corpus(spark, base_dir, "documents"))
 
 
 def run_mixture_shards(spark: SparkSession, base_dir: str) -> DataFrame:

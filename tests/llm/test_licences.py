@@ -1,7 +1,8 @@
 import re
 from collections import Counter
+from importlib.resources import files
 
-from airshed.llm.licences import TEMPLATES, default_templates, find_licences
+from airshed.llm.licences import TEMPLATES, default_templates, find_licences, find_notices
 
 
 def bigrams(text):
@@ -40,3 +41,19 @@ def test_empty_tables(spark):
     assert find_licences(docs, default_templates(spark)).count() == 0
     one = spark.createDataFrame([(1, "MIT License")], "doc_id long, text string")
     assert find_licences(one, default_templates(spark).limit(0)).count() == 0
+
+
+def test_finds_full_texts_and_notices_inside_other_text(spark):
+    """Invented prose around real licence texts."""
+    full = lambda name: files("airshed.llm").joinpath("licence_texts", name + ".txt").read_text()
+    prose = "some made up words that say nothing about rights "
+    docs = [(1, "MIT", 3, f"{prose}\n\n{full('MIT')}\n{prose * 9}"), (2, "GPL-3.0", 1, full("GPL-3.0")),
+            (3, "Apache-2.0", 2, f"{prose}\n{prose} Licensed under the Apache\nLicense, Version 2.0 {prose}\n{prose}"),
+            (4, "MIT", 1, f"{prose * 3} released under the MIT License {prose * 3}"),
+            (5, "MIT", 1, "This project is licensed under the MIT License"), (6, None, None, prose * 50), (7, None, None, None)]
+    frame = spark.createDataFrame([(k, text) for k, _, _, text in docs], "doc_id long, text string")
+    found = find_notices(frame)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.doc_id, r.licence, r.line) for r in found.where("line > 0").collect()}
+    assert {(k, licence, line) for k, licence, line, _ in docs if licence} <= got
+    assert not {k for k, _, _ in got} & {6, 7}
