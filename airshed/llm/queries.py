@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.decontamination import contamination
 from airshed.llm.licences import find_notices
+from airshed.llm.mixing import count_words, mix
 from airshed.llm.neardups import near_duplicates
 from airshed.llm.packing import pack
 from airshed.llm.pitmanyor import score_texts
 from airshed.llm.quality import judge, train
 from airshed.llm.repeats import repeat_report
+from airshed.llm.resampling import resample
 from airshed.llm.sharding import interleave
-from airshed.llm.tables import read_corpus
+from airshed.llm.tables import read_corpus, written
 from airshed.llm.topk import top_products
 from airshed.llm.warc import archive_report, write_archives
 from airshed.session import run_dir
 
 N_SHARDS = 16
+#: Weights of the sources in the order of their names, over and over.
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def run_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,3 +83,19 @@ def run_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents that share at least 75 percent of their 5-word shingles."""
     return near_duplicates(read_corpus(spark, base_dir, "documents"))
+
+
+def run_target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words are common in the benchmark."""
+    return resample(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def run_weighted_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mix the sources of all documents by weight, repeating small sources up to three times."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    docs = written(docs, "document-sizes")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weights = docs.select("source").distinct().withColumn("place", place).select(
+        "source", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.col("place") % len(SOURCE_WEIGHTS)).alias("weight"))
+    return mix(docs, weights, N_SHARDS).select("doc_id", "size", "source_size", "target", "taken", "pieces")
