@@ -113,26 +113,29 @@ def _visits(bounds: list[np.ndarray], cells: dict[tuple[int, int], int], floor:
 @frees_memory
 def _choose_cells(batches: Iterator[pa.RecordBatch], books: list[np.ndarray], cells: list[tuple[int, int]],
                   radii: list[np.ndarray], sample: tuple, same: bool, k: int) -> Iterator[pa.RecordBatch]:
-    """Each anchor once for every cell that one of its windows may need."""
+    """Each anchor once for every cell that one of its windows may need.
+
+    The windows' lower ends rise to the scores that their k-th best cannot fall below.
+    """
     ids, labels, vectors = sample
     numbers, cut = {c: n for n, c in enumerate(cells)}, books[0].shape[1]
     for batch in batches:
         anchors = _matrix(batch.column("parts")).reshape(batch.num_rows, vectors.shape[1])
         scores = _products(anchors, vectors)
-        rows, chosen = [], []
-        for at, (anchor_id, label, windows) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("anchor_id", "label", "windows")))):
+        rows, chosen, asked = [], [], batch.column("windows").to_pylist()
+        for at, (anchor_id, label, windows) in enumerate(zip(batch.column("anchor_id").to_pylist(), batch.column("label").to_pylist(), asked)):
             halves = anchors[at, :cut].astype(float), anchors[at, cut:].astype(float)
             bounds = [book @ h + np.sqrt(h @ h) * radius + 1e-6 * (1 + np.abs(book @ h)) for book, h, radius in zip(books, halves, radii)]
             able = ((labels == label) == same) & (ids != anchor_id)
-            floor = np.inf
             for w in windows:
                 seen = scores[at][able & (scores[at] >= w["low"]) & (scores[at] <= w["high"])]
-                floor = min(floor, np.partition(seen, -k)[-k] if len(seen) >= k else w["low"])
-            visited = list(_visits(bounds, numbers, floor))
+                w["low"] = int(np.partition(seen, -k)[-k]) if len(seen) >= k else w["low"]
+            visited = list(_visits(bounds, numbers, min(w["low"] for w in windows)))
             rows += [at] * len(visited)
             chosen += visited
         first, second = (pa.array([cells[c][half] for c in chosen], pa.int32()) for half in (0, 1))
-        out = batch.take(pa.array(rows, pa.int64()))
+        at = batch.schema.get_field_index("windows")
+        out = batch.set_column(at, batch.schema.field(at), pa.array(asked, batch.schema.field(at).type)).take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays([*out.columns, first, second], [*batch.schema.names, "first", "second"])
 
 
