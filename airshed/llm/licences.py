@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from airshed.llm.tables import ROW, numbered, written
 
 THRESHOLD = 0.8
+#: A hash of the text, by which rows that share an id are told apart.
+TEXT = "__text"
 
 #: Short notices by which texts state their licence.
 TEMPLATES = {
@@ -69,9 +71,12 @@ def _words(text: Column) -> Column:
 
 def _counted_bigrams(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
     """How often each word bigram of ``words`` occurs; a single word is a bigram of its own."""
-    pairs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0))),
-                        lambda i: F.concat_ws(" ", F.get("words", i), F.get("words", i + 1)))
-    return rows.select(*keys, F.explode(pairs).alias("pair")).groupBy(*keys, "pair").agg(F.count("*").alias(count))
+    return rows.select(*keys, F.explode(_joined_pairs(F.col("words"))).alias("pair")).groupBy(*keys, "pair").agg(F.count("*").alias(count))
+
+
+def _joined_pairs(words: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 2, F.lit(0))),
+                       lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1)))
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -82,30 +87,43 @@ def find_licences(docs: DataFrame, templates: DataFrame, threshold: float = THRE
     """(doc_id, line, licence, dice, notice): the closest licence of every matching line.
 
     ``line`` counts from 1; 0 is the whole text of a document of several lines.  Ties go to
-    the licence that sorts first.  Null and empty texts match nothing.  Texts of a and b
-    bigrams have a Dice coefficient of at most 2 min(a, b) / (a + b), which bounds the sizes
-    worth comparing.  ``doc_id`` must be unique.
+    the licence that sorts first.  Null and empty texts match nothing.  Repeated rows, and rows
+    with equal or null ids, each give their own notices.
+    """
+    return _matching_lines(docs, templates, threshold).drop(ROW, TEXT)
+
+
+def _matching_lines(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """``find_licences`` with a hash of the document's text.
+
+    Texts of a and b bigrams have a Dice coefficient of at most 2 min(a, b) / (a + b), which
+    bounds the sizes worth comparing.  A line that matches also has at least the share
+    ``threshold / (2 - threshold)`` of its bigrams in common with one template.  Lines are
+    checked for that in place, so only likely notices are shuffled.
     """
     size = F.greatest(F.size("words") - 1, F.lit(1))
     reach = (2 - threshold) / threshold
     known = templates.select("licence", _words(F.col("template")).alias("words")).where(F.size("words") > 0) \
         .withColumn("n_t", size)
-    low, high = known.agg(F.min("n_t"), F.max("n_t")).first()
-    lines = docs.select("doc_id", "text", F.split("text", "\r\n|\n|\r").alias("lines"))
-    units = lines.select("doc_id", F.posexplode(
+    listed = known.select("n_t", _joined_pairs(F.col("words")).alias("pairs")).collect()  # the templates, not the texts
+    low, high = min((r.n_t for r in listed), default=0), max((r.n_t for r in listed), default=0)
+    pairs = sorted({p for r in listed for p in r.pairs})
+    shares = F.size(F.filter(_joined_pairs(F.col("words")), lambda p: p.isin(pairs))) >= F.col("n_d") / reach - 1e-9
+    lines = docs.select("doc_id", "text", F.xxhash64("text").alias(TEXT), F.split("text", "\r\n|\n|\r").alias("lines"))
+    units = lines.select("doc_id", TEXT, F.posexplode(
         F.concat(F.array(F.when(F.size("lines") > 1, F.col("text"))), "lines")).alias("line", "notice"))
-    near = (units.select("doc_id", "line", "notice", _words(F.col("notice")).alias("words")).where(F.size("words") > 0)
-            .withColumn("n_d", size).where(F.col("n_d").between((low or 0) / reach, (high or 0) * reach)))
-    shared = (_counted_bigrams(near, ["doc_id", "line", "notice", "n_d"], "in_line")
+    near = (units.select("*", _words(F.col("notice")).alias("words")).where(F.size("words") > 0)
+            .withColumn("n_d", size).where(F.col("n_d").between(low / reach, high * reach)))
+    near = numbered(near.where(shares))
+    shared = (_counted_bigrams(near, [ROW, "n_d"], "in_line")
               .join(_counted_bigrams(known, ["licence", "n_t"], "in_template"), "pair")
               .where(F.col("n_d").between(F.col("n_t") / reach, F.col("n_t") * reach))
-              .groupBy("doc_id", "line", "notice", "licence", "n_d", "n_t")
+              .groupBy(ROW, "licence", "n_d", "n_t")
               .agg(F.sum(F.least("in_line", "in_template")).alias("shared"))
               .withColumn("dice", 2 * F.col("shared") / (F.col("n_d") + F.col("n_t")))
               .where(F.col("dice") >= threshold))
-    best = F.min(F.struct((-F.col("dice")).alias("score"), "licence", "notice")).alias("best")
-    return shared.groupBy("doc_id", "line").agg(best).select(
-        "doc_id", "line", "best.licence", (-F.col("best.score")).alias("dice"), "best.notice")
+    best = shared.groupBy(ROW).agg(F.min(F.struct((-F.col("dice")).alias("score"), "licence")).alias("best"))
+    return near.join(best, ROW).select(ROW, TEXT, "doc_id", "line", "best.licence", (-F.col("best.score")).alias("dice"), "notice")
 
 
 def passage_templates(spark: SparkSession) -> DataFrame:
@@ -147,10 +165,14 @@ def find_passages(docs: DataFrame, templates: DataFrame, threshold: float = THRE
     ``line`` is where the passage starts and ``notice`` holds all lines it touches.  Where
     passages overlap, the one that shares most bigrams with its template counts.
     """
+    return _matching_passages(docs, templates, threshold).drop(TEXT)
+
+
+def _matching_passages(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     found = templates.select("licence", _pairs(F.col("template")).alias("pairs")).distinct().collect()  # the templates, not the texts
     known = [{"t": t, "licence": r["licence"], "pairs": r["pairs"], "n": len(r["pairs"])} for t, r in enumerate(found) if r["pairs"]]
     if not known:
-        return docs.limit(0).selectExpr("doc_id", "0 line", "'' licence", "0D dice", "text notice")
+        return docs.limit(0).selectExpr("doc_id", f"0L {TEXT}", "0 line", "'' licence", "0D dice", "text notice")
     rows = numbered(_candidates(docs, known, threshold))
     listed = docs.sparkSession.createDataFrame([(r["t"], r["licence"], r["n"], r["pairs"]) for r in known],
                                                "t int, licence string, n int, pairs array<bigint>")
@@ -178,19 +200,24 @@ def find_passages(docs: DataFrame, templates: DataFrame, threshold: float = THRE
         .otherwise(F.concat(taken, F.array(x)))
     best = close.groupBy(ROW).agg(F.array_sort(F.collect_list(order)).alias("found")).select(
         ROW, F.explode(F.aggregate("found", F.filter("found", lambda x: F.lit(False)), apart)).alias("p"))
-    lines = rows.select(ROW, "doc_id", F.posexplode(F.split("text", "\r\n|\n|\r")).alias("line", "notice")) \
+    lines = rows.select(ROW, "doc_id", F.xxhash64("text").alias(TEXT), F.posexplode(F.split("text", "\r\n|\n|\r")).alias("line", "notice")) \
         .withColumn("n_words", F.size(_words(F.col("notice")))) \
         .withColumn("past", F.sum("n_words").over(Window.partitionBy(ROW).orderBy("line")))
     touched = (F.col("past") > F.col("p.start")) & (F.col("past") - F.col("n_words") < F.col("p.end"))
-    return (lines.where("n_words > 0").join(best, ROW).where(touched).groupBy(ROW, "doc_id", "p")
+    return (lines.where("n_words > 0").join(best, ROW).where(touched).groupBy(ROW, TEXT, "doc_id", "p")
             .agg(F.array_sort(F.collect_list(F.struct("line", "notice"))).alias("lines"))
-            .select("doc_id", (F.col("lines")[0]["line"] + 1).alias("line"), "p.licence", (-F.col("p.dice")).alias("dice"),
+            .select("doc_id", TEXT, (F.col("lines")[0]["line"] + 1).alias("line"), "p.licence", (-F.col("p.dice")).alias("dice"),
                     F.array_join("lines.notice", "\n").alias("notice")))
 
 
 def find_notices(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Lines that are a licence notice, and passages that start in any other line."""
+    """Lines that are a licence notice, and passages that start in any other line.
+
+    Every row of ``docs`` gives its own notices, also where rows repeat or ids are equal or null.
+    """
     spark = docs.sparkSession
-    lines = written(find_licences(docs, default_templates(spark), threshold), "licence-lines")
-    passages = find_passages(docs, passage_templates(spark), threshold)
-    return lines.unionByName(passages.join(lines.select("doc_id", "line"), ["doc_id", "line"], "left_anti"))
+    lines = written(_matching_lines(docs, default_templates(spark), threshold).drop(ROW), "licence-lines")
+    passages = _matching_passages(docs, passage_templates(spark), threshold)
+    known = lines.select(F.col("doc_id").alias("__id"), F.col(TEXT).alias("__of"), F.col("line").alias("__line"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col(TEXT) == F.col("__of")) & (F.col("line") == F.col("__line"))
+    return lines.unionByName(passages.join(known, same, "left_anti")).drop(TEXT)

@@ -57,3 +57,11 @@ def test_finds_full_texts_and_notices_inside_other_text(spark):
     got = {(r.doc_id, r.licence, r.line) for r in found.where("line > 0").collect()}
     assert {(k, licence, line) for k, licence, line, _ in docs if licence} <= got
     assert not {k for k, _, _ in got} & {6, 7}
+
+
+def test_every_row_gives_its_own_notices(spark):
+    """A repeated row, one id with two texts, and rows without an id; the prose is made up."""
+    line, wrapped = "Released under the MIT License", "made up words, released under the\nMIT License, more words of prose"
+    rows = [(1, line), (1, line), (1, wrapped), (2, wrapped), (2, line), (None, line), (None, line), (None, wrapped)]
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.line, r.licence) for r in found) == Counter((k, 1, "MIT") for k, _ in rows)
