@@ -46,6 +46,11 @@ READINGS = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
     + [T.StructField("aqi_bucket", T.StringType())])
 
+# Column names of readings that land as CSV files, and the table columns they become.
+CSV_COLUMNS = {"StationId": "station_id", "Datetime": "ts", "PM2.5": "pm25", "PM10": "pm10", "NO": "no", "NO2": "no2",
+               "NOx": "nox", "NH3": "nh3", "CO": "co", "SO2": "so2", "O3": "o3", "Benzene": "benzene",
+               "Toluene": "toluene", "Xylene": "xylene", "AQI": "aqi", "AQI_Bucket": "aqi_bucket"}
+
 STATIONS = T.StructType([
     T.StructField("station_id", T.StringType()),
     T.StructField("station_name", T.StringType()),

@@ -3,6 +3,11 @@
 Values are read as text and cast to the declared schema with ``try_cast``, so
 a bad value becomes null instead of failing the job.  Every common missing
 value token becomes null, and NaN is never produced.
+
+Quoted text may hold commas, line breaks and doubled quotes, and keeps its spaces.
+In files whose lines end in CR and LF, such a pair inside quoted text reads as LF.
+One file is read by one task, since a line break may lie inside a value; large
+landings should therefore come as many files.
 """
 
 from __future__ import annotations
@@ -15,6 +20,9 @@ from pyspark.sql import types as T
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
              "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
+# A quote inside quoted text is doubled, as most tools write it; spaces belong to the text.
+DIALECT = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # Plain decimal or scientific notation, with optional sign; rejects forms like 1d or 1f.
 NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*)|(\.\d+))([eE][+-]?\d+)?\s*$|^\s*[+-]?(inf|Inf|INF|infinity|Infinity)\s*$"
 
@@ -49,7 +57,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, rename: dict[
     raises, as ``spark.read`` does.  If ``schema`` has an arrival number ``seq``
     and the file has none, rows are numbered in file order.
     """
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    df = spark.read.options(**DIALECT).option("multiLine", "true").option("inferSchema", "false").csv(path)
     rename = rename or {}
     names = [rename.get(c, c) for c in df.columns]
     if "seq" in schema.fieldNames() and "seq" not in names:
@@ -59,7 +67,11 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, rename: dict[
                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV folder; wall-clock times are written without a zone."""
-    (df.write.mode("overwrite").option("header", "true")
+def sink_csv(df: DataFrame, path: str, header: dict[str, str] | None = None) -> None:
+    """Overwrite a headed CSV folder; wall-clock times are written without a zone.
+
+    ``header`` maps column names to the names written.  Nulls become empty fields.
+    """
+    df = df.toDF(*[(header or {}).get(c, c) for c in df.columns])
+    (df.write.mode("overwrite").options(**DIALECT)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
