@@ -136,6 +136,20 @@ def _point_pairs(a: DataFrame, b: DataFrame, radius_km: float, broadcast_a: bool
     return pairs.select("*", d.alias("_d")).where(F.col("_d") <= float(radius_km))
 
 
+def points_within(a: DataFrame, b: DataFrame, radius_km: float) -> DataFrame:
+    """(a_latitude, a_longitude, b_latitude, b_longitude, distance_km) of distinct coordinates within the radius.
+
+    Equal coordinates are a pair at distance 0.  Null and out-of-range coordinates have no partner.
+    """
+    side = max(float(radius_km), 0.001)
+    left, right = (_with_cells(df.where(~_missing() & ~_out_of_range()).select(LAT, LON).distinct(), side) for df in (a, b))
+    left = left.withColumnsRenamed({LAT: "a_latitude", LON: "a_longitude"})
+    right = _neighbour_cells(right).withColumnsRenamed({LAT: "b_latitude", LON: "b_longitude"})
+    ends = ["a_latitude", "a_longitude", "b_latitude", "b_longitude"]
+    return left.join(right, ["_cx", "_cy", "_cz"]).select(*ends, haversine_km(*map(F.col, ends)).alias("distance_km")) \
+        .where(F.col("distance_km") <= float(radius_km))
+
+
 def nearby_station_counts(valid: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Other valid stations within ``radius_km`` of each station (self excluded)."""
     if radius_km is None or radius_km < 0:

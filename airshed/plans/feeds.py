@@ -82,7 +82,8 @@ def run_ingest_openaq(spark, base_dir, out_dir=None):
     out = out_dir or run_dir(spark, "ingest_openaq")
     latest = _stream(spark, base_dir, "openaq_latest", out)
     locations = _stream(spark, base_dir, "openaq_locations", out)
-    return feeds.name_openaq(latest.drop(ingest.BATCH_COLUMN), locations.drop(ingest.BATCH_COLUMN))
+    named = feeds.name_openaq(latest.drop(ingest.BATCH_COLUMN), locations.drop(ingest.BATCH_COLUMN))
+    return named.drop("datetime_local")
 
 
 def run_ingest_weather_current(spark, base_dir, out_dir=None):

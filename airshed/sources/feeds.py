@@ -43,6 +43,13 @@ def good_responses(payloads: DataFrame, feed: str) -> DataFrame:
     return payloads.where((F.col("feed") == feed) & (F.col("http_status") == 200))
 
 
+def landed_once(payloads: DataFrame) -> DataFrame:
+    """Each response once: of equal ones that landed under several ids, the smallest id."""
+    same = [F.col(c) for c in payloads.columns if c not in ("payload_id", "body")] + [F.sha2("body", 256)]
+    first = payloads.groupBy(*[c.alias(f"_{k}") for k, c in enumerate(same)]).agg(F.min("payload_id").alias("payload_id"))
+    return payloads.join(first.select("payload_id"), "payload_id", "left_semi")
+
+
 def _indexed(arr: Column) -> Column:
     """Pair each element with its zero-based place in the list."""
     return F.transform(arr, lambda x, i: F.struct(i.alias("pos"), x.alias("rec")))
@@ -142,11 +149,15 @@ def openaq_latest(payloads: DataFrame) -> DataFrame:
                        F.col("e.coordinates.latitude").alias("latitude"),
                        F.col("e.coordinates.longitude").alias("longitude"),
                        F.col("e.value").alias("value"),
-                       F.col("e.datetime.utc").try_cast("timestamp").alias("datetime_utc"))
+                       F.col("e.datetime.utc").try_cast("timestamp").alias("datetime_utc"),
+                       F.regexp_replace("e.datetime.local", r"(Z|[+-]\d\d:?\d\d)$", "").try_cast("timestamp_ntz").alias("datetime_local"))
 
 
 def name_openaq(latest: DataFrame, locations: DataFrame) -> DataFrame:
-    """Attach location names and sensor parameters from the matching location response."""
+    """Attach location names and sensor parameters from the matching location response.
+
+    Histories written before ``datetime_local`` existed give no such column.
+    """
     names = locations.groupBy("city", "fetched_at", "location_id").agg(
         F.max(F.struct("payload_id", "name"))["name"].alias("location_name"))
     sensors = openaq_sensors(locations).withColumn("_listed", F.lit(True))
@@ -155,7 +166,7 @@ def name_openaq(latest: DataFrame, locations: DataFrame) -> DataFrame:
     parameter = F.when(F.col("_listed"), F.col("parameter")).otherwise(
         F.concat(F.lit("unknown_sensor_"), F.col("sensor_id").cast("string")))
     return j.select("payload_id", "pos", "fetched_at", "location_id", "location_name", "latitude", "longitude",
-                    parameter.alias("parameter"), "value", "datetime_utc")
+                    parameter.alias("parameter"), "value", "datetime_utc", *[c for c in ["datetime_local"] if c in latest.columns])
 
 
 def weather_current_fields(payloads: DataFrame) -> DataFrame:
