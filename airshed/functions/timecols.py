@@ -19,6 +19,12 @@ def epoch_micros(ts: Column) -> Column:
             + F.minute(ts).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
 
 
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour a time lies in, as ``timestamp_ntz``."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero)
+
+
 def day_of_week(ts: Column) -> Column:
     """0 for Monday to 6 for Sunday (``dayofweek`` would give Monday = 2)."""
     return F.weekday(ts)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import column_slug
+from airshed.functions.timecols import hour_start
 from airshed.operators.spatial import LAT, LON, points_within
 
 LIVE_POLLUTANTS = ["pm25", "pm10", "no2", "nh3", "co", "so2", "o3", "benzene"]
@@ -70,7 +71,7 @@ def live_readings(measurements: DataFrame) -> DataFrame:
 
 
 def _unpivot(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hour", F.expr("make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0)")) \
+    return rows.withColumn("hour", hour_start(F.col("ts"))) \
         .unpivot(["station_id", "ts", "hour", LAT, LON], CHECKED_POLLUTANTS, "pollutant", "value")
 
 
