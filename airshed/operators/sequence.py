@@ -9,8 +9,11 @@ a large share of all rows.
 
 ``series_positions`` first sizes every station from a cheap aggregate of
 (station, time).  If no station exceeds ``rows_per_chunk`` rows it uses plain
-station windows.  Otherwise the large stations are cut into time chunks of
-about ``rows_per_chunk`` rows each; windows run per (station, chunk), and a
+station windows.  Otherwise the large stations are cut into time chunks by row counts:
+rows are counted per day, and within days that hold too many rows per minute,
+second and so on, and neighbouring counts are added up to ``rows_per_chunk``.
+So no chunk holds more than twice that, unless one point in time does, however
+unevenly the rows lie in time.  Windows run per (station, chunk), and a
 small per-chunk table (one row per chunk: row count, first and last non-null
 anchors, the first and last k values, run-flag ends) is scanned with windows
 partitioned by station and joined back to stitch chunk borders.  The per-chunk
@@ -31,17 +34,23 @@ Output columns added to the input:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.frames import join_small
 from airshed.functions.timecols import epoch_micros
+from airshed.session import work_dir
 
 # Rows of one station handled by one window task; a session can override it
 # with the setting below.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 ROWS_PER_CHUNK_CONF = "airshed.sequence.rowsPerChunk"
 
+# Widths of the time buckets in which rows are counted: a day, a minute, a second, a millisecond, a microsecond.
+BUCKETS_US = [86_400_000_000, 60_000_000, 1_000_000, 1_000, 1]
+
 # Largest per-chunk table that is broadcast for the border join.
 CHUNK_TABLE_BROADCAST_LIMIT = 200_000
 
@@ -69,23 +78,22 @@ def series_positions(df: DataFrame, key: str, ts: str, *,
                      sizing: DataFrame | None = None) -> DataFrame:
     """Add position, anchor, lead, lag and run columns per ``key`` ordered by ``ts``.
 
-    The session setting ``airshed.sequence.rowsPerChunk``, when present,
-    replaces the default ``rows_per_chunk``; an explicit value other than the
-    default wins.
+    An explicit ``rows_per_chunk`` wins over the session setting
+    ``airshed.sequence.rowsPerChunk``, and that over the default.
 
     ``tie_order`` columns break ties of ``ts`` ascending with nulls first.
-    ``sizing`` is any frame with the same ``key`` and ``ts`` columns whose
-    per-station counts approximate ``df``'s (for instance the raw readings
-    before de-duplication); it only decides the chunking and defaults to ``df``.
+    ``sizing`` is a frame that holds at least the ``key`` and ``ts`` pairs of
+    ``df`` and is cheaper to read (for instance the raw readings before
+    de-duplication); it only decides the chunking and defaults to ``df``.
     """
     rows_per_chunk = _chunk_rows(df, rows_per_chunk)
     order = [F.col(ts).asc()] + [F.col(c).asc_nulls_first() for c in tie_order]
     spec = dict(anchors=list(anchors), leads=list(leads), lags=list(lags), runs=list(runs))
-    hot, n_chunks = _hot_stations(sizing if sizing is not None else df, key, ts, rows_per_chunk)
-    if hot is None:
+    cuts = _cut_series(sizing if sizing is not None else df, key, ts, rows_per_chunk)
+    if cuts is None:
         out = _single_pass(df, key, order, **spec)
     else:
-        out = _chunked_pass(df, key, ts, order, hot, n_chunks, **spec)
+        out = _chunked_pass(cuts.label(df, ts), key, order, cuts.n_chunks, **spec).drop("_chunk")
     return out.select(*df.columns, *output_columns(**spec))
 
 
@@ -96,37 +104,69 @@ def _chunk_rows(df: DataFrame, rows_per_chunk: int | None) -> int:
     return int(configured) if configured else DEFAULT_ROWS_PER_CHUNK
 
 
-def _hot_stations(src: DataFrame, key: str, ts: str, rows_per_chunk: int):
-    """Stations with more than ``rows_per_chunk`` rows, with their chunk width.
+@dataclass
+class _Cuts:
+    """Where the series of large stations are cut.
+
+    ``hot`` lists these stations and ``dense`` the (station, bucket) pairs that needed finer
+    buckets, with their widths; both have at most ``rows / rows_per_chunk`` rows, a bound that
+    makes them safe to broadcast.  ``chunks`` maps (station, bucket) to the chunk.
+    """
 
-    Returns ``(None, 0)`` when every station fits one task.  A frame with no
-    more rows than one chunk needs no per-station look (its count is often
-    answered from file metadata).  The hot-station table has at most
-    ``rows / rows_per_chunk`` rows, a bound that makes it safe to broadcast;
-    one action computes it together with the total chunk count, which bounds
-    the per-chunk table.
+    key: str
+    hot: DataFrame
+    dense: list[tuple[DataFrame, int]]
+    chunks: DataFrame
+    n_chunks: int
+
+    def label(self, df: DataFrame, ts: str) -> DataFrame:
+        """Add ``_chunk``, which rises with time; stations of modest size are one chunk."""
+        us = epoch_micros(F.col(ts))
+        rows = _bucketed(df, self.key, us, self.dense).join(F.broadcast(self.hot.withColumn("_hot", F.lit(True))), self.key, "left")
+        rows = join_small(rows, self.chunks, [self.key, "_bucket"], "left")
+        lost = F.raise_error(F.lit("sizing lacks times of the series")).cast("long")
+        chunk = F.when(F.col("_hot") & us.isNotNull(), F.coalesce("_chunk", lost)).otherwise(F.lit(0).cast("long"))
+        return rows.select(*df.columns, chunk.alias("_chunk"))
+
+
+def _bucketed(df: DataFrame, key: str, us: Column, dense: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Add ``_bucket``, the start of the row's day or of the finer bucket that a dense one is cut into."""
+    start = lambda width: (F.floor(us / F.lit(width)) * width).cast("long")
+    df = df.withColumn("_bucket", start(BUCKETS_US[0]))
+    for pairs, width in dense:
+        df = df.join(F.broadcast(pairs.withColumn("_dense", F.lit(True))), [key, "_bucket"], "left") \
+            .withColumn("_bucket", F.when(F.col("_dense"), start(width)).otherwise(F.col("_bucket"))).drop("_dense")
+    return df
+
+
+def _cut_series(src: DataFrame, key: str, ts: str, rows_per_chunk: int) -> _Cuts | None:
+    """Cut stations with more than ``rows_per_chunk`` rows; None if there are none.
+
+    A frame with no more rows than one chunk needs no per-station look (its
+    count is often answered from file metadata).
     """
     if src.count() <= rows_per_chunk:
-        return None, 0
-    us = epoch_micros(F.col(ts))
-    stats = (src.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                               F.min(us).alias("_lo"), F.max(us).alias("_hi")))
-    pieces = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
-    summary = stats.agg(
-        F.count(F.lit(1)).alias("stations"),
-        F.count_if(F.col("_n") > rows_per_chunk).alias("hot"),
-        F.sum(F.when(F.col("_n") > rows_per_chunk, pieces + 1).otherwise(1)).alias("chunks"),
-    ).first()
-    if not summary or not summary["hot"]:
-        return None, 0
-    hot = stats.where(F.col("_n") > rows_per_chunk).select(
-        key, "_lo",
-        F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / pieces))
-        .cast("long").alias("_width"))
-    if summary["hot"] <= CHUNK_TABLE_BROADCAST_LIMIT:
-        hot = F.broadcast(hot)
-    return hot, int(summary["chunks"])
+        return None
+    times = src.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, epoch_micros(F.col(ts)).alias("_us"))
+    sizes = times.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    large = F.col("_n") > rows_per_chunk
+    summary = sizes.agg(F.count_if(large).alias("hot"), F.count(F.lit(1)).alias("stations"), F.sum(F.when(large, F.col("_n"))).alias("rows")).first()
+    if not summary["hot"]:
+        return None
+    work_dir(src.sparkSession)
+    hot = sizes.where(large).select(key).checkpoint()
+    times = times.join(F.broadcast(hot), key, "left_semi")
+    dense: list[tuple[DataFrame, int]] = []
+    for width in [*BUCKETS_US[1:], None]:
+        counts = _bucketed(times, key, F.col("_us"), dense).groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+        crowded = counts.where(large).select(key, "_bucket")
+        if width is None or crowded.isEmpty():
+            break
+        dense.append((crowded, width))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(UNB, -1)
+    chunk = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / rows_per_chunk).cast("long")
+    return _Cuts(key, hot, dense, counts.select(key, "_bucket", chunk.alias("_chunk")),
+                 summary["stations"] + summary["rows"] // rows_per_chunk + summary["hot"])
 
 
 def _anchor(c: str, pos: str) -> Column:
@@ -181,13 +221,7 @@ def _max_k(pairs) -> dict[str, int]:
     return out
 
 
-def _chunked_pass(df, key, ts, order, hot, n_chunks, anchors, leads, lags, runs) -> DataFrame:
-    cols = df.columns
-    us = epoch_micros(F.col(ts))
-    rows = (df.join(hot, key, "left")
-            .withColumn("_chunk", F.coalesce(
-                F.floor((us - F.col("_lo")) / F.col("_width")), F.lit(0)).cast("long"))
-            .select(*cols, "_chunk"))
+def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> DataFrame:
     part = [key, "_chunk"]
     wb = Window.partitionBy(*part).orderBy(*order)
     running = wb.rowsBetween(UNB, CUR)

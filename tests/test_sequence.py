@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators import sequence
 from airshed.operators.sequence import series_positions
 
 
@@ -64,3 +65,30 @@ def test_series_positions_match_brute_force(spark, seed, rows_per_chunk):
     for k, exp in want.items():
         for name, value in exp.items():
             assert got[k][name] == value, (k, name, got[k][name], value)
+
+
+def test_chunks_are_cut_by_rows_however_unevenly_they_lie_in_time(spark):
+    """One reading from 1900, a quiet year, and bursts within a day, a minute and a second; some times repeat."""
+    micros = [-2_208_988_800_000_000] + [k * 3_600_000_000 for k in range(400)] + [10 ** 15 + k * 40_000_000 for k in range(900)]
+    micros += [2 * 10 ** 15 + k * 70_000 for k in range(700)] + [3 * 10 ** 15 + k * 3 for k in range(500)] + [4 * 10 ** 15] * 120
+    rows = [("hot", m) for m in micros] + [("small", m) for m in micros[:30]] + [(None, m) for m in micros[:90]]
+    df = spark.createDataFrame(rows, "station_id string, us long").withColumn("ts", F.timestamp_micros("us").cast("timestamp_ntz"))
+    cuts = sequence._cut_series(df, "station_id", "ts", 50)
+    chunks = cuts.label(df, "ts").groupBy("station_id", "_chunk").agg(
+        F.count("*").alias("n"), F.min("us").alias("lo"), F.max("us").alias("hi")).orderBy("lo").collect()
+    hot = [c for c in chunks if c.station_id == "hot"]
+    assert sum(c.n for c in chunks) == len(rows) and [c["_chunk"] for c in hot] == sorted(c["_chunk"] for c in hot)
+    assert all(a.hi < b.lo for a, b in zip(hot, hot[1:]))
+    assert all(c.n <= 100 or c.hi == 4 * 10 ** 15 for c in hot) and len(hot) >= len(micros) / 100
+    assert len([c for c in chunks if c.station_id != "hot"]) == 2
+
+    one, many = (sorted(map(str, series_positions(df, "station_id", "us_time", anchors=["v"], leads=[("v", 2)], rows_per_chunk=n).collect()))
+                 for df in [df.dropDuplicates(["station_id", "us"]).select("station_id", F.col("ts").alias("us_time"), "us", F.when(F.col("us") % 7 != 0, F.col("us")).alias("v"))]
+                 for n in (10_000, 50))
+    assert one == many
+
+
+def test_sizing_must_hold_the_times_of_the_series(spark):
+    df = spark.range(40).select(F.lit("S").alias("station_id"), F.timestamp_seconds(F.col("id") * 90_000).cast("timestamp_ntz").alias("ts"))
+    with pytest.raises(Exception, match="sizing lacks times"):
+        series_positions(df, "station_id", "ts", rows_per_chunk=5, sizing=df.where(F.col("ts") > F.lit("1970-01-20").cast("timestamp_ntz"))).collect()
