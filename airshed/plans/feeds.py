@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +55,7 @@ def run_export_city_day(spark, base_dir, city=None, out_dir=None):
 def _stream(spark, base_dir, kind, out):
     """Ingest the landed table, one file or a folder of part files, and read its history."""
     history, ckpt = f"{out}/{kind}", f"{out}/_checkpoints/{kind}"
-    # A stream takes a single file only by a pattern, so the name is given as one.
-    landing = re.sub("(.)$", r"[\1]", table_path(base_dir, "feed_payloads"))
-    ingest.ingest(spark, landing, history, ckpt, kind)
+    ingest.ingest(spark, ingest.watched(table_path(base_dir, "feed_payloads")), history, ckpt, kind)
     return ingest.read_history(spark, history, kind)
 
 

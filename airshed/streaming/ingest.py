@@ -11,6 +11,7 @@ with ``mergeSchema`` so columns align by name when a feed adds a field.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -55,6 +56,14 @@ NORMALISERS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
 }
 
 
+def watched(path: str) -> str:
+    """A path that a stream can read, be it a folder or one file.
+
+    A stream takes a single file only by a pattern, so the name is given as one.
+    """
+    return re.sub("(.)$", r"[\1]", path)
+
+
 def ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, kind: str,
            pattern: str | None = None, available_now: bool = True, interval: str = "1 hour",
            files_per_batch: int = 1000):
