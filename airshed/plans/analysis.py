@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators import peaks, profiles
+from airshed.operators import peaks, periods, profiles
 from airshed.plans import sqlparts
 from airshed.plans.inputs import load_series
-from airshed.session import run_dir
+from airshed.session import run_dir, work_dir
 from airshed.schema import MEASURES
 from airshed.sources.tables import read_flagged_events
 
@@ -43,6 +45,29 @@ def run_approx_station_quantiles(spark, base_dir):
     return profiles.approx_station_quantiles(_clean(spark, base_dir))
 
 
+def add_daily_summaries(clean: DataFrame, path: str) -> DataFrame:
+    """Add summaries of days that ``path`` has none of yet; return all summaries."""
+    spark = clean.sparkSession
+    schema = "station_id string, date date, n bigint, sketch binary"
+    try:
+        known = spark.read.schema(schema).parquet(path).select("date").distinct().checkpoint()
+        clean = clean.withColumn("date", F.to_date("ts")).join(F.broadcast(known), "date", "left_anti")  # a row per calendar day
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    periods.daily_summaries(clean).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def run_period_quantiles(spark, base_dir, out_dir=None, days: int = 30):
+    """What PM2.5 was usual at each station over the last ``days`` days, for every day.
+
+    With the ``out_dir`` of an earlier run, only days it had no readings of are summarised.
+    """
+    work_dir(spark)
+    return periods.period_quantiles(add_daily_summaries(_clean(spark, base_dir), out_dir or run_dir(spark, "daily_summaries")), days)
+
+
 def run_network_mean(spark, base_dir):
     return profiles.network_mean(_clean(spark, base_dir))
 
