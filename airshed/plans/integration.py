@@ -17,10 +17,14 @@ TARGET_COLUMNS = ["pm25", "pm10", "no2", "no", "nox", "nh3", "co", "so2", "o3",
 TREND_COLUMNS = ["temperature", "humidity", "wind_speed"]
 
 
+def with_weather(s: Series, weather: DataFrame) -> DataFrame:
+    """Clean readings joined to the weather of their date range."""
+    return integrate.join_weather(s.clean, integrate.restrict_weather(weather, s.keys), bound=weather)
+
+
 def master_table(s: Series, weather: DataFrame) -> DataFrame:
-    """Clean readings joined to the weather of their date range, with look-ahead targets."""
-    joined = integrate.join_weather(s.clean, integrate.restrict_weather(weather, s.keys), bound=weather)
-    return integrate.forecast_targets(joined, sizing=s.sizing)
+    """Clean readings with weather and look-ahead targets."""
+    return integrate.forecast_targets(with_weather(s, weather), sizing=s.sizing)
 
 
 def integrate_weather_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -38,8 +42,8 @@ def run_integrate_weather(spark, base_dir, out_dir=None):
     return spark.read.parquet(paths["master"])
 
 
-def _master(spark, base_dir):
-    return master_table(load_series(spark, base_dir), read_weather(spark, base_dir))
+def _joined(spark, base_dir):
+    return with_weather(load_series(spark, base_dir), read_weather(spark, base_dir))
 
 
 def run_integration_report(spark, base_dir):
@@ -61,15 +65,15 @@ def run_weather_audit(spark, base_dir):
 
 
 def run_corr_matrix(spark, base_dir):
-    return profiles.corr_matrix(_master(spark, base_dir), CORR_COLUMNS)
+    return profiles.corr_matrix(_joined(spark, base_dir), CORR_COLUMNS)
 
 
 def run_corr_with_target(spark, base_dir):
-    return profiles.corr_with_target(_master(spark, base_dir), "pm25", TARGET_COLUMNS)
+    return profiles.corr_with_target(_joined(spark, base_dir), "pm25", TARGET_COLUMNS)
 
 
 def run_linear_trend(spark, base_dir):
-    return profiles.linear_trend(_master(spark, base_dir), "pm25", TREND_COLUMNS)
+    return profiles.linear_trend(_joined(spark, base_dir), "pm25", TREND_COLUMNS)
 
 
 # Reference SQL of the jobs above, stated directly over the landed tables.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.frames import write_all
 from airshed.operators import audit, changes, cleaning
+from airshed.operators.integrate import reading_keys
 from airshed.plans import sqlparts
 from airshed.schema import MEASURES, READINGS
 from airshed.session import run_dir
@@ -62,7 +63,8 @@ def run_profile_table(spark, base_dir):
 
 
 def run_station_counts(spark, base_dir):
-    return cleaning.station_counts(cleaning.clean_readings(read_readings(spark, base_dir)))
+    # Cleaning keeps one row per key, so the distinct keys count its rows.
+    return cleaning.station_counts(reading_keys(read_readings(spark, base_dir)).distinct())
 
 
 def run_distinct_stations(spark, base_dir):
