@@ -2,11 +2,15 @@
 
 Every context has a restaurant.  Its customers are the words seen in that context, and each
 table serves one word.  Tables are customers of the parent restaurant that all contexts
-share, so a word that is new to a context is as likely as it is common elsewhere.  A context
-is the nearest earlier word of at most ``SHORT`` bytes, which in running text tells the
-language and the kind of phrase.  These words fall into ``CONTEXTS`` classes by hash.
+share, so a word that is new to a context is as likely as it is common elsewhere.
 
-The parent's own new tables stand for words never seen: the model covers the known words and
+A word opens a restaurant of its own once it is frequent: with N training tokens, at least
+``sqrt(N) / RESTAURANTS`` times.  The context of a token is the nearest word before it that has one.
+So contexts grow in number with the corpus, yet there are never more than
+``RESTAURANTS * sqrt(N)``, few enough for every task to know the totals of all.
+
+The parent draws its words from a base without repeats, so each word has one table there, and a
+new table stands for a word never seen: the model covers the known words and
 one event for any other word, and its probabilities add up to 1.
 
 Gibbs sweeps draw the number of tables of each word in each context given all others.  The
@@ -20,6 +24,7 @@ that makes up a third of all text needs no more memory than another.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,12 +36,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import written
-from airshed.llm.textblocks import U64, byte_blocks, mix, word_spans, words
+from airshed.llm.textblocks import U64, byte_blocks, mix, words
 from airshed.llm.workers import frees_memory
 
 FOLDS, HELD_FOLD = 7, 2
-SHORT = 3
-CONTEXTS = 16
+RESTAURANTS = 4
 SWEEPS = 3
 STRENGTH = 1.0
 #: Up to so many customers the tables are drawn exactly; later ones open tables at their mean rate.
@@ -45,19 +49,56 @@ TOKENS_PER_BLOCK = 1_500_000
 DOCS_PER_BLOCK = 60_000
 BYTES_PER_RANGE = 24 << 20
 END = mix(np.array([12345], U64))[0]
-POSTINGS = "part int, kind int, doc_ids binary, words binary, sizes binary, docs binary, contexts binary"
-SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32())] + [(k, pa.binary()) for k in ("doc_ids", "words", "sizes", "docs", "contexts")])
+#: Stands for a missing document id in arrays of ids.
+NO_ID = np.iinfo(np.int64).min
+POSTINGS = "part int, first_row long, doc_ids binary, words binary, sizes binary, docs binary, contexts binary"
+SCHEMA = pa.schema([("part", pa.int32()), ("first_row", pa.int64())]
+                   + [(k, pa.binary()) for k in ("doc_ids", "words", "sizes", "docs", "contexts")])
+PAIRS = "part int, words binary, contexts binary, counts binary"
 
 
 def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
     """Documents the model does not learn from, by the CRC-32 of their id as text."""
-    return np.array([zlib.crc32(str(i).encode()) % FOLDS == HELD_FOLD for i in doc_ids.tolist()], bool)
+    return np.array([i != NO_ID and zlib.crc32(str(i).encode()) % FOLDS == HELD_FOLD for i in doc_ids.tolist()], bool)
+
+
+def _ids(column: pa.Array) -> np.ndarray:
+    return column.fill_null(NO_ID).to_numpy(zero_copy_only=False)
+
 
+@frees_memory
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word, and the end, occurs in the training texts of a task's blocks."""
+    held: list[np.ndarray] = []
+
+    def flush() -> pa.RecordBatch:
+        word, count = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count.astype(np.int64))], ["word", "n"])
+
+    for batch in batches:
+        learn = ~is_held_out(_ids(batch.column(0)))
+        for block in byte_blocks(batch.column(1)):
+            hashes, bounds = words(block)
+            own = learn[block.first:block.first + block.n_docs]
+            held += [hashes[np.repeat(own, np.diff(bounds))], np.full(own.sum(), END)]
+            if sum(map(len, held)) > TOKENS_PER_BLOCK:
+                yield flush()
+    if held:
+        yield flush()
 
-def _tokens(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, document, context) of all tokens of a block, with one end per document."""
+
+def _context_type(n_openers: int) -> np.dtype:
+    """The smallest type that holds all context numbers."""
+    return np.min_scalar_type(n_openers)
+
+
+def _tokens(block, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, document, context) of all tokens of a block, with one end per document.
+
+    Context k is the k-th of ``openers``, the words with a restaurant; 0 means none came before.
+    """
     hashes, bounds = words(block)
-    starts, ends, _ = word_spans(block)
     counts = np.diff(bounds)
     doc = np.repeat(np.arange(block.n_docs), counts + 1)
     at_end = np.cumsum(counts + 1) - 1
@@ -65,19 +106,18 @@ def _tokens(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = np.ones(len(doc), bool)
     inner[at_end] = False
     word[inner] = hashes
-    short = np.zeros(len(doc), bool)
-    short[inner] = ends - starts <= SHORT
-    last = np.maximum.accumulate(np.where(short, np.arange(len(doc)), -1))
+    place = np.minimum(np.searchsorted(openers, word), len(openers) - 1)
+    last = np.maximum.accumulate(np.where(openers[place] == word, np.arange(len(doc)), -1))
     last = np.concatenate([[-1], last[:-1]])
     seen = last >= (np.cumsum(counts + 1) - counts - 1)[doc]  # in the same document
-    context = np.where(seen, word[last] % U64(CONTEXTS - 1) + U64(1), U64(0)).astype(np.uint8)
+    context = np.where(seen, place[last] + 1, 0).astype(_context_type(len(openers)))
     return word, doc, context
 
 
 @frees_memory
-def _index(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], parts: int, openers: np.ndarray) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
-    tokens = docs = 0
+    tokens = docs = first_row = 0
 
     def flush() -> pa.RecordBatch:
         ids = np.concatenate([h[0] for h in held]).astype(np.int64)
@@ -91,30 +131,32 @@ def _index(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
         limits = np.array([(k << 64) // parts for k in range(1, parts)], dtype=U64)
         cuts = [0, *np.searchsorted(word[new], limits).tolist(), len(new)]
         places = np.append(new, len(word))
-        rows = [{"part": p, "kind": 1, "doc_ids": ids.tobytes(), "words": word[new[a:b]].tobytes(), "sizes": sizes[a:b].tobytes(),
+        rows = [{"part": p, "first_row": first_row, "doc_ids": ids.tobytes(), "words": word[new[a:b]].tobytes(), "sizes": sizes[a:b].tobytes(),
                  "docs": doc[places[a]:places[b]].tobytes(), "contexts": context[places[a]:places[b]].tobytes()}
                 for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
         held.clear()
         return pa.RecordBatch.from_pylist(rows, SCHEMA)
 
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids, rows = _ids(batch.column(0)), batch.column(2).to_numpy()
         for block in byte_blocks(batch.column(1)):
             for at in range(0, 1 if block.n_docs <= DOCS_PER_BLOCK else block.n_docs, DOCS_PER_BLOCK):
-                word, doc, context = _tokens(block)
+                word, doc, context = _tokens(block, openers)
                 own = slice(None) if block.n_docs <= DOCS_PER_BLOCK else (doc >= at) & (doc < at + DOCS_PER_BLOCK)
                 part_ids = ids[block.first + at:block.first + min(block.n_docs, at + DOCS_PER_BLOCK)]
                 if held and (tokens + len(word) > TOKENS_PER_BLOCK or docs + len(part_ids) > DOCS_PER_BLOCK):
                     yield flush()
                     tokens = docs = 0
+                if not held:
+                    first_row = int(rows[block.first + at])
                 held.append((part_ids, word[own], doc[own] - at, context[own]))
                 tokens, docs = tokens + len(word), docs + len(part_ids)
     if held:
         yield flush()
 
 
-def _read(row: dict) -> tuple[np.ndarray, ...]:
-    kinds = {"doc_ids": np.int64, "words": U64, "sizes": np.uint32, "docs": np.uint16, "contexts": np.uint8}
+def _read(row: dict, context_type: np.dtype) -> tuple[np.ndarray, ...]:
+    kinds = {"doc_ids": np.int64, "words": U64, "sizes": np.uint32, "docs": np.uint16, "contexts": context_type}
     return tuple(np.frombuffer(row[k] or b"", t) for k, t in kinds.items())
 
 
@@ -127,11 +169,11 @@ def _merge(word: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[np
 
 
 @frees_memory
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], context_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Training counts of each block and range."""
     for batch in batches:
         for row in batch.to_pylist():
-            ids, word, sizes, docs, contexts = _read(row)
+            ids, word, sizes, docs, contexts = _read(row, context_type)
             learn = ~is_held_out(ids)[docs]
             word, context, count = _merge(np.repeat(word, sizes)[learn], contexts[learn], np.ones(learn.sum(), np.int64))
             yield pa.RecordBatch.from_pylist([{"part": row["part"], "words": word.tobytes(), "contexts": context.tobytes(),
@@ -140,7 +182,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @frees_memory
-def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_up(batches: Iterator[pa.RecordBatch], context_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """One row per range: its merged counts, and what the whole model needs to know of them."""
     schema = pa.schema([("part", pa.int32()), ("words", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary()),
                         ("stats", pa.list_(pa.int64()))])
@@ -148,9 +190,8 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def close() -> pa.RecordBatch:
         word, context, count = _merge(*(np.concatenate(x) for x in zip(*found)))
-        totals = np.bincount(context, count, minlength=CONTEXTS).astype(np.int64)
         of_word = np.diff(np.append(np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])), len(word))) if len(word) else np.empty(0)
-        stats = [len(of_word), *[int((x == k).sum()) for x in (count, of_word) for k in (1, 2)], *totals.tolist()]
+        stats = [len(of_word), *[int((x == k).sum()) for x in (count, of_word) for k in (1, 2)]]
         return pa.RecordBatch.from_pylist([{"part": part, "words": word.tobytes(), "contexts": context.tobytes(),
                                             "counts": count.astype(np.int64).tobytes(), "stats": stats}], schema)
 
@@ -160,7 +201,7 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield close()
                 found, size = [], 0
             part = row["part"]
-            found.append((np.frombuffer(row["words"], U64), np.frombuffer(row["contexts"], np.uint8), np.frombuffer(row["counts"], np.int64)))
+            found.append(_pairs(row, context_type))
             size += len(found[-1][0])
             if len(found) > 8 and size > 2 * len(found[0][0]):
                 found = [_merge(*(np.concatenate(x) for x in zip(*found)))]
@@ -171,14 +212,19 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Totals:
-    """What all ranges share: sizes, discounts and the tables per context after each sweep."""
+    """What all ranges share: sizes, discounts, and the tables per context at first and after each sweep."""
 
     n_words: int
-    customers: np.ndarray
+    n_contexts: int
     discount: float
     parent_discount: float
+    customers: np.ndarray | None = None
     tables: list[np.ndarray] = field(default_factory=list)
 
+    @property
+    def context_type(self) -> np.dtype:
+        return _context_type(self.n_contexts - 1)
+
 
 def _log_partitions(discount: float) -> np.ndarray:
     """Logarithms of the weights of c customers at t tables (generalised Stirling numbers)."""
@@ -224,20 +270,22 @@ def _seatings(part: int, word: np.ndarray, context: np.ndarray, count: np.ndarra
         yield number, tables, np.bincount(number, tables)
 
 
-def _pairs(row: dict) -> tuple[np.ndarray, ...]:
-    return np.frombuffer(row["words"], U64), np.frombuffer(row["contexts"], np.uint8), np.frombuffer(row["counts"], np.int64)
+def _pairs(row: dict, context_type: np.dtype) -> tuple[np.ndarray, ...]:
+    return np.frombuffer(row["words"], U64), np.frombuffer(row["contexts"], context_type), np.frombuffer(row["counts"], np.int64)
 
 
 @frees_memory
-def _sweep(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
-    """Tables per context of each range after the next sweep."""
+def _seat(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
+    """Customers and tables that each range adds to its contexts, after the next sweep; at first each pair has one table."""
     for batch in batches:
         for row in batch.to_pylist():
-            word, context, count = _pairs(row)
+            word, context, count = _pairs(row, totals.context_type)
+            tables = np.ones(len(word), np.int64)
             for _, tables, _ in _seatings(row["part"], word, context, count, totals, len(totals.tables)):
                 pass
-            sums = np.bincount(context, tables, minlength=CONTEXTS).astype(np.int64).tolist() if len(word) else [0] * CONTEXTS
-            yield pa.RecordBatch.from_pylist([{"tables": sums}], pa.schema([("tables", pa.list_(pa.int64()))]))
+            sums = [np.bincount(context, x, minlength=1).astype(np.int64) for x in (count, tables)]
+            own = np.flatnonzero(sums[0])
+            yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(x[own]) for x in sums)], ["context", "customers", "tables"])
 
 
 class _Range:
@@ -245,12 +293,13 @@ class _Range:
 
     def __init__(self, part: int, word: np.ndarray, context: np.ndarray, count: np.ndarray, totals: Totals) -> None:
         self.chance, self.backoff = np.zeros(len(word)), None
-        self.unknown = np.zeros(CONTEXTS)
+        self.n_contexts = totals.n_contexts
+        self.unknown = np.zeros(self.n_contexts)
         self.words, first = np.unique(word, return_index=True)
         self.seen = np.add.reduceat(count, first) if len(word) else np.empty(0, np.int64)
-        self.key = np.repeat(np.arange(len(self.words)), np.diff(np.append(first, len(word)))) * CONTEXTS + context
+        self.key = np.repeat(np.arange(len(self.words)), np.diff(np.append(first, len(word)))) * self.n_contexts + context
         self.parent = np.zeros((len(self.words), SWEEPS - 1))
-        self.share = np.zeros((CONTEXTS, SWEEPS - 1))
+        self.share = np.zeros((self.n_contexts, SWEEPS - 1))
         d, size = totals.discount, totals.customers + STRENGTH
         seatings = _seatings(part, word, context, count, totals, SWEEPS)
         for sweep, (_, tables, of_word) in enumerate(seatings):
@@ -272,7 +321,7 @@ class _Range:
         count = np.zeros(len(at), np.int64)
         if known.any():
             at, own = at[known], context[known]
-            key = at * CONTEXTS + own
+            key = at * self.n_contexts + own
             place = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
             direct = np.where(self.key[place] == key, self.chance[place], 0.0)
             chance[known] = direct + (self.parent[at] * self.share[own]).mean(axis=1)
@@ -287,19 +336,32 @@ def _score(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.Rec
     n = int(totals.customers.sum())
     for batch in batches:
         for row in batch.to_pylist():
-            if row["kind"] == 0:
-                part, model = row["part"], _Range(row["part"], *_pairs(row), totals)
-                continue
             if row["part"] != part:
-                part, model = row["part"], _Range(row["part"], np.empty(0, U64), np.empty(0, np.uint8), np.empty(0, np.int64), totals)
-            ids, word, sizes, docs, contexts = _read(row)
+                part = row["part"]
+                pairs = _pairs(row, totals.context_type) if row["counts"] is not None else (np.empty(0, U64), np.empty(0, np.int64), np.empty(0, np.int64))
+                model = _Range(part, *pairs, totals)
+            if row["counts"] is not None:
+                continue
+            ids, word, sizes, docs, contexts = _read(row, totals.context_type)
             count, score = model.look_up(word, sizes, contexts)
             base = np.log10((count + 1) / (n + totals.n_words + 1))
             present = np.unique(docs)
             add = lambda x: np.bincount(docs, x, minlength=len(ids))[present]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[present]), pa.array(add(None)), pa.array(add(count > 0).astype(np.int64)), pa.array(add(base)), pa.array(add(score))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                [pa.array(present.astype(np.int64) + row["first_row"]), pa.array(ids[present], mask=ids[present] == NO_ID), pa.array(add(None)),
+                 pa.array(add(count > 0).astype(np.int64)), pa.array(add(base)), pa.array(add(score))],
+                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
+def _frequent_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that open a restaurant; at most ``RESTAURANTS * sqrt(N)``, and the end.
+
+    An end has nothing after it, so its restaurant stays empty.
+    """
+    found = written(texts.mapInArrow(_frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-frequencies")
+    total = found.agg(F.sum("n")).first()[0] or 0
+    frequent = found.filter(F.col("n") >= math.sqrt(total) / RESTAURANTS).select("word").toArrow()
+    return np.union1d(frequent.column("word").to_numpy().view(U64), [END])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -307,29 +369,34 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Tokens are the words with A-Z folded, then one end.  Null and empty texts are an end only.
     The model learns from all documents but those ``is_held_out`` names, and scores all.
-    ``doc_id`` must be a unique integer.
+    Every row gets a result of its own, also where ids repeat or are missing; the model learns from
+    rows without an id.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, size // BYTES_PER_RANGE)
-    postings = written(texts.mapInArrow(partial(_index, parts=parts), POSTINGS), "postings")
-    pairs = "part int, words binary, contexts binary, counts binary"
-    counts = written(postings.mapInArrow(_count, pairs).repartition("part").sortWithinPartitions("part")
-                     .mapInArrow(_sum_up, pairs + ", stats array<long>"), "word-counts")
-    stats = [r[0] for r in counts.select(F.posexplode("stats").alias("k", "v")).groupBy("k").agg(F.sum("v").alias("v"))
-             .orderBy("k").select("v").collect()] or [0] * (5 + CONTEXTS)  # a few totals
+    openers = _frequent_words(texts)
+    kind = _context_type(len(openers))
+    # The row numbers are written with the postings, so they hold for the rest of the run.
+    postings = written(texts.withColumn("row", F.monotonically_increasing_id())
+                       .mapInArrow(partial(_index, parts=parts, openers=openers), POSTINGS), "postings")
+    counts = written(postings.mapInArrow(partial(_count, context_type=kind), PAIRS).repartition("part").sortWithinPartitions("part")
+                     .mapInArrow(partial(_sum_up, context_type=kind), PAIRS + ", stats array<long>"), "word-counts")
+    stats = [x or 0 for x in counts.agg(*(F.sum(F.col("stats")[k]) for k in range(5))).first()]
     discount = lambda once, twice: min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
-    totals = Totals(stats[0], np.array(stats[5:], float), discount(*stats[1:3]), discount(*stats[3:5]), [np.array(stats[5:], float)])
-    for _ in range(SWEEPS):
-        tables = counts.select(*pairs.replace(" int", "").replace(" binary", "").split(", ")).mapInArrow(
-            partial(_sweep, totals=totals), "tables array<long>").select(F.posexplode("tables").alias("k", "v"))
-        found = {r["k"]: r["v"] for r in tables.groupBy("k").agg(F.sum("v").alias("v")).collect()}  # one total per context
-        totals.tables.append(np.array([found.get(k, 0) for k in range(CONTEXTS)], float))
-    empty = F.lit(None).cast("binary")
-    model = counts.select("part", F.lit(0).alias("kind"), empty.alias("doc_ids"), "words", empty.alias("sizes"), empty.alias("docs"), "contexts", "counts")
-    rows = model.unionByName(postings.withColumn("counts", empty)).repartition("part").sortWithinPartitions("part", "kind")
-    sums = rows.mapInArrow(partial(_score, totals=totals), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    totals = Totals(stats[0], len(openers) + 1, discount(*stats[1:3]), discount(*stats[3:5]))
+    for _ in range(SWEEPS + 1):
+        found = (counts.drop("stats").mapInArrow(partial(_seat, totals=totals), "context long, customers long, tables long")
+                 .groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow())  # a row per context
+        at, customers, tables = (found.column(k).to_numpy() for k in range(3))
+        totals.customers, now = np.zeros(totals.n_contexts), np.zeros(totals.n_contexts)
+        totals.customers[at], now[at] = customers, tables
+        totals.tables.append(now)
+    model = counts.drop("stats").withColumn("first_row", F.lit(-1).cast("long"))
+    rows = postings.unionByName(model, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", "first_row")
+    sums = rows.mapInArrow(partial(_score, totals=totals), "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
     total = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_FOLD
-    return sums.groupBy("doc_id").agg(*total).select(
-        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(int(totals.customers.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+    return sums.groupBy("row", "doc_id").agg(*total).select(
+        "doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(int(totals.customers.sum())).cast("long").alias("train_tokens"), "base_score", "score")
