@@ -51,9 +51,14 @@ BYTES_PER_RANGE = 24 << 20
 END = mix(np.array([12345], U64))[0]
 #: Stands for a missing document id in arrays of ids.
 NO_ID = np.iinfo(np.int64).min
-POSTINGS = "part int, first_row long, doc_ids binary, words binary, sizes binary, docs binary, contexts binary"
-SCHEMA = pa.schema([("part", pa.int32()), ("first_row", pa.int64())]
-                   + [(k, pa.binary()) for k in ("doc_ids", "words", "sizes", "docs", "contexts")])
+#: The part of the rows that list a block's documents.
+DOCS = -1
+POSTINGS = "part int, block long, learners int, words binary, sizes binary, docs binary, contexts binary"
+SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("learners", pa.int32())]
+                   + [(k, pa.binary()) for k in ("words", "sizes", "docs", "contexts")])
+SUMS = pa.schema([("part", pa.int32()), ("block", pa.int64())] + [(k, pa.binary()) for k in ("docs", "known", "base_scores", "scores")])
+RESULT = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                    ("base_score", pa.float64()), ("score", pa.float64())])
 PAIRS = "part int, words binary, contexts binary, counts binary"
 
 
@@ -116,6 +121,7 @@ def _tokens(block, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 @frees_memory
 def _index(batches: Iterator[pa.RecordBatch], parts: int, openers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per block a row that lists its documents, those to learn from first, and a row for each range of words."""
     held: list[tuple] = []
     tokens = docs = first_row = 0
 
@@ -123,7 +129,13 @@ def _index(batches: Iterator[pa.RecordBatch], parts: int, openers: np.ndarray) -
         ids = np.concatenate([h[0] for h in held]).astype(np.int64)
         first = np.cumsum([0] + [len(h[0]) for h in held])
         word, context = (np.concatenate([h[k] for h in held]) for k in (1, 3))
-        doc = np.concatenate([h[2] + a for h, a in zip(held, first)]).astype(np.uint16)
+        left_out = is_held_out(ids)
+        order = np.argsort(left_out, kind="stable")
+        number = np.empty(len(ids), np.uint16)
+        number[order] = np.arange(len(ids))
+        doc = number[np.concatenate([h[2] + a for h, a in zip(held, first)])]
+        shared = {"block": first_row, "learners": int((~left_out).sum())}
+        listed = {"part": DOCS, **shared, "docs": ids[order].tobytes(), "sizes": np.bincount(doc, minlength=len(ids)).tobytes()}
         order = np.argsort(word, kind="stable")
         word, doc, context = word[order], doc[order], context[order]
         new = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
@@ -131,11 +143,11 @@ def _index(batches: Iterator[pa.RecordBatch], parts: int, openers: np.ndarray) -
         limits = np.array([(k << 64) // parts for k in range(1, parts)], dtype=U64)
         cuts = [0, *np.searchsorted(word[new], limits).tolist(), len(new)]
         places = np.append(new, len(word))
-        rows = [{"part": p, "first_row": first_row, "doc_ids": ids.tobytes(), "words": word[new[a:b]].tobytes(), "sizes": sizes[a:b].tobytes(),
+        rows = [{"part": p, **shared, "words": word[new[a:b]].tobytes(), "sizes": sizes[a:b].tobytes(),
                  "docs": doc[places[a]:places[b]].tobytes(), "contexts": context[places[a]:places[b]].tobytes()}
                 for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
         held.clear()
-        return pa.RecordBatch.from_pylist(rows, SCHEMA)
+        return pa.RecordBatch.from_pylist([listed, *rows], SCHEMA)
 
     for batch in batches:
         ids, rows = _ids(batch.column(0)), batch.column(2).to_numpy()
@@ -156,7 +168,7 @@ def _index(batches: Iterator[pa.RecordBatch], parts: int, openers: np.ndarray) -
 
 
 def _read(row: dict, context_type: np.dtype) -> tuple[np.ndarray, ...]:
-    kinds = {"doc_ids": np.int64, "words": U64, "sizes": np.uint32, "docs": np.uint16, "contexts": context_type}
+    kinds = {"words": U64, "sizes": np.uint32, "docs": np.uint16, "contexts": context_type}
     return tuple(np.frombuffer(row[k] or b"", t) for k, t in kinds.items())
 
 
@@ -173,8 +185,8 @@ def _count(batches: Iterator[pa.RecordBatch], context_type: np.dtype) -> Iterato
     """Training counts of each block and range."""
     for batch in batches:
         for row in batch.to_pylist():
-            ids, word, sizes, docs, contexts = _read(row, context_type)
-            learn = ~is_held_out(ids)[docs]
+            word, sizes, docs, contexts = _read(row, context_type)
+            learn = docs < row["learners"]
             word, context, count = _merge(np.repeat(word, sizes)[learn], contexts[learn], np.ones(learn.sum(), np.int64))
             yield pa.RecordBatch.from_pylist([{"part": row["part"], "words": word.tobytes(), "contexts": context.tobytes(),
                                                "counts": count.astype(np.int64).tobytes()}],
@@ -331,7 +343,7 @@ class _Range:
 
 @frees_memory
 def _score(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
-    """Each document's part of the scores; a range's counts arrive before its postings."""
+    """What each range adds to the scores of each block's documents; a range's counts arrive before its postings."""
     model, part = None, None
     n = int(totals.customers.sum())
     for batch in batches:
@@ -342,15 +354,38 @@ def _score(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.Rec
                 model = _Range(part, *pairs, totals)
             if row["counts"] is not None:
                 continue
-            ids, word, sizes, docs, contexts = _read(row, totals.context_type)
+            word, sizes, docs, contexts = _read(row, totals.context_type)
             count, score = model.look_up(word, sizes, contexts)
             base = np.log10((count + 1) / (n + totals.n_words + 1))
             present = np.unique(docs)
-            add = lambda x: np.bincount(docs, x, minlength=len(ids))[present]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(present.astype(np.int64) + row["first_row"]), pa.array(ids[present], mask=ids[present] == NO_ID), pa.array(add(None)),
-                 pa.array(add(count > 0).astype(np.int64)), pa.array(add(base)), pa.array(add(score))],
-                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+            known, base, score = (np.bincount(docs, x)[present] for x in (count > 0, base, score))
+            yield pa.RecordBatch.from_pylist([{"part": part, "block": row["block"], "docs": present.tobytes(), "known": known.astype(np.uint32).tobytes(),
+                                               "base_scores": base.tobytes(), "scores": score.tobytes()}], SUMS)
+
+
+@frees_memory
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document; the list of a block's documents arrives before their scores."""
+    listed, sums = None, np.empty((3, 0))
+
+    def close() -> pa.RecordBatch:
+        ids = np.frombuffer(listed["docs"], np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, mask=ids == NO_ID), pa.array(np.arange(len(ids)) >= listed["learners"]), pa.array(np.frombuffer(listed["sizes"], np.int64)),
+             pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], schema=RESULT)
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["part"] == DOCS:
+                if listed:
+                    yield close()
+                listed, sums = row, np.zeros((3, len(row["docs"]) // 8))
+                continue
+            at = np.frombuffer(row["docs"], np.uint16)
+            for k, (name, kind) in enumerate({"known": np.uint32, "base_scores": float, "scores": float}.items()):
+                sums[k, at] += np.frombuffer(row[name], kind)
+    if listed:
+        yield close()
 
 
 def _frequent_words(texts: DataFrame) -> np.ndarray:
@@ -377,9 +412,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = max(8, size // BYTES_PER_RANGE)
     openers = _frequent_words(texts)
     kind = _context_type(len(openers))
-    # The row numbers are written with the postings, so they hold for the rest of the run.
+    # A block goes by the number of its first row.  It is written with the postings, so it holds for the rest of the run.
     postings = written(texts.withColumn("row", F.monotonically_increasing_id())
                        .mapInArrow(partial(_index, parts=parts, openers=openers), POSTINGS), "postings")
+    listed, postings = postings.filter(F.col("part") == DOCS), postings.filter(F.col("part") != DOCS)
     counts = written(postings.mapInArrow(partial(_count, context_type=kind), PAIRS).repartition("part").sortWithinPartitions("part")
                      .mapInArrow(partial(_sum_up, context_type=kind), PAIRS + ", stats array<long>"), "word-counts")
     stats = [x or 0 for x in counts.agg(*(F.sum(F.col("stats")[k]) for k in range(5))).first()]
@@ -392,11 +428,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         totals.customers, now = np.zeros(totals.n_contexts), np.zeros(totals.n_contexts)
         totals.customers[at], now[at] = customers, tables
         totals.tables.append(now)
-    model = counts.drop("stats").withColumn("first_row", F.lit(-1).cast("long"))
-    rows = postings.unionByName(model, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", "first_row")
-    sums = rows.mapInArrow(partial(_score, totals=totals), "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
-    total = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_FOLD
-    return sums.groupBy("row", "doc_id").agg(*total).select(
-        "doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
-        F.lit(int(totals.customers.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+    model = counts.drop("stats").withColumn("block", F.lit(-1).cast("long"))
+    rows = postings.unionByName(model, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", "block")
+    sums = rows.mapInArrow(partial(_score, totals=totals), "part int, block long, docs binary, known binary, base_scores binary, scores binary")
+    found = (listed.select("part", "block", "learners", "docs", "sizes").unionByName(sums, allowMissingColumns=True)
+             .repartition("block").sortWithinPartitions("block", "part")
+             .mapInArrow(_add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known",
+                        F.lit(int(totals.customers.sum())).cast("long").alias("train_tokens"), "base_score", "score")
