@@ -67,6 +67,12 @@ def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
     return np.array([i != NO_ID and zlib.crc32(str(i).encode()) % FOLDS == HELD_FOLD for i in doc_ids.tolist()], bool)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one after the other, so that only one is copied at a time."""
+    for k in range(batch.num_rows):
+        yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _ids(column: pa.Array) -> np.ndarray:
     return column.fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
@@ -184,7 +190,7 @@ def _merge(word: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[np
 def _count(batches: Iterator[pa.RecordBatch], context_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Training counts of each block and range."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             word, sizes, docs, contexts = _read(row, context_type)
             learn = docs < row["learners"]
             word, context, count = _merge(np.repeat(word, sizes)[learn], contexts[learn], np.ones(learn.sum(), np.int64))
@@ -208,7 +214,7 @@ def _sum_up(batches: Iterator[pa.RecordBatch], context_type: np.dtype) -> Iterat
                                             "counts": count.astype(np.int64).tobytes(), "stats": stats}], schema)
 
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             if part is not None and row["part"] != part:
                 yield close()
                 found, size = [], 0
@@ -290,7 +296,7 @@ def _pairs(row: dict, context_type: np.dtype) -> tuple[np.ndarray, ...]:
 def _seat(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
     """Customers and tables that each range adds to its contexts, after the next sweep; at first each pair has one table."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             word, context, count = _pairs(row, totals.context_type)
             tables = np.ones(len(word), np.int64)
             for _, tables, _ in _seatings(row["part"], word, context, count, totals, len(totals.tables)):
@@ -347,7 +353,7 @@ def _score(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.Rec
     model, part = None, None
     n = int(totals.customers.sum())
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             if row["part"] != part:
                 part = row["part"]
                 pairs = _pairs(row, totals.context_type) if row["counts"] is not None else (np.empty(0, U64), np.empty(0, np.int64), np.empty(0, np.int64))
@@ -375,7 +381,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], schema=RESULT)
 
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             if row["part"] == DOCS:
                 if listed:
                     yield close()
