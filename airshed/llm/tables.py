@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.session import run_dir
+from airshed.functions.frames import written
 
 #: The column by which ``numbered`` tells rows apart.
 ROW = "__row"
@@ -16,16 +16,6 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder shared by the cluster and read it back.
-
-    This cuts the lineage: a lost executor costs at most the tasks that ran on it.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a unique integer per row in column ``ROW``, whatever its own ids hold.
 
