@@ -34,6 +34,9 @@ VECTORS_PER_CELL = 256
 MOST_CODEWORDS = 64
 VECTORS_PER_BLOCK = 8192
 ANCHORS_PER_BLOCK = 2048
+#: Anchors that are compared with the sample at once, and visits that are handed on at once.
+ANCHORS_AT_ONCE = 256
+VISITS_AT_ONCE = 8192
 _WINDOW = "struct<positive_id:long,positive_score:long,low:long,high:long>"
 _ANCHOR = f"anchor_id long, label string, parts binary, windows array<{_WINDOW}>"
 _FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
@@ -110,6 +113,11 @@ def _visits(bounds: list[np.ndarray], cells: dict[tuple[int, int], int], floor:
             heappush(heap, (-(bounds[0][first[i + 1]] + bounds[1][second[0]]), i + 1, 0))
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, n) for at in range(0, batch.num_rows, n))
+
+
 @frees_memory
 def _choose_cells(batches: Iterator[pa.RecordBatch], books: list[np.ndarray], cells: list[tuple[int, int]],
                   radii: list[np.ndarray], sample: tuple, same: bool, k: int) -> Iterator[pa.RecordBatch]:
@@ -119,10 +127,18 @@ def _choose_cells(batches: Iterator[pa.RecordBatch], books: list[np.ndarray], ce
     """
     ids, labels, vectors = sample
     numbers, cut = {c: n for n, c in enumerate(cells)}, books[0].shape[1]
-    for batch in batches:
+    halves_of = [np.array([c[half] for c in cells], np.int32) for half in (0, 1)]
+    for batch in _sliced(batches, ANCHORS_AT_ONCE):
         anchors = _matrix(batch.column("parts")).reshape(batch.num_rows, vectors.shape[1])
         scores = _products(anchors, vectors)
         rows, chosen, asked = [], [], batch.column("windows").to_pylist()
+        at_windows = batch.schema.get_field_index("windows")
+
+        def handed_on() -> pa.RecordBatch:
+            out = batch.set_column(at_windows, batch.schema.field(at_windows), pa.array(asked, batch.schema.field(at_windows).type)).take(pa.array(rows, pa.int64()))
+            return pa.RecordBatch.from_arrays([*out.columns, *(pa.array(half[np.array(chosen, np.int64)]) for half in halves_of)],
+                                              [*batch.schema.names, "first", "second"])
+
         for at, (anchor_id, label, windows) in enumerate(zip(batch.column("anchor_id").to_pylist(), batch.column("label").to_pylist(), asked)):
             halves = anchors[at, :cut].astype(float), anchors[at, cut:].astype(float)
             bounds = [book @ h + np.sqrt(h @ h) * radius + 1e-6 * (1 + np.abs(book @ h)) for book, h, radius in zip(books, halves, radii)]
@@ -133,10 +149,10 @@ def _choose_cells(batches: Iterator[pa.RecordBatch], books: list[np.ndarray], ce
             visited = list(_visits(bounds, numbers, min(w["low"] for w in windows)))
             rows += [at] * len(visited)
             chosen += visited
-        first, second = (pa.array([cells[c][half] for c in chosen], pa.int32()) for half in (0, 1))
-        at = batch.schema.get_field_index("windows")
-        out = batch.set_column(at, batch.schema.field(at), pa.array(asked, batch.schema.field(at).type)).take(pa.array(rows, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*out.columns, first, second], [*batch.schema.names, "first", "second"])
+            if len(rows) >= VISITS_AT_ONCE:
+                yield handed_on()
+                rows, chosen = [], []
+        yield handed_on()
 
 
 @frees_memory

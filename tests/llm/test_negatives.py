@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +50,17 @@ def test_cells_far_below_the_window_are_not_visited():
     bounds = [np.array([10.0, 9.0, -50.0]), np.array([5.0, 1.0, -40.0])]
     cells = {(0, 0): 0, (1, 1): 1, (2, 2): 2, (1, 0): 3}
     assert list(negatives._visits(bounds, cells, 0.0)) == [0, 3, 1]
+
+
+def test_visits_are_handed_on_in_parts(monkeypatch):
+    """Every anchor visits all of 40 cells; what a task holds must not grow with anchors times cells."""
+    monkeypatch.setattr(negatives, "VISITS_AT_ONCE", 100)
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-9, 9, (400, 4))
+    cells = [(i, j) for i in range(8) for j in range(5)]
+    window = {"positive_id": 0, "positive_score": 0, "low": -(1 << 62), "high": 1 << 62}
+    anchors = pa.RecordBatch.from_pylist([{"anchor_id": 1000 + k, "label": "a", "parts": v.astype(np.int64).tobytes(), "windows": [dict(window)]} for k, v in enumerate(vectors)])
+    sample = np.arange(1), np.array(["a"], object), vectors[:1].astype(np.int64)
+    found = list(negatives._choose_cells(iter([anchors]), [np.zeros((8, 2)), np.zeros((5, 2))], cells, [np.ones(8), np.ones(5)], sample, True, 5))
+    assert max(b.num_rows for b in found) < 100 + len(cells)
+    assert sorted((r["anchor_id"], r["first"], r["second"]) for b in found for r in b.to_pylist()) == [(1000 + k, *c) for k in range(400) for c in cells]
