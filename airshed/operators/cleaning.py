@@ -6,8 +6,9 @@ every column but the arrival number ``seq``), then repeats of the key
 or negative.  Only then are negative pollutant values set to null.
 
 Keeping the first arrival per key is a narrow ``groupBy`` for the smallest
-``seq`` per key, combined map-side, followed by a semi-join on ``seq``: even a
-key repeated in a third of all rows costs one small partial row per partition.
+``seq`` per key, combined map-side: even a key repeated in a third of all rows
+costs one small partial row per partition.  Only the arrival numbers of later
+repeats are then sent to the rows, so whole rows stay where they were read.
 """
 
 from __future__ import annotations
@@ -15,12 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.frames import one_row
+from airshed.functions.frames import one_row, written
 from airshed.schema import checked_pollutants
 
 KEY = ("station_id", "ts")
 ORDER = "seq"
 
+# Most repeats whose arrival numbers are sent to every task (8 bytes each), and how many share a row then.
+REPEATS_LIMIT = 5_000_000
+REPEATS_PER_ROW = 64
+
 
 def drop_invalid_timestamps(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.where(F.col(ts).isNotNull())
@@ -65,13 +70,19 @@ def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
     """One row per key: the one with the smallest ``order``; null keys are equal.
 
     ``order`` must be unique and filled (an arrival number); a null raises.  The smallest value per key
-    comes from a narrow hash aggregate that Spark combines map-side, so a key
-    repeated in a large share of the rows costs one partial row per
-    partition; a semi-join on the unique ``order`` then keeps those rows.
+    comes from a narrow hash aggregate that Spark combines map-side, so a key repeated in a large
+    share of the rows costs one partial row per partition.  The arrival numbers of all other rows
+    are found and written at once; dropping them moves no whole row, unless they are very many.
     """
     arrival = F.coalesce(F.col(order), F.raise_error(F.lit(f"{order} must not be null: it tells repeats apart")).cast(df.schema[order].dataType))
     first = df.groupBy(*key).agg(F.min(arrival).alias(order)).select(order)
-    return df.join(first, order, "left_semi")
+    later = written(df.select(order).join(first, order, "left_anti"), "later-arrivals")
+    n = later.count()
+    if n > REPEATS_LIMIT:
+        return df.join(later, order, "left_anti")
+    part = F.pmod(F.xxhash64(order), F.lit(n // REPEATS_PER_ROW + 1))
+    packed = later.groupBy(part.alias("_part")).agg(F.collect_list(order).alias("_later"))
+    return df.join(F.broadcast(packed), (part == F.col("_part")) & F.array_contains("_later", F.col(order)), "left_anti")
 
 
 def null_negatives(df: DataFrame, columns=None) -> DataFrame:

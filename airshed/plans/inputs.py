@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,13 @@ from airshed.sources.tables import read_readings
 @dataclass
 class Series:
     raw: DataFrame
-    clean: DataFrame
     keys: DataFrame
 
+    @cached_property
+    def clean(self) -> DataFrame:
+        """The clean readings; finding repeats takes a Spark job, so only jobs that need them pay for it."""
+        return clean_series(self.raw)
+
     @property
     def sizing(self) -> DataFrame:
         """Raw (station, time) columns: size station chunks without de-duplicating rows."""
@@ -25,4 +30,4 @@ class Series:
 
 def load_series(spark: SparkSession, base_dir: str) -> Series:
     raw = read_readings(spark, base_dir)
-    return Series(raw=raw, clean=clean_series(raw), keys=reading_keys(raw))
+    return Series(raw=raw, keys=reading_keys(raw))

@@ -92,3 +92,13 @@ def test_station_counts_skip_null_station(spark):
     df = _rows(spark, [(1, "A", T0, 1.0), (2, "A", T1, 1.0), (3, None, T0, 1.0), (4, "B", T0, None)])
     got = {r.station_id: (r.rows, r.stations) for r in cleaning.station_counts(cleaning.clean_readings(df)).collect()}
     assert got == {"A": (2, 2), "B": (1, 2)}
+
+
+def test_whole_rows_stay_where_they_were_read(spark, monkeypatch):
+    """Only arrival numbers of repeats reach the rows; beyond the limit a join gives the same rows."""
+    df = _rows(spark, [(k, "AB"[k % 2], T0 if k < 90 else T1, float(k)) for k in range(100)])
+    few = cleaning.keep_first_per_key(df)
+    assert "Exchange hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    monkeypatch.setattr(cleaning, "REPEATS_LIMIT", 10)
+    many = cleaning.keep_first_per_key(df)
+    assert sorted(r.seq for r in few.collect()) == sorted(r.seq for r in many.collect()) == [0, 1, 90, 91]
