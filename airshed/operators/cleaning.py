@@ -13,7 +13,7 @@ repeats are then sent to the rows, so whole rows stay where they were read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.frames import one_row, written
@@ -66,6 +66,14 @@ def sort_series(df: DataFrame, key: str | None = "station_id", ts: str = "ts") -
     return df.orderBy(*cols)
 
 
+def _join_listed(df: DataFrame, value: Column, listed: DataFrame, n: int, how: str) -> DataFrame:
+    """Semi or anti join of ``df`` by ``value`` with the ``n`` numbers of ``listed``, which go packed to every task."""
+    part = lambda x: F.pmod(F.xxhash64(x), F.lit(n // REPEATS_PER_ROW + 1))
+    number = F.col(listed.columns[0])
+    packed = listed.groupBy(part(number).alias("_part")).agg(F.collect_list(number).alias("_listed"))
+    return df.join(F.broadcast(packed), (part(value) == F.col("_part")) & F.array_contains("_listed", value), how)
+
+
 def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
     """One row per key: the one with the smallest ``order``; null keys are equal.
 
@@ -80,9 +88,7 @@ def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
     n = later.count()
     if n > REPEATS_LIMIT:
         return df.join(later, order, "left_anti")
-    part = F.pmod(F.xxhash64(order), F.lit(n // REPEATS_PER_ROW + 1))
-    packed = later.groupBy(part.alias("_part")).agg(F.collect_list(order).alias("_later"))
-    return df.join(F.broadcast(packed), (part == F.col("_part")) & F.array_contains("_later", F.col(order)), "left_anti")
+    return _join_listed(df, F.col(order), later, n, "left_anti")
 
 
 def null_negatives(df: DataFrame, columns=None) -> DataFrame:
@@ -113,26 +119,27 @@ def clean_series(raw: DataFrame) -> DataFrame:
 def cleaning_report(raw: DataFrame, order: str = ORDER, key=KEY) -> DataFrame:
     """One row of counts: raw rows, invalid times, exact and key repeats, rows kept.
 
-    Exact copies collapse in a first aggregate over all columns but ``seq``;
-    a second aggregate over the key counts the distinct versions of each key.
-    Both combine map-side, so large groups of copies never meet in one task.
+    Rows are counted per key first.  Only rows whose key occurs more than once can be copies, so
+    only these are compared in all columns but ``seq``.  They are picked by a hash of their key; a
+    row picked by a chance match has no copy and changes no count.  All counts combine map-side,
+    so large groups of copies never meet in one task.
     """
     data_cols = [c for c in raw.columns if c != order]
     valid = drop_invalid_timestamps(raw)
-    versions = valid.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.groupBy(*key).agg(F.sum("_copies").alias("_rows"),
-                                         F.count(F.lit(1)).alias("_versions"))
-    kept = per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_valid"),
-        F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("_versions"),
-        F.count(F.lit(1)).alias("final_rows"))
+    per_key = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = written(per_key.where("_rows > 1").select(F.xxhash64(*key).alias("_key")), "repeated-keys")
+    n = repeated.count()
+    picked = valid if n > REPEATS_LIMIT else _join_listed(valid, F.xxhash64(*key), repeated, n, "left_semi")
+    versions = picked.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = versions.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("exact_duplicates"))
+    kept = per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_valid"),
+                       F.count(F.lit(1)).alias("final_rows"))
     totals = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
                      F.count_if(F.col("ts").isNull()).alias("invalid_timestamps"))
-    row = one_row(totals, kept)
+    row = one_row(totals, kept, copies)
     return row.select(
-        "raw_rows", "invalid_timestamps",
-        (F.col("_valid") - F.col("_versions")).alias("exact_duplicates"),
-        (F.col("_versions") - F.col("final_rows")).alias("logical_duplicates"),
+        "raw_rows", "invalid_timestamps", "exact_duplicates",
+        (F.col("_valid") - F.col("exact_duplicates") - F.col("final_rows")).alias("logical_duplicates"),
         "final_rows",
         (F.col("raw_rows") - F.col("final_rows")).alias("rows_removed"))
 

@@ -45,7 +45,8 @@ def _numbered(df: DataFrame) -> DataFrame:
                      F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
     blocks = df.select(*[F.col(c).alias(f"_at{k}") for k, c in enumerate(place)]).distinct()
     blocks = blocks.withColumn("_block", F.row_number().over(Window.orderBy("_at0", "_at1")).cast("long"))
-    return rows.join(blocks, ["_at0", "_at1"]).select(
+    # One row per piece of a file is sent to the readings' tasks, so the text itself stays where it was read.
+    return rows.join(F.broadcast(blocks), ["_at0", "_at1"]).select(
         *[F.col(f"`{c}`") for c in df.columns], (F.col("_block") * (1 << 33) + F.col("_row")).cast("string").alias("seq"))
 
 
