@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.frames import written
 from airshed.operators.quantiles import group_quantiles
 from airshed.operators.spatial import ID, station_distances
 
@@ -32,6 +33,7 @@ def daily_ratios(clean: DataFrame, stations: DataFrame, value: str = "pm25", max
     """
     days = group_quantiles(clean.join(stations.select(ID), ID, "left_semi").withColumn("date", F.to_date("ts")),
                            [ID, "date"], value, [0.5], ["level"], bound=bound).select(ID, "date", "level")
+    days = written(days, "daily-levels")  # one row per station and day, read several times below
     pairs = station_distances(stations, max_km=max_km)
     near = pairs.select(F.explode(F.array(F.struct(F.col("station_a").alias(ID), F.col("station_b").alias("other")),
                                           F.struct(F.col("station_b").alias(ID), F.col("station_a").alias("other")))).alias("p")).select("p.*")

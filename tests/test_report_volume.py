@@ -1,8 +1,10 @@
 """Jobs move no more of the readings than they need to."""
 
+import re
 from datetime import datetime, timedelta
 
 
+from airshed.operators import quantiles
 from airshed.operators.cleaning import cleaning_report
 from airshed.schema import CSV_COLUMNS, READINGS
 from airshed.sources.csv import scan_csv
@@ -22,6 +24,13 @@ def test_report_compares_whole_rows_of_repeated_keys_only(spark):
     assert tuple(report.first()) == (25, 1, 2, 1, 21, 4)
 
 
+def test_many_small_groups_need_no_ranking(spark):
+    df = spark.range(3000).select((F.col("id") % 1000).alias("g"), F.col("id").cast("double").alias("v"))
+    small = quantiles.group_quantiles(df, ["g"], "v", [0.5], ["middle"], small_rows=1000)
+    assert "percentile" in _plan(small)
+    assert small.where("middle != g + 1000 OR _n != 3").count() == 0
+
+
 def test_landed_text_is_numbered_where_it_is_read(spark, tmp_path):
     for k in range(3):
         (tmp_path / f"{k}.csv").write_text("StationId,Datetime,PM2.5\n" + "".join(f"S{k},2024-01-01 0{h}:00:00,{h}\n" for h in range(4)))
