@@ -173,6 +173,24 @@ def _anchor(c: str, pos: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v")))
 
 
+def _nearest(anchors, pos: str, window) -> dict[str, Column]:
+    """Position and value of the nearest non-null at or before, and at or after, each row of ``window``.
+
+    Looking ahead with ``IGNORE NULLS`` needs no second sort in descending order, so a
+    window task sorts and holds its rows once.
+    """
+    running = window.rowsBetween(UNB, CUR)
+    out = {}
+    for c in anchors:
+        name = f"`{c}`"
+        at = f"CASE WHEN {name} IS NOT NULL THEN `{pos}` END"
+        out[f"_prev_pos__{c}"] = F.last(F.expr(at), ignorenulls=True).over(running)
+        out[f"_prev_val__{c}"] = F.last(c, ignorenulls=True).over(running)
+        out[f"_next_pos__{c}"] = F.coalesce(F.expr(at), F.expr(f"lead({at}) IGNORE NULLS").over(window))
+        out[f"_next_val__{c}"] = F.coalesce(F.col(c), F.expr(f"lead({name}) IGNORE NULLS").over(window))
+    return out
+
+
 def _flag(expr: Column) -> Column:
     return F.coalesce(expr.cast("boolean"), F.lit(False))
 
@@ -180,7 +198,6 @@ def _flag(expr: Column) -> Column:
 def _single_pass(df, key, order, anchors, leads, lags, runs) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*order)
     running = w.rowsBetween(UNB, CUR)
-    rev = Window.partitionBy(key).orderBy(F.col("_pos").desc()).rowsBetween(UNB, CUR)
     step1 = {"_pos": F.row_number().over(w),
              "_len": F.count(F.lit(1)).over(Window.partitionBy(key))}
     for c, k in leads:
@@ -190,9 +207,7 @@ def _single_pass(df, key, order, anchors, leads, lags, runs) -> DataFrame:
     for name, expr in runs:
         step1[f"_flag__{name}"] = _flag(expr)
     out = df.withColumns(step1)
-    step2 = {}
-    for c in anchors:
-        step2[f"_pa__{c}"] = F.last(_anchor(c, "_pos"), ignorenulls=True).over(running)
+    step2 = _nearest(anchors, "_pos", w)
     for name, _ in runs:
         f = F.col(f"_flag__{name}")
         step2[f"_start__{name}"] = F.when(
@@ -202,16 +217,8 @@ def _single_pass(df, key, order, anchors, leads, lags, runs) -> DataFrame:
     if runs:
         out = out.withColumns({f"_run__{name}": F.sum(f"_start__{name}").over(running).cast("bigint")
                                for name, _ in runs})
-    if anchors:
-        out = out.withColumns({f"_na__{c}": F.last(_anchor(c, "_pos"), ignorenulls=True).over(rev)
-                               for c in anchors})
-        out = out.withColumns({
-            **{f"_prev_pos__{c}": F.col(f"_pa__{c}.p").cast("bigint") for c in anchors},
-            **{f"_prev_val__{c}": F.col(f"_pa__{c}.v") for c in anchors},
-            **{f"_next_pos__{c}": F.col(f"_na__{c}.p").cast("bigint") for c in anchors},
-            **{f"_next_val__{c}": F.col(f"_na__{c}.v") for c in anchors},
-        })
-    return out.withColumns({"_pos": F.col("_pos").cast("bigint"), "_len": F.col("_len").cast("bigint")})
+    places = ["_pos", "_len", *[f"_{side}_pos__{c}" for c in anchors for side in ("prev", "next")]]
+    return out.withColumns({c: F.col(c).cast("bigint") for c in places})
 
 
 def _max_k(pairs) -> dict[str, int]:
@@ -225,7 +232,6 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
     part = [key, "_chunk"]
     wb = Window.partitionBy(*part).orderBy(*order)
     running = wb.rowsBetween(UNB, CUR)
-    rev = Window.partitionBy(*part).orderBy(F.col("_rn").desc()).rowsBetween(UNB, CUR)
     lead_k, lag_k = _max_k(leads), _max_k(lags)
 
     s1 = {"_rn": F.row_number().over(wb), "_cnt": F.count(F.lit(1)).over(Window.partitionBy(*part))}
@@ -302,17 +308,11 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
     chunks = chunks.select(*keep)
 
     # Local running columns over the rows.
-    s2 = {}
-    for c in anchors:
-        s2[f"_pl__{c}"] = F.last(_anchor(c, "_rn"), ignorenulls=True).over(running)
-    if s2:
-        local = local.withColumns(s2)
+    if anchors:
+        local = local.withColumns(_nearest(anchors, "_rn", wb))
     if runs:
         local = local.withColumns({f"_lcum__{name}": F.sum(f"_lchg__{name}").over(running)
                                    for name, _ in runs})
-    if anchors:
-        local = local.withColumns({f"_nl__{c}": F.last(_anchor(c, "_rn"), ignorenulls=True).over(rev)
-                                   for c in anchors})
 
     side = F.broadcast(chunks) if n_chunks <= CHUNK_TABLE_BROADCAST_LIMIT else chunks
     side = side.withColumnsRenamed({c: f"_of__{c}" for c in part})
@@ -322,12 +322,10 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
     out = local.join(side, same, "inner").drop(*[f"_of__{c}" for c in part])
     final = {"_pos": (F.col("_off") + F.col("_rn")).cast("bigint"), "_len": F.col("_len").cast("bigint")}
     for c in anchors:
-        pl, nl = F.col(f"_pl__{c}"), F.col(f"_nl__{c}")
-        cp, cn = F.col(f"_cp__{c}"), F.col(f"_cn__{c}")
-        final[f"_prev_pos__{c}"] = F.when(pl.isNotNull(), F.col("_off") + pl["p"]).otherwise(cp["p"]).cast("bigint")
-        final[f"_prev_val__{c}"] = F.when(pl.isNotNull(), pl["v"]).otherwise(cp["v"])
-        final[f"_next_pos__{c}"] = F.when(nl.isNotNull(), F.col("_off") + nl["p"]).otherwise(cn["p"]).cast("bigint")
-        final[f"_next_val__{c}"] = F.when(nl.isNotNull(), nl["v"]).otherwise(cn["v"])
+        for side, carried in (("prev", F.col(f"_cp__{c}")), ("next", F.col(f"_cn__{c}"))):
+            here = F.col(f"_{side}_pos__{c}")
+            final[f"_{side}_pos__{c}"] = F.coalesce(F.col("_off") + here, carried["p"]).cast("bigint")
+            final[f"_{side}_val__{c}"] = F.when(here.isNotNull(), F.col(f"_{side}_val__{c}")).otherwise(carried["v"])
     for c, k in leads:
         final[f"_lead{k}__{c}"] = F.when(
             F.col("_rn") + k <= F.col("_cnt"), F.col(f"_llead{k}__{c}")

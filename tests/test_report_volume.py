@@ -4,7 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 
-from airshed.operators import quantiles
+from airshed.operators import interpolation, quantiles
 from airshed.operators.cleaning import cleaning_report
 from airshed.schema import CSV_COLUMNS, READINGS
 from airshed.sources.csv import scan_csv
@@ -24,6 +24,14 @@ def test_report_compares_whole_rows_of_repeated_keys_only(spark):
     assert tuple(report.first()) == (25, 1, 2, 1, 21, 4)
 
 
+def test_gaps_are_filled_with_one_sort_of_the_series(spark):
+    rows = [(i, "A", START + timedelta(hours=i), None if i % 4 else float(i)) for i in range(9)]
+    df = spark.createDataFrame(rows, "seq long, station_id string, ts timestamp_ntz, pm25 double")
+    filled = interpolation.interpolate_limited(df)
+    assert len(re.findall(r"\bSort \[", _plan(filled))) == 1
+    assert [r["pm25_filled"] for r in filled.orderBy("ts").collect()] == [float(i) for i in range(9)]
+
+
 def test_many_small_groups_need_no_ranking(spark):
     df = spark.range(3000).select((F.col("id") % 1000).alias("g"), F.col("id").cast("double").alias("v"))
     small = quantiles.group_quantiles(df, ["g"], "v", [0.5], ["middle"], small_rows=1000)
