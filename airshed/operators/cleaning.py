@@ -5,10 +5,11 @@ every column but the arrival number ``seq``), then repeats of the key
 (station, time); the first arrival always wins, even when its values are null
 or negative.  Only then are negative pollutant values set to null.
 
-Keeping the first arrival per key is a narrow ``groupBy`` for the smallest
-``seq`` per key, combined map-side: even a key repeated in a third of all rows
-costs one small partial row per partition.  Only the arrival numbers of later
-repeats are then sent to the rows, so whole rows stay where they were read.
+Repeats are looked for among few rows only: a narrow ``groupBy`` counts hashes of
+the keys, combined map-side, so even a key repeated in a third of all rows costs
+one small partial row per partition.  Rows whose hash occurs once have no repeat.
+Only the arrival numbers of later repeats are then sent to the rows, so whole rows
+stay where they were read.
 """
 
 from __future__ import annotations
@@ -74,17 +75,43 @@ def _join_listed(df: DataFrame, value: Column, listed: DataFrame, n: int, how: s
     return df.join(F.broadcast(packed), (part(value) == F.col("_part")) & F.array_contains("_listed", value), how)
 
 
+def repeated_rows(df: DataFrame, key=KEY, counted: Column | None = None) -> DataFrame:
+    """Rows whose key occurs more than once; null parts of a key are equal.
+
+    Keys are counted by their hash, the only column that moves.  A rare row may be picked by a chance
+    match, so callers still compare the keys themselves.  ``counted`` is evaluated, and not null, in every row.
+    """
+    hashed = F.xxhash64(*key)
+    counts = df.groupBy(hashed.alias("_key")).agg(F.count(F.lit(1) if counted is None else counted).alias("_rows"))
+    repeated = written(counts.where("_rows > 1").select("_key"), "repeated-keys")
+    n = repeated.count()
+    if n > REPEATS_LIMIT:
+        return df.join(repeated, hashed == F.col("_key"), "left_semi")
+    return _join_listed(df, hashed, repeated, n, "left_semi")
+
+
+def repeat_counts(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
+    """One row: ``exact_duplicates`` of earlier rows in all columns but ``order``, and ``logical_duplicates`` of the key alone.
+
+    Only rows whose key repeats are compared in full.  All counts combine map-side, so large groups
+    of copies never meet in one task.
+    """
+    versions = repeated_rows(df, key).groupBy(*[c for c in df.columns if c != order]).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = versions.groupBy(*key).agg(F.sum(F.col("_copies") - 1).alias("_exact"), (F.count(F.lit(1)) - 1).alias("_logical"))
+    return keys.agg(*[F.coalesce(F.sum(f"_{kind}"), F.lit(0)).cast("bigint").alias(f"{kind}_duplicates") for kind in ("exact", "logical")])
+
+
 def keep_first_per_key(df: DataFrame, key=KEY, order: str = ORDER) -> DataFrame:
     """One row per key: the one with the smallest ``order``; null keys are equal.
 
-    ``order`` must be unique and filled (an arrival number); a null raises.  The smallest value per key
-    comes from a narrow hash aggregate that Spark combines map-side, so a key repeated in a large
-    share of the rows costs one partial row per partition.  The arrival numbers of all other rows
-    are found and written at once; dropping them moves no whole row, unless they are very many.
+    ``order`` must be unique and filled (an arrival number); a null raises.  Keys and arrival numbers of
+    repeated rows are written at once, and the smallest number per key is found among them.  Dropping
+    the other rows moves no whole row, unless they are very many.
     """
     arrival = F.coalesce(F.col(order), F.raise_error(F.lit(f"{order} must not be null: it tells repeats apart")).cast(df.schema[order].dataType))
-    first = df.groupBy(*key).agg(F.min(arrival).alias(order)).select(order)
-    later = written(df.select(order).join(first, order, "left_anti"), "later-arrivals")
+    repeated = written(repeated_rows(df.select(*key, order), key, arrival), "repeated-rows")
+    first = repeated.groupBy(*key).agg(F.min(order).alias(order)).select(order)
+    later = written(repeated.select(order).join(first, order, "left_anti"), "later-arrivals")
     n = later.count()
     if n > REPEATS_LIMIT:
         return df.join(later, order, "left_anti")
@@ -119,29 +146,15 @@ def clean_series(raw: DataFrame) -> DataFrame:
 def cleaning_report(raw: DataFrame, order: str = ORDER, key=KEY) -> DataFrame:
     """One row of counts: raw rows, invalid times, exact and key repeats, rows kept.
 
-    Rows are counted per key first.  Only rows whose key occurs more than once can be copies, so
-    only these are compared in all columns but ``seq``.  They are picked by a hash of their key; a
-    row picked by a chance match has no copy and changes no count.  All counts combine map-side,
-    so large groups of copies never meet in one task.
+    Only rows whose key occurs more than once are compared, as told at ``repeat_counts``.
     """
-    data_cols = [c for c in raw.columns if c != order]
-    valid = drop_invalid_timestamps(raw)
-    per_key = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = written(per_key.where("_rows > 1").select(F.xxhash64(*key).alias("_key")), "repeated-keys")
-    n = repeated.count()
-    picked = valid if n > REPEATS_LIMIT else _join_listed(valid, F.xxhash64(*key), repeated, n, "left_semi")
-    versions = picked.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = versions.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("exact_duplicates"))
-    kept = per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_valid"),
-                       F.count(F.lit(1)).alias("final_rows"))
     totals = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
                      F.count_if(F.col("ts").isNull()).alias("invalid_timestamps"))
-    row = one_row(totals, kept, copies)
+    row = one_row(totals, repeat_counts(drop_invalid_timestamps(raw), key, order))
+    removed = F.col("invalid_timestamps") + F.col("exact_duplicates") + F.col("logical_duplicates")
     return row.select(
-        "raw_rows", "invalid_timestamps", "exact_duplicates",
-        (F.col("_valid") - F.col("exact_duplicates") - F.col("final_rows")).alias("logical_duplicates"),
-        "final_rows",
-        (F.col("raw_rows") - F.col("final_rows")).alias("rows_removed"))
+        "raw_rows", "invalid_timestamps", "exact_duplicates", "logical_duplicates",
+        (F.col("raw_rows") - removed).alias("final_rows"), removed.alias("rows_removed"))
 
 
 def _unpivot_counts(row: DataFrame, names: list[str], fields: dict[str, str],

@@ -1,13 +1,19 @@
 """Jobs move no more of the readings than they need to."""
 
+import glob
 import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from airshed.operators import interpolation, quantiles
+from airshed.functions.frames import written
+from airshed.operators import audit, cleaning, interpolation, quantiles, sequence
 from airshed.operators.cleaning import cleaning_report
+from airshed.plans.alerts import run_risk_warnings
+from airshed.plans.forecast import run_pm25_forecast
+from airshed.plans.inputs import load_series
 from airshed.schema import CSV_COLUMNS, READINGS
+from airshed.session import run_dir, work_dir
 from airshed.sources.csv import scan_csv
 
 START = datetime(2024, 1, 1)
@@ -51,3 +57,12 @@ def test_landed_text_is_numbered_where_it_is_read(spark, tmp_path):
         assert [(r["station_id"], r["pm25"]) for r in landed.orderBy("seq").collect()] == [(f"S{k}", float(h)) for k in range(3) for h in range(4)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_repeats_are_looked_for_among_rows_of_repeated_keys_only(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(cleaning, "written", lambda df, name: kept.setdefault(name, written(df, name)))
+    rows = [(k, "A", START + timedelta(hours=k % 18), float(k)) for k in range(20)]
+    first = cleaning.keep_first_per_key(spark.createDataFrame(rows, "seq long, station_id string, ts timestamp_ntz, pm25 double"))
+    assert sorted(r.seq for r in first.collect()) == list(range(18))
+    assert sorted(r.seq for r in kept["repeated-rows"].collect()) == [0, 1, 18, 19]
