@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.frames import one_row
+from airshed.operators.cleaning import repeat_counts
 from airshed.schema import MEASURES, checked_pollutants
 
 
@@ -40,26 +42,20 @@ def reconcile_values(raw: DataFrame, clean: DataFrame, key: str = "seq", columns
 def audit_table(df: DataFrame, source: str, order: str = "seq", station: str = "station_id", ts: str = "ts") -> DataFrame:
     """One audit row: rows, repeats, invalid times, negatives, missing PM2.5, stations, range.
 
-    Rows are grouped by all their values, then by (station, time), then by station.  Each step
-    works on what the one before it counted, so no row is copied for the sake of a distinct count.
+    Rows are counted per station.  Only those whose (station, time) repeats are compared with each other.
     """
-    data = [c for c in df.columns if c != order]
-    negatives = sum((F.coalesce((F.col(c) < 0).cast("int"), F.lit(0)) for c in checked_pollutants(data)), F.lit(0))
-    versions = df.groupBy(*data).agg(F.count(F.lit(1)).alias("_rows")).select(
-        station, ts, "_rows", (negatives * F.col("_rows")).alias("_negative"),
-        F.when(F.col("pm25").isNull(), F.col("_rows")).otherwise(0).alias("_missing"))
-    totals = [F.sum(c).alias(c) for c in ("_rows", "_negative", "_missing")]
-    keys = versions.groupBy(station, ts).agg(*totals, F.count(F.lit(1)).alias("_versions"))
-    stations = keys.groupBy(station).agg(
-        *totals, F.sum("_versions").alias("_versions"), F.count(F.lit(1)).alias("_keys"),
-        F.sum(F.when(F.col(ts).isNull(), F.col("_rows")).otherwise(0)).alias("_invalid"), F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    negatives = sum((F.coalesce((F.col(c) < 0).cast("int"), F.lit(0)) for c in checked_pollutants([c for c in df.columns if c != order])), F.lit(0))
+    stations = df.groupBy(station).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col(ts).isNull()).alias("_invalid"), F.sum(negatives).alias("_negative"),
+        F.count_if(F.col("pm25").isNull()).alias("_missing"), F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return stations.agg(
-        total("_rows").alias("rows"), (total("_rows") - total("_versions")).alias("duplicate_rows"),
-        (total("_rows") - total("_keys")).alias("key_duplicates"), total("_invalid").alias("invalid_timestamps"),
-        total("_negative").alias("negative_values"), total("_missing").alias("missing_pm25"),
-        F.count(station).alias("stations"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
-    ).select(F.lit(source).alias("source"), "*")
+    totals = stations.agg(
+        total("_rows").alias("rows"), total("_invalid").alias("invalid_timestamps"), total("_negative").alias("negative_values"),
+        total("_missing").alias("missing_pm25"), F.count(station).alias("stations"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"))
+    return one_row(totals, repeat_counts(df, (station, ts), order)).select(
+        F.lit(source).alias("source"), "rows", F.col("exact_duplicates").alias("duplicate_rows"),
+        (F.col("exact_duplicates") + F.col("logical_duplicates")).alias("key_duplicates"), "invalid_timestamps",
+        "negative_values", "missing_pm25", "stations", "first_ts", "last_ts")
 
 
 def raw_clean_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:

@@ -66,3 +66,10 @@ def test_repeats_are_looked_for_among_rows_of_repeated_keys_only(spark, monkeypa
     first = cleaning.keep_first_per_key(spark.createDataFrame(rows, "seq long, station_id string, ts timestamp_ntz, pm25 double"))
     assert sorted(r.seq for r in first.collect()) == list(range(18))
     assert sorted(r.seq for r in kept["repeated-rows"].collect()) == [0, 1, 18, 19]
+
+
+def test_audit_compares_rows_of_repeated_keys_only(spark):
+    rows = [(1, "A", START, -1.0), (2, "A", START, -1.0), (3, "A", START, None), (4, None, None, 2.0), (5, None, None, 2.0), (6, "B", START, 2.0)]
+    table = audit.audit_table(spark.createDataFrame(rows, "seq long, station_id string, ts timestamp_ntz, pm25 double"), "raw")
+    assert "LeftSemi" in _plan(table)
+    assert tuple(table.first()) == ("raw", 6, 2, 3, 2, 2, 1, 2, START, START)
