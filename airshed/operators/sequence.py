@@ -16,9 +16,9 @@ So no chunk holds more than twice that, unless one point in time does, however
 unevenly the rows lie in time.  Windows run per (station, chunk), and a
 small per-chunk table (one row per chunk: row count, first and last non-null
 anchors, the first and last k values, run-flag ends) is scanned with windows
-partitioned by station and joined back to stitch chunk borders.  The per-chunk
-table has about ``rows / rows_per_chunk + stations`` rows, so the stitching
-never sees the rows themselves.
+partitioned by station and joined back to stitch chunk borders.  Only the rows of
+large stations are read for that table, which has about ``rows / rows_per_chunk`` rows,
+so the stitching never sees the rows themselves.
 
 Output columns added to the input:
 
@@ -120,12 +120,12 @@ class _Cuts:
     n_chunks: int
 
     def label(self, df: DataFrame, ts: str) -> DataFrame:
-        """Add ``_chunk``, which rises with time; stations of modest size are one chunk."""
+        """Add ``_chunk``, which rises with time; it is null for stations of modest size, which are not cut."""
         us = epoch_micros(F.col(ts))
         rows = _bucketed(df, self.key, us, self.dense).join(F.broadcast(self.hot.withColumn("_hot", F.lit(True))), self.key, "left")
         rows = join_small(rows, self.chunks, [self.key, "_bucket"], "left")
         lost = F.raise_error(F.lit("sizing lacks times of the series")).cast("long")
-        chunk = F.when(F.col("_hot") & us.isNotNull(), F.coalesce("_chunk", lost)).otherwise(F.lit(0).cast("long"))
+        chunk = F.when(F.col("_hot"), F.when(us.isNotNull(), F.coalesce("_chunk", lost)).otherwise(F.lit(0).cast("long")))
         return rows.select(*df.columns, chunk.alias("_chunk"))
 
 
@@ -150,7 +150,7 @@ def _cut_series(src: DataFrame, key: str, ts: str, rows_per_chunk: int) -> _Cuts
     times = src.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, epoch_micros(F.col(ts)).alias("_us"))
     sizes = times.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     large = F.col("_n") > rows_per_chunk
-    summary = sizes.agg(F.count_if(large).alias("hot"), F.count(F.lit(1)).alias("stations"), F.sum(F.when(large, F.col("_n"))).alias("rows")).first()
+    summary = sizes.agg(F.count_if(large).alias("hot"), F.sum(F.when(large, F.col("_n"))).alias("rows")).first()
     if not summary["hot"]:
         return None
     work_dir(src.sparkSession)
@@ -166,7 +166,7 @@ def _cut_series(src: DataFrame, key: str, ts: str, rows_per_chunk: int) -> _Cuts
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(UNB, -1)
     chunk = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / rows_per_chunk).cast("long")
     return _Cuts(key, hot, dense, counts.select(key, "_bucket", chunk.alias("_chunk")),
-                 summary["stations"] + summary["rows"] // rows_per_chunk + summary["hot"])
+                 summary["rows"] // rows_per_chunk + summary["hot"])
 
 
 def _anchor(c: str, pos: str) -> Column:
@@ -244,7 +244,7 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
         s1[f"_lchg__{name}"] = F.when(_flag(expr) != F.lag(_flag(expr), 1).over(wb), 1).otherwise(0)
     local = rows.withColumns(s1)
 
-    # Per-chunk summary, one row per (station, chunk).
+    # Per-chunk summary, one row per chunk of a large station.
     aggs = [F.count(F.lit(1)).alias("_ccount")]
     for c in anchors:
         aggs.append(F.max(_anchor(c, "_rn")).alias(f"_la__{c}"))
@@ -261,7 +261,7 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
         aggs.append(F.min(F.struct(F.col("_rn").alias("r"), f.alias("f")))["f"].alias(f"_ff__{name}"))
         aggs.append(F.max(F.struct(F.col("_rn").alias("r"), f.alias("f")))["f"].alias(f"_lf__{name}"))
         aggs.append(F.sum(f"_lchg__{name}").alias(f"_chg__{name}"))
-    chunks = local.groupBy(*part).agg(*aggs)
+    chunks = rows.where(F.col("_chunk").isNotNull()).withColumns(s1).groupBy(*part).agg(*aggs)
 
     wc = Window.partitionBy(key).orderBy("_chunk")
     before = wc.rowsBetween(UNB, -1)
@@ -315,16 +315,13 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
                                    for name, _ in runs})
 
     side = F.broadcast(chunks) if n_chunks <= CHUNK_TABLE_BROADCAST_LIMIT else chunks
-    side = side.withColumnsRenamed({c: f"_of__{c}" for c in part})
-    same = F.lit(True)
-    for c in part:  # a missing station is a series of its own, as in the single pass
-        same = same & F.col(c).eqNullSafe(F.col(f"_of__{c}"))
-    out = local.join(side, same, "inner").drop(*[f"_of__{c}" for c in part])
-    final = {"_pos": (F.col("_off") + F.col("_rn")).cast("bigint"), "_len": F.col("_len").cast("bigint")}
+    out = local.join(side, part, "left")  # a station that was not cut has no borders to stitch
+    off = F.coalesce("_off", F.lit(0))
+    final = {"_pos": (off + F.col("_rn")).cast("bigint"), "_len": F.coalesce("_len", "_cnt").cast("bigint")}
     for c in anchors:
         for side, carried in (("prev", F.col(f"_cp__{c}")), ("next", F.col(f"_cn__{c}"))):
             here = F.col(f"_{side}_pos__{c}")
-            final[f"_{side}_pos__{c}"] = F.coalesce(F.col("_off") + here, carried["p"]).cast("bigint")
+            final[f"_{side}_pos__{c}"] = F.coalesce(off + here, carried["p"]).cast("bigint")
             final[f"_{side}_val__{c}"] = F.when(here.isNotNull(), F.col(f"_{side}_val__{c}")).otherwise(carried["v"])
     for c, k in leads:
         final[f"_lead{k}__{c}"] = F.when(
@@ -335,6 +332,6 @@ def _chunked_pass(rows, key, order, n_chunks, anchors, leads, lags, runs) -> Dat
             F.col("_rn") > k, F.col(f"_llag{k}__{c}")
         ).otherwise(F.try_element_at(F.col(f"_precede__{c}"), (F.col("_rn") - k - 1).cast("int")))
     for name, _ in runs:
-        final[f"_run__{name}"] = (F.col(f"_sb__{name}") + F.col(f"_fis__{name}")
+        final[f"_run__{name}"] = (F.coalesce(f"_sb__{name}", F.lit(0)) + F.coalesce(f"_fis__{name}", F.lit(1))
                                   + F.col(f"_lcum__{name}")).cast("bigint")
     return out.withColumns(final)

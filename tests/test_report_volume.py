@@ -73,3 +73,9 @@ def test_audit_compares_rows_of_repeated_keys_only(spark):
     table = audit.audit_table(spark.createDataFrame(rows, "seq long, station_id string, ts timestamp_ntz, pm25 double"), "raw")
     assert "LeftSemi" in _plan(table)
     assert tuple(table.first()) == ("raw", 6, 2, 3, 2, 2, 1, 2, START, START)
+
+
+def test_borders_are_stitched_for_large_stations_only(spark):
+    df = spark.range(60).select(F.when(F.col("id") < 50, "large").otherwise("small").alias("station_id"), F.timestamp_seconds(F.col("id") * 90_000).cast("timestamp_ntz").alias("ts"))
+    chunks = sequence._cut_series(df, "station_id", "ts", 20).label(df, "ts").groupBy("station_id").agg(F.count_distinct("_chunk").alias("n")).collect()
+    assert {r.station_id: r.n for r in chunks} == {"large": 3, "small": 0}
