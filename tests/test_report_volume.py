@@ -79,3 +79,9 @@ def test_borders_are_stitched_for_large_stations_only(spark):
     df = spark.range(60).select(F.when(F.col("id") < 50, "large").otherwise("small").alias("station_id"), F.timestamp_seconds(F.col("id") * 90_000).cast("timestamp_ntz").alias("ts"))
     chunks = sequence._cut_series(df, "station_id", "ts", 20).label(df, "ts").groupBy("station_id").agg(F.count_distinct("_chunk").alias("n")).collect()
     assert {r.station_id: r.n for r in chunks} == {"large": 3, "small": 0}
+
+
+def test_forecast_keeps_one_row_per_reading(spark, small_dir):
+    out = run_dir(spark, "forecast-rows")
+    run_pm25_forecast(spark, small_dir, out)
+    assert spark.read.parquet(f"{out}/known").count() == load_series(spark, small_dir).clean.count()
