@@ -15,11 +15,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.frames import join_small, write_all
+from airshed.functions.frames import join_small, write_all, written
+from airshed.functions.stats import row_mean
 from airshed.functions.timecols import epoch_micros
 from airshed.operators.alerts import LIMITS
 from airshed.operators.sequence import series_positions
-from airshed.session import work_dir
 
 WINDOW_HOURS = 6
 RECENT, LONGER = (1, 2, 3, 4, 5), (8, 12, 16, 20, 23)
@@ -58,14 +58,10 @@ def readings_with_outcomes(series: DataFrame, limits: Mapping[str, float] = LIMI
     rows = series_positions(series.select("station_id", "ts", "aqi"), "station_id", "ts", anchors=["aqi"], lags=lags,
                             leads=[("aqi", 1), ("ts", 1)], sizing=sizing)
 
-    def mean(*columns: str) -> Column:
-        seen = F.filter(F.array(*columns), lambda x: x.isNotNull())
-        return F.when(F.size(seen) > 0, F.aggregate(seen, F.lit(0.0), lambda a, x: a + x) / F.size(seen))
-
     later = {"_any": F.col("_lead1__aqi").isNotNull(), **{f"_above{k}": F.col("_lead1__aqi") > limit for k, limit in enumerate(limits.values())}}
     rows = rows.select("station_id", "ts", F.hour("ts").alias("hour"), F.col("_prev_val__aqi").alias("last"),
-                       mean("aqi", *[f"_lag{k}__aqi" for k in RECENT]).alias("recent"),
-                       mean("aqi", *[f"_lag{k}__aqi" for k in (*RECENT, *LONGER)]).alias("longer"),
+                       row_mean("aqi", *[f"_lag{k}__aqi" for k in RECENT]).alias("recent"),
+                       row_mean("aqi", *[f"_lag{k}__aqi" for k in (*RECENT, *LONGER)]).alias("longer"),
                        *[F.when(found, F.col("_lead1__ts")).alias(name) for name, found in later.items()])
     rows = series_positions(rows, "station_id", "ts", anchors=list(later), sizing=sizing)
     soon = {c: F.coalesce(epoch_micros(F.col(f"_next_val__{c}")) - epoch_micros(F.col("ts")) <= hours * 3_600_000_000, F.lit(False)) for c in later}
@@ -105,8 +101,8 @@ def fit_warnings(rows: DataFrame, validation_start: Column, test_start: Column,
     typical = train.agg(*[F.avg(x).alias(g) for g, x in value.items()])
     hourly = join_small(train, shares, "station_id").groupBy("hour").agg(*[F.avg(x - F.col(g)).alias(g) for g, x in value.items()])
     model = WarningModel(shares, typical, hourly, shares.limit(0))  # the weights follow
-    work_dir(spark)
-    ready = _features(known, model, groups).checkpoint()
+    ready = _features(known, model, groups).select(*[f"{kind}_{g}" for g in groups for kind in ("outcome", "features")])
+    ready = written(ready, "warning-features")  # each fit reads its columns several times
     fitted = []
     for g in groups:
         part = ready.where(F.col(f"outcome_{g}").isNotNull()).select(value[g].alias("label"), *[F.col(f"features_{g}")[k].alias(f) for k, f in enumerate(FEATURES)])

@@ -85,3 +85,10 @@ def test_forecast_keeps_one_row_per_reading(spark, small_dir):
     out = run_dir(spark, "forecast-rows")
     run_pm25_forecast(spark, small_dir, out)
     assert spark.read.parquet(f"{out}/known").count() == load_series(spark, small_dir).clean.count()
+
+
+def test_learning_to_warn_copies_no_rows(spark, small_dir):
+    copies = lambda: set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/rdd-*"))
+    before = copies()
+    run_risk_warnings(spark, small_dir)
+    assert copies() == before
