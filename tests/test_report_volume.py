@@ -92,3 +92,16 @@ def test_learning_to_warn_copies_no_rows(spark, small_dir):
     before = copies()
     run_risk_warnings(spark, small_dir)
     assert copies() == before
+
+
+def _hourly(spark, n, columns="v"):
+    at = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("ts")
+    return spark.range(n).select(F.col("id").alias("seq"), F.lit("A").alias("station_id"), at,
+                                 *[F.when(F.col("id") % 4 == 0, F.col("id").cast("double")).alias(c) for c in columns.split()])
+
+
+def test_cut_series_are_dealt_by_rows_and_filled_in_one_window(spark):
+    filled = interpolation.interpolate_columns(_hourly(spark, 400, "v w"), ["v", "w"], rows_per_chunk=20)
+    plan = _plan(filled).split("BroadcastExchange")[0]
+    assert "REPARTITION_BY_NUM" in plan and len(re.findall(r"\bWindow \[", plan)) == 1
+    assert filled.where("v = seq AND w = seq").count() == 397  # the last gap has no end
