@@ -90,9 +90,13 @@ def longest_gaps(runs: DataFrame, k: int = 20, key: str = "station_id") -> DataF
 def pollutant_gaps(series: DataFrame, columns=tuple(GAP_POLLUTANTS), key: str = "station_id",
                    ts: str = "ts", rows_per_chunk: int | None = None,
                    sizing: DataFrame | None = None) -> DataFrame:
-    """Per station and pollutant: nulls, number of null runs, longest run (0 if none)."""
+    """Per station and pollutant: nulls, number of null runs, longest run (0 if none).
+
+    Only whether a value is there matters, so no value leaves the task that read it.
+    """
     cols = list(columns)
-    s = series_positions(series.select(key, ts, *cols), key, ts, anchors=cols,
+    present = [F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) for c in cols]
+    s = series_positions(series.select(key, ts, *present), key, ts, anchors=cols,
                          rows_per_chunk=rows_per_chunk, sizing=sizing)
     aggs = []
     for c in cols:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from airshed.functions.frames import written
-from airshed.operators import audit, cleaning, interpolation, quantiles, sequence
+from airshed.operators import audit, cleaning, gaps, interpolation, quantiles, sequence
 from airshed.operators.cleaning import cleaning_report
 from airshed.plans.alerts import run_risk_warnings
 from airshed.plans.forecast import run_pm25_forecast
@@ -105,3 +105,10 @@ def test_cut_series_are_dealt_by_rows_and_filled_in_one_window(spark):
     plan = _plan(filled).split("BroadcastExchange")[0]
     assert "REPARTITION_BY_NUM" in plan and len(re.findall(r"\bWindow \[", plan)) == 1
     assert filled.where("v = seq AND w = seq").count() == 397  # the last gap has no end
+
+
+def test_gap_counts_move_no_values(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(gaps, "series_positions", lambda df, *a, **kw: moved.append(df) or sequence.series_positions(df, *a, **kw))
+    assert tuple(gaps.pollutant_gaps(_hourly(spark, 41), ["v"]).first()) == ("A", "v", 30, 10, 3)
+    assert dict(moved[0].dtypes)["v"] == "boolean"
