@@ -7,7 +7,7 @@ joined by sort-merge.  Readings never move for the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.frames import join_small, one_row
@@ -67,6 +67,23 @@ def forecast_targets(joined: DataFrame, value: str = "pm25", horizons=HORIZONS,
                     *[F.col(f"_lead{h}__{value}").alias(f"{value}_t_plus_{h}") for h in horizons])
 
 
+def weather_and_targets(readings: DataFrame, weather: DataFrame, value: str = "pm25", horizons=HORIZONS,
+                        key: str = "station_id", ts: str = "ts", bound: DataFrame | None = None,
+                        rows_per_chunk: int | None = None, sizing: DataFrame | None = None) -> DataFrame:
+    """The result of ``forecast_targets`` over ``join_weather``, with the weather kept out of the sort by station.
+
+    The weather rows of an hour are numbered in the order of their measures.  Readings
+    carry that number through the sort, and get the measures afterwards.
+    """
+    order = Window.partitionBy(ts).orderBy(*[F.col(m).asc_nulls_first() for m in WEATHER_MEASURES])
+    w = weather.where(F.col(ts).isNotNull()).select(ts, *WEATHER_MEASURES, F.row_number().over(order).alias("_copy"))
+    bound = weather if bound is None else bound
+    copies = join_small(readings, w.select(ts, "_copy"), ts, "left", bound=bound).select(*readings.columns, "_copy")
+    ahead = forecast_targets(copies, value, horizons, key, ts, ("_copy",), rows_per_chunk, sizing)
+    joined = join_small(ahead, w, [ts, "_copy"], "left", bound=bound)
+    return joined.select(*readings.columns, *WEATHER_MEASURES, *[f"{value}_t_plus_{h}" for h in horizons])
+
+
 def integration_report(master: DataFrame, readings: DataFrame, weather: DataFrame,
                        value: str = "pm25", horizons=HORIZONS) -> DataFrame:
     m = master.agg(F.count(F.lit(1)).alias("rows"),

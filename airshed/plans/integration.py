@@ -24,7 +24,7 @@ def with_weather(s: Series, weather: DataFrame) -> DataFrame:
 
 def master_table(s: Series, weather: DataFrame) -> DataFrame:
     """Clean readings with weather and look-ahead targets."""
-    return integrate.forecast_targets(with_weather(s, weather), sizing=s.sizing)
+    return integrate.weather_and_targets(s.clean, integrate.restrict_weather(weather, s.keys), bound=weather, sizing=s.sizing)
 
 
 def integrate_weather_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:

@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from airshed.functions.frames import written
-from airshed.operators import audit, cleaning, gaps, interpolation, quantiles, sequence
+from airshed.operators import audit, cleaning, gaps, integrate, interpolation, quantiles, sequence
 from airshed.operators.cleaning import cleaning_report
 from airshed.plans.alerts import run_risk_warnings
 from airshed.plans.forecast import run_pm25_forecast
 from airshed.plans.inputs import load_series
-from airshed.schema import CSV_COLUMNS, READINGS
+from airshed.schema import CSV_COLUMNS, READINGS, WEATHER_MEASURES
 from airshed.session import run_dir, work_dir
 from airshed.sources.csv import scan_csv
 
@@ -112,3 +112,19 @@ def test_gap_counts_move_no_values(spark, monkeypatch):
     monkeypatch.setattr(gaps, "series_positions", lambda df, *a, **kw: moved.append(df) or sequence.series_positions(df, *a, **kw))
     assert tuple(gaps.pollutant_gaps(_hourly(spark, 41), ["v"]).first()) == ("A", "v", 30, 10, 3)
     assert dict(moved[0].dtypes)["v"] == "boolean"
+
+
+def test_weather_measures_stay_out_of_the_sort_by_station(spark, monkeypatch):
+    """Repeated weather hours, one of them with nulls, and hours without weather."""
+    readings = _hourly(spark, 12, "pm25")
+    hours = [0, 1, 1, 1, 4, 4, 8]
+    rows = [(START.replace(year=1970) + timedelta(hours=h), *[None if (h + i + k) % 5 == 0 else float((7 * i + k) % 4) for k in range(len(WEATHER_MEASURES))])
+            for i, h in enumerate(hours)]
+    weather = spark.createDataFrame(rows, "ts timestamp_ntz, " + ", ".join(f"{m} double" for m in WEATHER_MEASURES))
+    sorted_columns = []
+    monkeypatch.setattr(integrate, "series_positions", lambda df, *a, **kw: sorted_columns.append(df.columns) or sequence.series_positions(df, *a, **kw))
+    found = integrate.weather_and_targets(readings, weather)
+    assert not set(sorted_columns[0]) & set(WEATHER_MEASURES)
+    plain = integrate.forecast_targets(integrate.join_weather(readings, weather))
+    assert found.columns == plain.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
