@@ -27,6 +27,9 @@ from airshed.session import work_dir
 ID, LAT, LON = "station_id", "latitude", "longitude"
 REGISTRY_COLUMNS = [ID, "station_name", "city", "state", LAT, LON]
 
+# Most distances around the median that are looked at one by one.
+MEDIAN_LISTED = 100_000
+
 
 class MissingSpatialMetadataError(ValueError):
     """The registry is unusable for spatial work, or observed ids lack metadata."""
@@ -332,6 +335,40 @@ def spatial_features(stations: DataFrame, series: DataFrame, radius_km: float =
             "distances": distances, "report": report}
 
 
+def median_distance(distances: DataFrame, listed: int = MEDIAN_LISTED) -> float | None:
+    """Exact median of ``distance_km``; None without pairs.
+
+    Pairs are counted per kilometre (at most half the Earth's girth), and around the middle per
+    metre, millimetre and micrometre, until at most ``listed`` are left to look at one by one.  The
+    counts combine where the pairs are made, so pairs neither move nor are kept, however many there are.
+    """
+    d, below, middle = F.col("distance_km"), 0, None
+    for parts_per_km in (1, 10 ** 3, 10 ** 6, 10 ** 9, None):
+        place = d if parts_per_km is None else F.floor(d * parts_per_km)
+        counts = sorted(tuple(row) for row in distances.groupBy(place.alias("_place")).agg(F.count(F.lit(1)).alias("_n")).collect())
+        if middle is None:
+            n = sum(c for _, c in counts)
+            if not n:
+                return None
+            middle = ((n - 1) // 2, n // 2)
+        ends = []
+        for rank in middle:
+            start = below
+            for at, c in counts:
+                if rank < start + c:
+                    break
+                start += c
+            ends.append((at, start, start + c))
+        (low, start, _), (high, _, end) = ends
+        if parts_per_km is None:
+            return (low + high) / 2
+        distances, below = distances.where(place.between(low, high)), start
+        if end - start <= listed:
+            break
+    values = sorted(row[0] for row in distances.select(d).collect())
+    return sum(values[rank - below] for rank in middle) / 2
+
+
 def spatial_report(stations: DataFrame, violations: DataFrame, unmatched: DataFrame,
                    features: DataFrame, distances: DataFrame, radius_km: float = 5.0) -> DataFrame:
     reg = stations.agg(F.count_distinct(F.col(ID)).alias("registry_ids"))
@@ -344,14 +381,9 @@ def spatial_report(stations: DataFrame, violations: DataFrame, unmatched: DataFr
                         F.min("nearby_station_count").alias("min_nearby_count"),
                         F.max("nearby_station_count").alias("max_nearby_count"),
                         F.avg("nearby_station_count").alias("mean_nearby_count"))
-    from airshed.operators.quantiles import needs_rank, with_quantiles
-
-    d = [F.min("distance_km").alias("min_distance_km"), F.max("distance_km").alias("max_distance_km"),
-         F.avg("distance_km").alias("mean_distance_km")]
-    if not needs_rank(distances):
-        dist = distances.agg(*d, F.percentile("distance_km", 0.5).alias("median_distance_km"))
-    else:
-        dist = with_quantiles(distances.agg(*d), distances, [], "distance_km", [0.5], ["median_distance_km"])
+    dist = distances.agg(F.min("distance_km").alias("min_distance_km"), F.max("distance_km").alias("max_distance_km"),
+                         F.avg("distance_km").alias("mean_distance_km"),
+                         F.lit(median_distance(distances)).cast("double").alias("median_distance_km"))
     row = one_row(reg, viol, unm, feat, dist)
     n = F.col("total_stations")
     return row.select(

@@ -2,12 +2,14 @@
 
 import glob
 import re
+import statistics
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.functions.frames import written
-from airshed.operators import audit, cleaning, gaps, integrate, interpolation, quantiles, sequence
+from airshed.operators import audit, cleaning, gaps, integrate, interpolation, quantiles, sequence, spatial
 from airshed.operators.cleaning import cleaning_report
 from airshed.plans.alerts import run_risk_warnings
 from airshed.plans.forecast import run_pm25_forecast
@@ -128,3 +130,11 @@ def test_weather_measures_stay_out_of_the_sort_by_station(spark, monkeypatch):
     plain = integrate.forecast_targets(integrate.join_weather(readings, weather))
     assert found.columns == plain.columns
     assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_median_distance_lists_few_pairs(spark):
+    for values in ([], [3.5], [1.0, 2.5], [0.0] * 9 + [7.0], [5.0001, 5.0002, 5.00021, 5.00022, 900.0, 0.1], [2.0, 2.0, 9.0, 9.0]):
+        pairs = spark.createDataFrame([(v,) for v in values], "distance_km double")
+        for listed in (0, 2, 100):
+            found = spatial.median_distance(pairs, listed)
+            assert found == (pytest.approx(statistics.median(values), abs=1e-12) if values else None)
